@@ -33,12 +33,12 @@ def read_table(spark: SparkSession, db: str, table: str, partition_columns: bool
     df = spark.table(qualified(db, table))
     if partition_columns:
         return df
-    flagged = {c.name for c in spark.catalog.listColumns(table, db) if c.isPartition}
+    flagged = {c.name for c in spark.catalog.listColumns(f"{db}.{table}") if c.isPartition}
     return df.select(*[c for c in df.columns if c not in flagged])
 
 
 def partition_column_names(spark: SparkSession, db: str, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table, db) if c.isPartition]
+    return [c.name for c in spark.catalog.listColumns(f"{db}.{table}") if c.isPartition]
 
 
 def table_location(spark: SparkSession, db: str, table: str) -> str:
