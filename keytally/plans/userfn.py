@@ -15,7 +15,7 @@ from keytally.operators.native import native_function
 from keytally.operators.pipe import pipe_command, pipe_script
 from keytally.operators.shipping import system_library
 from keytally.operators.userfn import aggregate_with, reduce_with
-from keytally.plans.data import load, table_path
+from keytally.plans.data import lines_table, load, table_path
 from keytally.session import work_path
 from keytally.sources.sinks import write_pairs
 
@@ -31,7 +31,7 @@ def math_sqrt(spark: SparkSession):
 
 
 def _tokens(spark: SparkSession, data_dir: str, sep: str) -> DataFrame:
-    lines = load(spark, data_dir, "doc_lines")
+    lines = lines_table(spark, data_dir)
     return lines.select(F.explode(split_tokens("line", sep)).alias("word"), F.lit(1).cast("bigint").alias("one"))
 
 
@@ -84,7 +84,7 @@ def pipe_script_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pipe_then_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines lower-cased by ``tr A-Z a-z`` on the workers, then space word counted."""
-    lines = load(spark, data_dir, "doc_lines").select("line")
+    lines = lines_table(spark, data_dir)
     piped = pipe_command(spark, lines, ["tr", "A-Z", "a-z"], "line string")
     return word_counts(piped, "line", SPACE)
 
@@ -111,7 +111,7 @@ def word_count_tab_native(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab word count with the shipped library's square root of every count;
     the counts are written as key-sorted ``word<TAB>count`` lines."""
     sqrt = math_sqrt(spark)
-    counts = word_counts(load(spark, data_dir, "doc_lines"), "line", TAB)
+    counts = word_counts(lines_table(spark, data_dir), "line", TAB)
     result = counts.select("word", "cnt", sqrt("cnt").alias("root"))
     write_pairs(result, work_path(spark, "tab-native"), "word", "cnt", "tsv", ordered=True,
                 inputs=[table_path(data_dir, "doc_lines")])

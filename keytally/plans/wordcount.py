@@ -18,7 +18,7 @@ from keytally.functions.render import parse_pair
 from keytally.functions.text import SPACE, TAB, split_tokens, text_lines, token_count
 from keytally.operators.aggregate import word_counts
 from keytally.operators.tokens import explode_tokens
-from keytally.plans.data import catalog_with, load, table_path
+from keytally.plans.data import catalog_with, lines_table, load, table_path
 from keytally.session import work_path
 from keytally.sources.files import read_lines
 from keytally.sources.paths import split_path_list
@@ -80,7 +80,7 @@ def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space word count of every line, written as ``(word,count)`` lines."""
     out = work_path(spark, "word-count-space")
     return count_words_to_folder(
-        _lines(spark, data_dir), out, SPACE, "tuple", False, [table_path(data_dir, "doc_lines")]
+        lines_table(spark, data_dir), out, SPACE, "tuple", False, [table_path(data_dir, "doc_lines")]
     )
 
 
@@ -88,7 +88,7 @@ def word_count_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab word count of every line, written as key-sorted ``word<TAB>count`` lines."""
     out = work_path(spark, "word-count-tab")
     return count_words_to_folder(
-        _lines(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")]
+        lines_table(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")]
     )
 
 
@@ -96,7 +96,7 @@ def word_count_space_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space word count written as key-sorted ``word<TAB>count`` lines."""
     out = work_path(spark, "word-count-space-ordered")
     return count_words_to_folder(
-        _lines(spark, data_dir), out, SPACE, "tsv", True, [table_path(data_dir, "doc_lines")]
+        lines_table(spark, data_dir), out, SPACE, "tsv", True, [table_path(data_dir, "doc_lines")]
     )
 
 
@@ -104,7 +104,7 @@ def key_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab word counts written in global key order over several files, read
     back as each word's 1-based line position across the files in name order."""
     out = work_path(spark, "key-ordered")
-    count_words_to_folder(_lines(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")])
+    count_words_to_folder(lines_table(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")])
     positioned = read_positioned_lines(spark, out)
     word, _ = parse_pair(F.col("line"), "tsv")
     return positioned.select(word.alias("word"), F.col("pos"))
@@ -112,7 +112,7 @@ def key_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space word count kept apart per source file: ``(path, word, cnt)``."""
-    return word_counts(_lines(spark, data_dir), "line", SPACE, keep=("path",))
+    return word_counts(lines_table(spark, data_dir, "path", "line"), "line", SPACE, keep=("path",))
 
 
 def word_count_over_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def word_count_over_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct space words occur exactly ``cnt`` times, for every count."""
-    counts = word_counts(_lines(spark, data_dir), "line", SPACE)
+    counts = word_counts(lines_table(spark, data_dir), "line", SPACE)
     return counts.groupBy("cnt").agg(F.count(F.lit(1)).alias("words"))
 
 

@@ -9,7 +9,7 @@ from keytally.functions.text import SPACE
 from keytally.operators.aggregate import word_counts
 from keytally.operators.sketches import count_quantiles, distinct_estimate, heavy_hitters
 from keytally.operators.tokens import explode_tokens
-from keytally.plans.data import load
+from keytally.plans.data import lines_table
 
 # Probabilities reported for the per-word count distribution.
 QUANTILE_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
@@ -19,23 +19,23 @@ HEAVY_HITTER_SHARE = 0.001
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct space tokens over all lines (1% RSD)."""
-    words = explode_tokens(load(spark, data_dir, "doc_lines"), "line", SPACE)
+    words = explode_tokens(lines_table(spark, data_dir), "line", SPACE)
     return distinct_estimate(words, "word", rsd=0.01)
 
 
 def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct space tokens of every source file (1.5% RSD)."""
-    words = explode_tokens(load(spark, data_dir, "doc_lines"), "line", SPACE, keep=("path",))
+    words = explode_tokens(lines_table(spark, data_dir, "path", "line"), "line", SPACE, keep=("path",))
     return distinct_estimate(words, "word", rsd=0.015, by=("path",))
 
 
 def approx_heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space words making up at least 0.1% of all tokens, with their counts."""
-    counts = word_counts(load(spark, data_dir, "doc_lines"), "line", SPACE)
+    counts = word_counts(lines_table(spark, data_dir), "line", SPACE)
     return heavy_hitters(counts, HEAVY_HITTER_SHARE)
 
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the per-word counts of the space word count."""
-    counts = word_counts(load(spark, data_dir, "doc_lines"), "line", SPACE)
+    counts = word_counts(lines_table(spark, data_dir), "line", SPACE)
     return count_quantiles(counts, QUANTILE_PROBABILITIES)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.text import SPACE
 from keytally.operators.aggregate import word_counts
-from keytally.plans.data import load
+from keytally.plans.data import lines_table, load
 from keytally.session import work_path
 
 
@@ -68,7 +68,7 @@ def incremental_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFra
     ledger makes the second run a no-op."""
     root = work_path(spark, "word-totals")
     initial = load(spark, data_dir, "word_totals")
-    batch = word_counts(load(spark, data_dir, "doc_lines"), "line", SPACE)
+    batch = word_counts(lines_table(spark, data_dir), "line", SPACE)
     batch_id = f"doc_lines@{data_dir.rstrip('/')}"
     apply_batch(spark, root, batch, batch_id, initial)
     return apply_batch(spark, root, batch, batch_id, initial)

@@ -103,3 +103,12 @@ def test_path_lists():
         check_apart("/data", ["/data/in/*.txt"])
     with pytest.raises(ValueError):
         check_apart("file:/data/in/", ["/data/in"])
+
+
+def test_command_line_status(spark, words_file, tmp):
+    from keytally.cli import main, run
+
+    run(["word-count-tab", "--input", words_file, "--output", f"{tmp}/cli"], spark)
+    assert written_lines(f"{tmp}/cli")[0] == "\t3"
+    assert main(["word-count-space", "--input", words_file, "--output", words_file]) == 1
+    assert os.path.exists(f"{words_file}/words")

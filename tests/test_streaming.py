@@ -54,7 +54,10 @@ def test_watermark_drops_lines_past_lateness(spark, tmp):
     early = _lines(spark, [("/f", "x", t0), ("/f", "x", t0 + dt.timedelta(hours=5))])
     schema = early.schema
     early.write.parquet(src)
-    build = lambda: S.hourly_word_counts(S.parquet_arrivals(spark, src, schema), lateness="1 hour")
+
+    def build():
+        return S.hourly_word_counts(S.parquet_arrivals(spark, src, schema), lateness="1 hour")
+
     S.run_until_caught_up(build(), out, ck, mode="append")
     # Far too late for its hour, then a line that moves the watermark on.
     _lines(spark, [("/f", "x", t0 + dt.timedelta(minutes=5)), ("/f", "w", t0 + dt.timedelta(hours=9))]).write.mode("append").parquet(src)
