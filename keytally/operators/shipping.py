@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import importlib
 import os
+import tempfile
 import zipfile
 
 from pyspark import SparkFiles
@@ -28,9 +29,16 @@ def ship_library(spark: SparkSession) -> None:
     import keytally
 
     root = os.path.dirname(os.path.abspath(keytally.__file__))
+    # The archive is read only by the driver, which serves it to executors;
+    # it lives in the shared folder when that is a local path, else in a
+    # driver temporary folder.
     folder = work_path(spark, "code")
-    os.makedirs(folder.removeprefix("file:"), exist_ok=True)
-    archive = f"{folder.removeprefix('file:')}/keytally.zip"
+    if folder.startswith("file:") or "://" not in folder:
+        folder = folder.removeprefix("file:")
+    else:
+        folder = tempfile.mkdtemp(prefix="keytally-code-")
+    os.makedirs(folder, exist_ok=True)
+    archive = f"{folder}/keytally.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(root):
             for f in files:

@@ -22,7 +22,7 @@ from keytally.plans.data import catalog_with, lines_table, load, table_path
 from keytally.session import work_path
 from keytally.sources.files import read_lines
 from keytally.sources.paths import split_path_list
-from keytally.sources.sinks import read_positioned_lines, write_pairs
+from keytally.sources.sinks import read_positioned_lines, read_written_lines, write_pairs
 from keytally.sources.tables import read_table
 
 
@@ -84,6 +84,16 @@ def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_count_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space word count written as ``(word,count)`` lines plus a ``word: count``
+    report folder; the report's lines are read back."""
+    out, report = work_path(spark, "word-count-space"), work_path(spark, "word-count-report")
+    count_words_to_folder(
+        lines_table(spark, data_dir), out, SPACE, "tuple", False, [table_path(data_dir, "doc_lines")], report
+    )
+    return read_written_lines(spark, report)
+
+
 def word_count_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab word count of every line, written as key-sorted ``word<TAB>count`` lines."""
     out = work_path(spark, "word-count-tab")
@@ -227,3 +237,9 @@ FROM doc_lines
 """
 
 MERGED_WORD_TOTALS_SQL = "SELECT word, sum(cnt)::BIGINT AS cnt FROM word_totals GROUP BY word"
+
+SPACE_WORD_REPORT_LINES_SQL = f"""
+SELECT word || ': ' || count(*) AS line
+FROM (SELECT unnest({SPACE_TOKENS_SQL}) AS word FROM doc_lines)
+GROUP BY word
+"""

@@ -4,10 +4,12 @@ per file), heavy-hitter words, and quantiles of the per-word counts."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytally.functions.text import SPACE
 from keytally.operators.aggregate import word_counts
 from keytally.operators.sketches import count_quantiles, distinct_estimate, heavy_hitters
+from keytally.operators.topk import top_k
 from keytally.operators.tokens import explode_tokens
 from keytally.plans.data import lines_table
 
@@ -18,15 +20,15 @@ HEAVY_HITTER_SHARE = 0.001
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct space tokens over all lines (1% RSD)."""
+    """Estimated number of distinct space tokens over all lines (1.5% RSD: 2^13 registers)."""
     words = explode_tokens(lines_table(spark, data_dir), "line", SPACE)
-    return distinct_estimate(words, "word", rsd=0.01)
+    return distinct_estimate(words, "word", rsd=0.015)
 
 
 def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct space tokens of every source file (1.5% RSD)."""
+    """Estimated distinct space tokens of every source file (2.5% RSD: 2^11 registers)."""
     words = explode_tokens(lines_table(spark, data_dir, "path", "line"), "line", SPACE, keep=("path",))
-    return distinct_estimate(words, "word", rsd=0.015, by=("path",))
+    return distinct_estimate(words, "word", rsd=0.025, by=("path",))
 
 
 def approx_heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,28 @@ def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Quantiles of the per-word counts of the space word count."""
     counts = word_counts(lines_table(spark, data_dir), "line", SPACE)
     return count_quantiles(counts, QUANTILE_PROBABILITIES)
+
+
+# Words reported per file by top_words_per_file.
+TOP_WORDS_PER_FILE = 10
+
+
+def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent space words of every source file, ties broken by
+    the word's UTF-8 bytes: ``(path, rank, word, cnt)``."""
+    counts = word_counts(lines_table(spark, data_dir, "path", "line"), "line", SPACE, keep=("path",))
+    best = top_k(counts, ["path"], [F.col("cnt").desc(), F.col("word").asc()], "word", TOP_WORDS_PER_FILE)
+    return best.select("path", "rank", "word", "cnt")
+
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT path, rank, word, cnt FROM (
+  SELECT path, word, cnt, row_number() OVER (PARTITION BY path ORDER BY cnt DESC, word) AS rank
+  FROM (
+    SELECT path, word, count(*) AS cnt
+    FROM (SELECT path, unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                              ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM doc_lines)
+    GROUP BY path, word
+  )
+) WHERE rank <= {TOP_WORDS_PER_FILE}
+"""
