@@ -9,6 +9,7 @@ Greenwald-Khanna summaries behind ``percentile_approx``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,11 @@ def heavy_hitters(counts: DataFrame, share: float, key: str = "word", value: str
     subquery over the same aggregate, whose shuffle Spark reuses, so the input
     is read once."""
     total = counts.select(F.sum(value)).scalar()
-    return counts.where(F.col(value) >= F.lit(share) * total)
+    # Compare in exact integers: cnt * q >= total * p for share = p / q, so a
+    # key at exactly the threshold is never lost to rounding.
+    ratio = Fraction(share).limit_denominator(10**9)
+    lhs = F.col(value).cast("decimal(38,0)") * F.lit(ratio.denominator)
+    return counts.where(lhs >= total.cast("decimal(38,0)") * F.lit(ratio.numerator))
 
 
 def count_quantiles(

@@ -40,3 +40,10 @@ def test_quantile_ranks(spark):
         lo = sum(1 for v in ordered if v < r.cnt)
         hi = sum(1 for v in ordered if v <= r.cnt)
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_heavy_hitter_threshold_is_exact(spark):
+    # 1000 tokens; "edge" makes up exactly 0.1% of them.
+    rows = [("edge", 1)] + [("bulk", 999)]
+    counts = spark.createDataFrame(rows, "word string, cnt long")
+    assert {r.word for r in heavy_hitters(counts, 0.001).collect()} == {"edge", "bulk"}
