@@ -32,6 +32,9 @@ from keytally.operators.shipping import ship_library, ship_module, shipped_funct
 # ---------------------------------------------------------------------------
 # Worker-side helpers.
 
+# Map-side partials held per partition before they are emitted early.
+CARRY_LIMIT = 1 << 16
+
 
 def _groups(table: pa.Table, key: str, value: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Keys of the non-null values sorted by key, the values in that order as
@@ -47,6 +50,15 @@ def _groups(table: pa.Table, key: str, value: str) -> tuple[pa.Array, np.ndarray
     return keys.take(pa.array(starts)), vals, starts
 
 
+def _with_missing(seen: pa.Array, result: pa.Table, key: str, value: str) -> pa.Table:
+    """``result`` plus a null-valued row for every key of ``seen`` it lacks."""
+    missing = pc.filter(seen, pc.invert(pc.is_in(seen, value_set=result.column(key).combine_chunks())))
+    if len(missing) == 0:
+        return result
+    empty = pa.table({key: missing, value: pa.nulls(len(missing), result.schema.field(value).type)})
+    return pa.concat_tables([result, empty.cast(result.schema)])
+
+
 def _pairwise(fn):
     """``fn`` applied to arrays of operands, elementwise."""
 
@@ -81,7 +93,11 @@ def _fold_runs(vals: np.ndarray, starts: np.ndarray, pair) -> np.ndarray:
     return vals
 
 
-def _reduce_partition(module: str, name: str, key: str, value: str):
+def _reduce_partition(module: str, name: str, key: str, value: str, carry_limit: int):
+    """Map side: fold each key's values within the partition.  Partials are
+    carried across batches and emitted early once they pass ``carry_limit``
+    keys, so memory and re-sorting stay bounded."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pairwise(shipped_function(module, name))
         carried = None
@@ -89,35 +105,71 @@ def _reduce_partition(module: str, name: str, key: str, value: str):
             table = pa.Table.from_batches([batch])
             if carried is not None:
                 table = pa.concat_tables([carried, table.cast(carried.schema)])
+            seen = pc.unique(table.column(key))
             keys, vals, starts = _groups(table, key, value)
             folded = _fold_runs(vals, starts, pair)
-            carried = pa.table({key: keys, value: pa.array(folded, pa.int64())})
+            carried = _with_missing(seen, pa.table({key: keys, value: pa.array(folded, pa.int64())}), key, value)
+            if carried.num_rows > carry_limit:
+                yield from carried.to_batches()
+                carried = None
         if carried is not None and carried.num_rows:
             yield from carried.to_batches()
 
     return run
 
 
-def _aggregate_partition(module: str, name: str, key: str, value: str):
+def _reduce_sorted_runs(module: str, name: str, key: str, value: str):
+    """Final stage: rows arrive sorted by key; each run of partials is folded
+    pairwise into one row, holding at most one batch and one run at a time."""
+
+    def finish(pair, table: pa.Table) -> pa.Table:
+        seen = pc.unique(table.column(key))
+        keys, vals, starts = _groups(table, key, value)
+        folded = pa.table({key: keys, value: pa.array(_fold_runs(vals, starts, pair), pa.int64())})
+        return _with_missing(seen, folded, key, value)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = _pairwise(shipped_function(module, name))
+        yield from _by_sorted_runs(batches, key, lambda t: finish(pair, t))
+
+    return run
+
+
+def _by_sorted_runs(batches, key: str, finish) -> Iterator[pa.RecordBatch]:
+    """Apply ``finish`` to complete runs of equal keys of a key-sorted stream;
+    the last run of each batch waits for the next one."""
+    carried = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if carried is not None:
+            table = pa.concat_tables([carried, table.cast(carried.schema)])
+        starts = _run_starts(table.column(key).combine_chunks())
+        last = int(starts[-1]) if len(starts) else 0
+        if last > 0:
+            yield from finish(table.slice(0, last)).to_batches()
+        carried = table.slice(last)
+    if carried is not None and carried.num_rows:
+        yield from finish(carried).to_batches()
+
+
+def _aggregate_partition(module: str, name: str, key: str, value: str, carry_limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = shipped_function(module, name)
         carried = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             # Keys whose values are all null still need a (null) result.
-            keys_seen = pc.unique(table.column(key))
             if carried is not None:
-                table = pa.concat_tables([carried.select([key, value]), table.cast(carried.select([key, value]).schema)])
-                keys_seen = pc.unique(pa.chunked_array([carried.column(key), keys_seen]))
+                table = pa.concat_tables([carried, table.cast(carried.schema)])
+            seen = pc.unique(table.column(key))
             keys, vals, starts = _groups(table, key, value)
             bounds = np.append(starts, len(vals))
             partial = [fn(vals[bounds[i]:bounds[i + 1]]) for i in range(len(starts))]
-            found = pa.table({key: keys, value: pa.array(partial, pa.int64())})
-            missing = pc.filter(keys_seen, pc.invert(pc.is_in(keys_seen, value_set=keys)))
-            if len(missing):
-                empty = pa.table({key: missing, value: pa.nulls(len(missing), pa.int64())})
-                found = pa.concat_tables([found, empty])
+            found = _with_missing(seen, pa.table({key: keys, value: pa.array(partial, pa.int64())}), key, value)
             carried = found
+            if carried.num_rows > carry_limit:
+                yield from carried.to_batches()
+                carried = None
         if carried is not None and carried.num_rows:
             yield from carried.to_batches()
 
@@ -128,12 +180,12 @@ def _aggregate_sorted_runs(module: str, name: str, key: str, value: str):
     """Final stage: rows arrive sorted by key, so every key is one run of
     partial results; ``fn`` is called once per run, holding one run at a time."""
 
-    def finish(fn, keys: pa.Array, table: pa.Table) -> pa.Table:
+    def finish(fn, table: pa.Table) -> pa.Table:
+        keys = table.column(key).combine_chunks()
         vals_all = table.column(value).combine_chunks()
-        out = []
-        n = table.num_rows
         starts = _run_starts(keys)
-        bounds = np.append(starts, n)
+        bounds = np.append(starts, table.num_rows)
+        out = []
         for i in range(len(starts)):
             vals = pc.drop_null(vals_all.slice(bounds[i], bounds[i + 1] - bounds[i])).to_numpy()
             out.append(fn(vals.astype(np.int64, copy=False)) if len(vals) else None)
@@ -141,20 +193,7 @@ def _aggregate_sorted_runs(module: str, name: str, key: str, value: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = shipped_function(module, name)
-        carried = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if carried is not None:
-                table = pa.concat_tables([carried, table.cast(carried.schema)])
-            keys = table.column(key).combine_chunks()
-            starts = _run_starts(keys)
-            last = int(starts[-1]) if len(starts) else 0
-            # The last run may continue in the next batch.
-            if last > 0:
-                yield from finish(fn, keys.slice(0, last), table.slice(0, last)).to_batches()
-            carried = table.slice(last)
-        if carried is not None and carried.num_rows:
-            yield from finish(fn, carried.column(key).combine_chunks(), carried).to_batches()
+        yield from _by_sorted_runs(batches, key, lambda t: finish(fn, t))
 
     return run
 
@@ -178,7 +217,14 @@ def _run_starts(keys: pa.Array) -> np.ndarray:
 
 
 def aggregate_with(
-    spark: SparkSession, df: DataFrame, key: str, value: str, module_path: str, function: str, name: str = "total"
+    spark: SparkSession,
+    df: DataFrame,
+    key: str,
+    value: str,
+    module_path: str,
+    function: str,
+    name: str = "total",
+    carry_limit: int = CARRY_LIMIT,
 ) -> DataFrame:
     """``(key, name)``: ``function`` of the shipped module over each key's
     non-null 64-bit ``value``s; null for a key without any."""
@@ -186,14 +232,21 @@ def aggregate_with(
     module = ship_module(spark, module_path)
     rows = df.select(key, F.col(value).cast("bigint").alias(value))
     schema = rows.schema
-    partials = rows.mapInArrow(_aggregate_partition(module, function, key, value), schema)
+    partials = rows.mapInArrow(_aggregate_partition(module, function, key, value, carry_limit), schema)
     grouped = partials.repartition(F.col(key)).sortWithinPartitions(F.col(key).asc_nulls_first())
     final = grouped.mapInArrow(_aggregate_sorted_runs(module, function, key, value), schema)
     return final.withColumnRenamed(value, name)
 
 
 def reduce_with(
-    spark: SparkSession, df: DataFrame, key: str, value: str, module_path: str, function: str, name: str = "folded"
+    spark: SparkSession,
+    df: DataFrame,
+    key: str,
+    value: str,
+    module_path: str,
+    function: str,
+    name: str = "folded",
+    carry_limit: int = CARRY_LIMIT,
 ) -> DataFrame:
     """``(key, name)``: each key's non-null 64-bit ``value``s folded pairwise by
     ``function`` of the shipped module, before and after the shuffle."""
@@ -201,6 +254,7 @@ def reduce_with(
     module = ship_module(spark, module_path)
     rows = df.select(key, F.col(value).cast("bigint").alias(value))
     schema = rows.schema
-    partials = rows.mapInArrow(_reduce_partition(module, function, key, value), schema)
-    merged = partials.repartition(F.col(key)).mapInArrow(_reduce_partition(module, function, key, value), schema)
+    partials = rows.mapInArrow(_reduce_partition(module, function, key, value, carry_limit), schema)
+    grouped = partials.repartition(F.col(key)).sortWithinPartitions(F.col(key).asc_nulls_first())
+    merged = grouped.mapInArrow(_reduce_sorted_runs(module, function, key, value), schema)
     return merged.withColumnRenamed(value, name)

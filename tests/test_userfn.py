@@ -44,12 +44,20 @@ def test_aggregate_with_equals_sum(spark, keyed, module_file, parts):
 
 @pytest.mark.parametrize("parts", [1, 4, 23])
 def test_reduce_with_equals_xor(spark, keyed, module_file, parts):
-    df = keyed.repartition(parts).where(F.col("v").isNotNull())
+    df = keyed.repartition(parts)
     got = reduce_with(spark, df, "k", "v", module_file, "xor")
     expected = df.groupBy("k").agg(F.bit_xor("v").alias("folded"))
     assert bag(got.collect()) == bag(expected.collect())
 
 
+def test_partials_emitted_early_still_merge(spark, keyed, module_file):
+    df = keyed.repartition(2)
+    folded = reduce_with(spark, df, "k", "v", module_file, "xor", carry_limit=3)
+    assert bag(folded.collect()) == bag(df.groupBy("k").agg(F.bit_xor("v").alias("folded")).collect())
+    total = aggregate_with(spark, keyed.repartition(2), "k", "v", module_file, "total", carry_limit=3)
+    assert bag(total.collect()) == bag(keyed.groupBy("k").agg(F.sum("v").alias("total")).collect())
+
+
 def test_reduce_with_scalar_function(spark, keyed, module_file):
     df = keyed.where(F.col("v").isNotNull()).repartition(5)
     got = reduce_with(spark, df, "k", "v", module_file, "scalar_add", name="s")
