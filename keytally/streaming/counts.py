@@ -70,6 +70,24 @@ def hourly_word_counts(lines: DataFrame, lateness: str | None = None) -> DataFra
     return counts.select(F.col("hour.start").alias("hour_start"), "word", "cnt")
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) unless the session chose a state store itself.
+
+    The default store holds every key in executor memory, which a word count
+    over many hours of text outgrows.  A query keeps the store it started
+    with across restarts, since the choice is recorded in its checkpoint."""
+    if spark.sparkContext.getConf().contains(_PROVIDER):
+        return
+    if spark.conf.get(_PROVIDER, _IN_MEMORY) == _IN_MEMORY:
+        spark.conf.set(_PROVIDER, _ROCKSDB)
+
+
 def publish(
     counts: DataFrame, output: str, checkpoint: str, mode: str = "update", until_caught_up: bool = True
 ) -> StreamingQuery:
@@ -82,6 +100,8 @@ def publish(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
+    prefer_rocksdb_state(counts.sparkSession)
+
     writer = (
         counts.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
