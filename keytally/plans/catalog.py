@@ -96,7 +96,7 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their own names).
+# The same results stated in SQL (DuckDB, tables as views under their own names).
 
 STUDENT_ROWS_SQL = "SELECT name, id, age, dept, remarks, loaded_at::TIMESTAMP AS loaded_at FROM student"
 MARK_ROWS_SQL = "SELECT mark_id, student_id, course, mark, dt FROM course_marks"

@@ -130,7 +130,7 @@ def sum_by_key_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their own names).
+# The same results stated in SQL (DuckDB, tables as views under their own names).
 
 STUDENT_NAME_COUNTS_SQL = "SELECT name, count(*) AS cnt FROM student GROUP BY name"
 MARK_ID_COUNTS_SQL = "SELECT mark_id, count(*) AS cnt FROM course_marks GROUP BY mark_id"

@@ -119,7 +119,7 @@ def word_count_tab_native(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their own names).
+# The same results stated in SQL (DuckDB, tables as views under their own names).
 
 MARK_TOTALS_SQL = "SELECT course, sum(mark)::BIGINT AS total FROM course_marks GROUP BY course"
 MARK_ID_XOR_SQL = "SELECT course, bit_xor(mark_id) AS folded FROM course_marks GROUP BY course"

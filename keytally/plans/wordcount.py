@@ -173,7 +173,7 @@ def merge_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their own names) stating the
+# SQL (DuckDB, tables as views under their own names) stating the
 # results above independently of Spark.  The token rule in SQL: the empty line
 # is one empty token, a non-empty line of only separators has none, otherwise
 # split the line without its trailing separators.
