@@ -1,9 +1,9 @@
 """Top-k rows per group, exact, without gathering a hot group in one task.
 
-Rows are first ranked within (group, salt) buckets, where the salt is a hash
-of the row's tie-break key; only each bucket's best k survive.  The global
-best k of a group are each among the best k of their own bucket, so ranking
-the survivors (at most ``salts * k`` per group) gives the exact answer.
+The plan is a ``row_number`` window filtered to the first k.  Spark plans it
+with a partial ``WindowGroupLimit`` in every map task before the shuffle on
+the group key, so each task forwards at most k rows per group and a group
+holding a third of all rows reaches its final task as k rows per map task.
 """
 
 from __future__ import annotations
@@ -14,14 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], tie: str, k: int, salts: int = 64) -> DataFrame:
-    """The ``k`` first rows of every ``group`` by ``order`` (which must end in a
-    unique tie-break on ``tie`` within the group), with their ``rank``."""
+def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The ``k`` first rows of every ``group`` by ``order`` with their 1-based
+    ``rank``; ``order`` should end in a tie-break that is unique per group."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    salt = F.pmod(F.xxhash64(F.col(tie)), F.lit(salts))
-    bucketed = df.withColumn("_salt", salt)
-    first = Window.partitionBy(*group, "_salt").orderBy(*order)
-    survivors = bucketed.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
-    final = Window.partitionBy(*group).orderBy(*order)
-    return survivors.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)

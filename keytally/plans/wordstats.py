@@ -51,7 +51,7 @@ def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent space words of every source file, ties broken by
     the word's UTF-8 bytes: ``(path, rank, word, cnt)``."""
     counts = word_counts(lines_table(spark, data_dir, "path", "line"), "line", SPACE, keep=("path",))
-    best = top_k(counts, ["path"], [F.col("cnt").desc(), F.col("word").asc()], "word", TOP_WORDS_PER_FILE)
+    best = top_k(counts, ["path"], [F.col("cnt").desc(), F.col("word").asc()], TOP_WORDS_PER_FILE)
     return best.select("path", "rank", "word", "cnt")
 
 

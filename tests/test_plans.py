@@ -53,3 +53,18 @@ def test_ordered_output_sorts_distinct_words_only(spark, small_dir):
 
 def test_split_query_has_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan_of(wordcount.split_space(spark, small_dir))
+
+
+def test_top_words_limit_before_shuffle(spark, small_dir):
+    from keytally.plans import wordstats
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(wordstats.top_words_per_file(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(path#" in line and "word#" not in line)
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    # The partial limit runs in the map tasks, below (after) the shuffle in the plan text.
+    assert partial > exchange

@@ -47,3 +47,20 @@ def test_heavy_hitter_threshold_is_exact(spark):
     rows = [("edge", 1)] + [("bulk", 999)]
     counts = spark.createDataFrame(rows, "word string, cnt long")
     assert {r.word for r in heavy_hitters(counts, 0.001).collect()} == {"edge", "bulk"}
+
+
+def test_top_k_against_brute_force(spark):
+    from keytally.operators.topk import top_k
+
+    rng = random.Random(11)
+    rows = [("hot", f"w{rng.randrange(300)}") for _ in range(20000)] + [("cold", f"w{rng.randrange(5)}") for _ in range(30)]
+    df = spark.createDataFrame(rows, "g string, w string").groupBy("g", "w").agg(F.count(F.lit(1)).alias("c"))
+    got = sorted((r.g, r.rank, r.w, r.c) for r in top_k(df.repartition(7), ["g"], [F.col("c").desc(), F.col("w")], 3).collect())
+    exact = {}
+    for g, w in rows:
+        exact[(g, w)] = exact.get((g, w), 0) + 1
+    expected = []
+    for g in ("hot", "cold"):
+        best = sorted(((-c, w) for (gg, w), c in exact.items() if gg == g))[:3]
+        expected += [(g, i + 1, w, -c) for i, (c, w) in enumerate(best)]
+    assert got == sorted(expected)

@@ -141,3 +141,26 @@ def test_shipped_script(spark, tmp):
 def test_escape_letters_survive_case_changes():
     assert decode_field("a\\Tb\\Nc\\R\\\\") == "a\tb\nc\r\\"
     assert decode_field("\\0") is None
+
+
+def test_unloadable_module_fails_and_leaves_no_output(spark, tmp):
+    from keytally.sources.sinks import write_pairs
+
+    broken = os.path.join(tmp, "broken_arith.py")
+    with open(broken, "w") as f:
+        f.write("raise ImportError('cannot load on this worker')\n")
+    words = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1)], "word string, one long")
+    counts = reduce_with(spark, words, "word", "one", broken, "add", name="cnt")
+    out = os.path.join(tmp, "out")
+    with pytest.raises(Exception, match="cannot load"):
+        write_pairs(counts, out, "word", "cnt", "tuple")
+    assert not [f for f in os.listdir(out) if f.startswith("part-")] if os.path.exists(out) else True
+
+
+def test_unloadable_native_library_fails(spark, tmp):
+    fake = os.path.join(tmp, "not-a-library.so")
+    with open(fake, "w") as f:
+        f.write("just text")
+    call = native_function(spark, fake, "sqrt")
+    with pytest.raises(Exception):
+        spark.range(2).select(call("id")).collect()
