@@ -1,0 +1 @@
+"""Running counts over arriving data, and exactly-once running word totals."""

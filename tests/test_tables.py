@@ -107,3 +107,13 @@ def test_projections(spark):
         conform(df.select("name"), target)
     with pytest.raises(Exception):
         conform(df.select("name", F.lit(2**40).alias("n")), target).collect()
+
+
+def test_empty_table_gives_empty_output(spark, tmp):
+    db = fresh_database(spark, "e")
+    spark.createDataFrame([], "name string, id int, age int").write.saveAsTable(qualified(db, "student"))
+    spark.sql(f"CREATE TABLE {qualified(db, 'student_out')} (age INT, cnt INT) USING parquet")
+    assert count_first_column_job(spark, db, "student", f"{tmp}/out").count() == 0
+    assert written(f"{tmp}/out") == []
+    count_to_table_job(spark, db, "student", "student_out")
+    assert spark.table(qualified(db, "student_out")).count() == 0

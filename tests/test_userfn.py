@@ -164,3 +164,25 @@ def test_unloadable_native_library_fails(spark, tmp):
     call = native_function(spark, fake, "sqrt")
     with pytest.raises(Exception):
         spark.range(2).select(call("id")).collect()
+
+
+def test_encoding_round_trip_property():
+    import pyarrow as pa
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from keytally.operators.pipe import _decode_lines, encode_batch
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(alphabet="ab\\\t\n\r N0T", max_size=8)), min_size=1, max_size=20))
+    def check(values):
+        batch = pa.RecordBatch.from_pydict({"s": pa.array(values, pa.string())})
+        text = encode_batch(batch).decode("utf-8")
+        lines = text.split("\n")[:-1]
+        assert len(lines) == len(values)
+        decoded = _decode_lines(lines, pa.schema([("s", pa.string())]))
+        assert decoded.column(0).to_pylist() == values
+        upper = _decode_lines([line.upper() for line in lines], pa.schema([("s", pa.string())]))
+        assert upper.column(0).to_pylist() == [None if v is None else v.upper() for v in values]
+
+    check()
