@@ -7,13 +7,15 @@ lives in the checkpoint.  After every micro-batch the keys whose counts
 changed are published with their complete new counts ("update" output) under
 ``<output>/batch_id=<n>``; a replayed batch overwrites its own folder, so the
 published table is exactly-once.  :func:`read_published` folds the batches into
-the current table, the latest row per key.
+the current table, the latest row per key; :func:`compact_published` folds
+them into committed snapshots so readers skip the batches already folded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -120,10 +122,44 @@ def run_until_caught_up(counts: DataFrame, output: str, checkpoint: str, mode: s
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def read_published(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    try:
+        rows = spark.read.parquet(f"{snapshots}/ledger").collect()
+    except AnalysisException:
+        return None
+    return max((r.upto for r in rows), default=None)
+
+
+def read_published(
+    spark: SparkSession, output: str, keys: Sequence[str], snapshots: str | None = None
+) -> DataFrame:
     """The current table of a published aggregate: for every key, its row from
-    the latest micro-batch that changed it."""
+    the latest micro-batch that changed it.
+
+    With ``snapshots`` (see :func:`compact_published`) the fold starts from the
+    latest committed snapshot and reads only the batch folders after it, so the
+    cost does not grow with the age of the stream."""
     published = spark.read.parquet(output)
     values = [c for c in published.columns if c not in (*keys, "batch_id")]
+    upto = _latest_snapshot(spark, snapshots) if snapshots else None
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{snapshots}/data/upto={upto}").withColumn("batch_id", F.lit(upto))
+        newer = published.where(F.col("batch_id") > upto)
+        published = snapshot.select(*newer.columns).unionByName(newer)
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return published.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact_published(spark: SparkSession, output: str, keys: Sequence[str], snapshots: str) -> int | None:
+    """Fold the published batches into a snapshot below ``snapshots``.
+
+    The snapshot is written first and committed by appending one ledger row,
+    so a reader never sees a half-written snapshot; rerunning after a failure
+    rewrites it.  Returns the last batch id the snapshot covers."""
+    last = spark.read.parquet(output).agg(F.max("batch_id")).first()[0]
+    if last is None or last == _latest_snapshot(spark, snapshots):
+        return last
+    current = read_published(spark, output, keys, snapshots)
+    current.write.mode("overwrite").parquet(f"{snapshots}/data/upto={last}")
+    spark.createDataFrame([(int(last),)], "upto long").write.mode("append").parquet(f"{snapshots}/ledger")
+    return last

@@ -96,3 +96,19 @@ def test_totals_apply_each_batch_once(spark, tmp):
     final = apply_batch(spark, root, later, "b2")
     assert sorted(map(tuple, final.collect())) == [("", 5), ("a", 4), ("b", 2), ("c", 1)]
     assert sorted(map(tuple, current_totals(spark, root).collect())) == sorted(map(tuple, final.collect()))
+
+
+def test_compacted_snapshots_read_like_batches(spark, tmp):
+    t0 = dt.datetime(2026, 1, 5, 10, 30)
+    src, out, ck, snaps = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ck", f"{tmp}/snaps"
+    waves = [[("/a", "x y", t0), ("/b", "x", t0)], [("/a", "y z", t0)], [("/c", "x x", t0)]]
+    schema = _lines(spark, waves[0]).schema
+    for i, wave in enumerate(waves):
+        _lines(spark, wave).write.mode("append").parquet(src)
+        S.run_until_caught_up(S.running_word_counts(S.parquet_arrivals(spark, src, schema), SPACE), out, ck)
+        if i == 1:
+            assert S.compact_published(spark, out, ["word"], snaps) is not None
+            assert S.compact_published(spark, out, ["word"], snaps) is not None
+    plain = S.read_published(spark, out, ["word"])
+    compacted = S.read_published(spark, out, ["word"], snapshots=snaps)
+    assert bag(plain.collect()) == bag(compacted.collect()) == bag([("x", 4), ("y", 2), ("z", 1)])
