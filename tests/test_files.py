@@ -112,3 +112,14 @@ def test_command_line_status(spark, words_file, tmp):
     assert written_lines(f"{tmp}/cli")[0] == "\t3"
     assert main(["word-count-space", "--input", words_file, "--output", words_file]) == 1
     assert os.path.exists(f"{words_file}/words")
+
+
+def test_globs_inside_the_path_list(spark, tmp):
+    for d, name, text in (("p1", "x.txt", "a b\n"), ("p2", "y.txt", "c\n"), ("p2", "z.csv", "d e\n")):
+        os.makedirs(f"{tmp}/{d}", exist_ok=True)
+        with open(f"{tmp}/{d}/{name}", "w") as f:
+            f.write(text)
+    got = sorted(r.line for r in read_lines(spark, f"{tmp}/p1,{tmp}/p2/*.csv").collect())
+    assert got == ["a b", "d e"]
+    got = sorted(r.line for r in read_lines(spark, f"{tmp}/p{{1,2}}/*.txt").collect())
+    assert got == ["a b", "c"]

@@ -117,3 +117,10 @@ def test_empty_table_gives_empty_output(spark, tmp):
     assert written(f"{tmp}/out") == []
     count_to_table_job(spark, db, "student", "student_out")
     assert spark.table(qualified(db, "student_out")).count() == 0
+
+
+def test_insert_into_fewer_columns_fails(spark, db):
+    spark.sql(f"CREATE TABLE {qualified(db, 'narrow')} (n STRING, i INT) USING parquet")
+    with pytest.raises(Exception):
+        write_table(spark.table(qualified(db, "student")), db, "narrow")
+    assert spark.table(qualified(db, "narrow")).count() == 0
