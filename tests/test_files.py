@@ -123,3 +123,20 @@ def test_globs_inside_the_path_list(spark, tmp):
     assert got == ["a b", "d e"]
     got = sorted(r.line for r in read_lines(spark, f"{tmp}/p{{1,2}}/*.txt").collect())
     assert got == ["a b", "c"]
+
+
+def test_positions_across_split_files(spark, tmp):
+    from keytally.sources.sinks import read_positioned_lines
+
+    os.makedirs(f"{tmp}/pos")
+    lines = [f"line-{i:06d}" for i in range(5000)]
+    with open(f"{tmp}/pos/part-00000.txt", "w") as f:
+        f.write("\n".join(lines[:3000]) + "\n")
+    with open(f"{tmp}/pos/part-00001.txt", "w") as f:
+        f.write("\n".join(lines[3000:]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {r.line: r.pos for r in read_positioned_lines(spark, f"{tmp}/pos").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {line: i + 1 for i, line in enumerate(lines)}
