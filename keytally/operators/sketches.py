@@ -1,9 +1,11 @@
 """Approximate statistics over word counts, all mergeable across partitions.
 
-Distinct counts use Spark's HyperLogLog++ aggregate: each map task folds its
-rows into a fixed-size register array and only those arrays are shuffled, so
-the estimate does not depend on how rows are partitioned.  Quantiles use the
-Greenwald-Khanna summaries behind ``percentile_approx``.
+Distinct counts use the built-in HyperLogLog sketch aggregate
+(``hll_sketch_agg``, Apache DataSketches): each map task folds its rows into a
+sketch of 2^lg_k registers and only sketches are shuffled, so the estimate
+does not depend on how rows are partitioned, and sketches kept per batch can
+be merged later with ``hll_union_agg``.  Quantiles use the Greenwald-Khanna
+summaries behind ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(df: DataFrame, col: str, rsd: float, by: Sequence[str] = (), name: str = "words") -> DataFrame:
-    """HyperLogLog++ estimate of the distinct values of ``col`` (per ``by`` group).
+def distinct_estimate(df: DataFrame, col: str, lg_k: int, by: Sequence[str] = (), name: str = "words") -> DataFrame:
+    """HyperLogLog estimate of the distinct non-null values of ``col`` (per ``by`` group).
 
-    ``rsd`` is the relative standard deviation; two of them bound the error in
-    about 95% of cases."""
-    est = F.approx_count_distinct(F.col(col), rsd).cast("bigint").alias(name)
+    The relative standard error is about ``1.04 / sqrt(2**lg_k)``: 0.8% for
+    lg_k 14, 1.6% for lg_k 12; two of them bound the error in about 95% of
+    cases."""
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint").alias(name)
     return df.groupBy(*by).agg(est) if by else df.agg(est)
 
 

@@ -20,15 +20,15 @@ HEAVY_HITTER_SHARE = 0.001
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct space tokens over all lines (1.5% RSD: 2^13 registers)."""
+    """Estimated number of distinct space tokens over all lines (2^14 registers, 0.8% error)."""
     words = explode_tokens(lines_table(spark, data_dir), "line", SPACE)
-    return distinct_estimate(words, "word", rsd=0.015)
+    return distinct_estimate(words, "word", lg_k=14)
 
 
 def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct space tokens of every source file (2.5% RSD: 2^11 registers)."""
+    """Estimated distinct space tokens of every source file (2^12 registers, 1.6% error)."""
     words = explode_tokens(lines_table(spark, data_dir, "path", "line"), "line", SPACE, keep=("path",))
-    return distinct_estimate(words, "word", rsd=0.025, by=("path",))
+    return distinct_estimate(words, "word", lg_k=12, by=("path",))
 
 
 def approx_heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:

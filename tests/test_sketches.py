@@ -11,7 +11,7 @@ def test_distinct_estimate_within_bound(spark):
     df = spark.createDataFrame([(w,) for w in words], "word string")
     exact = len(set(words))
     for parts in (1, 7):
-        est = distinct_estimate(df.repartition(parts), "word", rsd=0.01).first().words
+        est = distinct_estimate(df.repartition(parts), "word", lg_k=14).first().words
         assert abs(est - exact) <= 0.03 * exact
 
 
