@@ -73,14 +73,21 @@ def _converter(t):
     return lambda s: s
 
 
+def _split_line(line: str, width: int) -> list[str]:
+    parts = line.split("\t")
+    if len(parts) != width:
+        raise ValueError(f"command output line has {len(parts)} fields, expected {width}: {line[:200]!r}")
+    return parts
+
+
 def _decode_lines(lines: list[str], schema: pa.Schema) -> pa.RecordBatch:
-    width = len(schema)
-    cols: list[list] = [[] for _ in range(width)]
+    return _decode_rows([_split_line(line, len(schema)) for line in lines], schema)
+
+
+def _decode_rows(rows: list[list[str]], schema: pa.Schema) -> pa.RecordBatch:
+    cols: list[list] = [[] for _ in range(len(schema))]
     convert = [_converter(f.type) for f in schema]
-    for line in lines:
-        parts = line.split("\t")
-        if len(parts) != width:
-            raise ValueError(f"command output line has {len(parts)} fields, expected {width}: {line[:200]!r}")
+    for parts in rows:
         for i, part in enumerate(parts):
             value = decode_field(part)
             cols[i].append(None if value is None else convert[i](value))
@@ -128,14 +135,16 @@ def _run_partition(argv: list[str], env: dict[str, str], schema: pa.Schema, cwd_
         feeder.start()
         drainer.start()
         try:
-            pending: list[str] = []
+            pending: list[list[str]] = []
+            width = len(schema)
             for raw in proc.stdout:
-                pending.append(raw.decode("utf-8", "replace").rstrip("\n"))
+                # Checked as it arrives, so a bad line stops the command at once.
+                pending.append(_split_line(raw.decode("utf-8", "replace").rstrip("\n"), width))
                 if len(pending) >= _OUT_BATCH_ROWS:
-                    yield _decode_lines(pending, schema)
+                    yield _decode_rows(pending, schema)
                     pending = []
             if pending:
-                yield _decode_lines(pending, schema)
+                yield _decode_rows(pending, schema)
             feeder.join()
             drainer.join()
             code = proc.wait()

@@ -186,3 +186,9 @@ def test_encoding_round_trip_property():
         assert upper.column(0).to_pylist() == [None if v is None else v.upper() for v in values]
 
     check()
+
+
+def test_malformed_command_output_fails(spark):
+    df = spark.createDataFrame([(1, "a")], "id long, s string")
+    with pytest.raises(Exception, match="fields, expected 2"):
+        pipe_command(spark, df, ["sh", "-c", "cat; printf 'only-one-field\\n'; sleep 30"], "id long, s string").collect()
