@@ -68,3 +68,15 @@ def test_top_words_limit_before_shuffle(spark, small_dir):
     partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
     # The partial limit runs in the map tasks, below (after) the shuffle in the plan text.
     assert partial > exchange
+
+
+def test_count_to_table_reads_one_column(spark, small_dir):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    from keytally.operators.project import conform, select_field
+
+    target = StructType([StructField("age", IntegerType()), StructField("cnt", IntegerType())])
+    keys = select_field(load(spark, small_dir, "student"), "age", IntegerType())
+    plan = plan_of(conform(count_by_key(keys, "age", nulls="error"), target))
+    assert "ReadSchema: struct<age:int>" in plan
+    assert "Python" not in plan
