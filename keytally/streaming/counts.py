@@ -24,6 +24,19 @@ from pyspark.sql.types import StructType
 from keytally.functions.text import SPACE, split_tokens
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for streaming jobs, sharing ``spark``'s cluster and catalog.
+
+    A streaming aggregate keeps its state in as many partitions as
+    ``spark.sql.shuffle.partitions`` says when it first starts, and keeps that
+    number for life.  A child session lets a job size it (default: the
+    cluster's default parallelism) without changing the caller's settings."""
+    child = spark.newSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(n))
+    return child
+
+
 def parquet_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 4) -> DataFrame:
     """A stream of the rows of Parquet files as they land in ``folder``."""
     return (
@@ -33,7 +46,7 @@ def parquet_arrivals(spark: SparkSession, folder: str, schema: StructType, files
     )
 
 
-def text_arrivals(spark: SparkSession, pattern: str, files_per_batch: int = 16) -> DataFrame:
+def text_arrivals(spark: SparkSession, pattern: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of ``(path, line)`` of text files as they land in the folders
     matched by ``pattern``.  Names starting with ``_`` or ``.`` and subfolders
     are not read, gzip files are decompressed, invalid UTF-8 is repaired."""
