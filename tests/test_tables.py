@@ -124,3 +124,14 @@ def test_insert_into_fewer_columns_fails(spark, db):
     with pytest.raises(Exception):
         write_table(spark.table(qualified(db, "student")), db, "narrow")
     assert spark.table(qualified(db, "narrow")).count() == 0
+
+
+def test_insert_into_partitioned_table(spark, db):
+    spark.sql(f"CREATE TABLE {qualified(db, 'daily')} (code STRING, n BIGINT, dt STRING) USING parquet PARTITIONED BY (dt)")
+    rows = spark.createDataFrame([("x", 1, "d1"), ("y", 2, "d2"), ("z", 3, "d2")], "a string, b long, c string")
+    write_table(rows, db, "daily")
+    got = read_table(spark, db, "daily")
+    assert got.columns == ["code", "n", "dt"]
+    assert sorted(map(tuple, got.collect())) == [("x", 1, "d1"), ("y", 2, "d2"), ("z", 3, "d2")]
+    assert sorted(r.dt for r in spark.sql(f"SHOW PARTITIONS {qualified(db, 'daily')}").select(F.regexp_extract("partition", "dt=(.*)", 1).alias("dt")).collect()) == ["d1", "d2"]
+    assert read_table(spark, db, "daily", partition_columns=False).columns == ["code", "n"]
