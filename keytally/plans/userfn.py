@@ -23,6 +23,8 @@ RESOURCES = os.path.join(os.path.dirname(os.path.abspath(__file__)), "resources"
 TALLY_OPS = os.path.join(RESOURCES, "tally_ops.py")
 TAG_SCRIPT = os.path.join(RESOURCES, "tag_lines.sh")
 PREFIX_FILE = os.path.join(RESOURCES, "prefix.txt")
+# Environment for case-mapping commands: the C locale maps ASCII letters only.
+ASCII_ONLY = {"LC_ALL": "C"}
 
 
 def math_sqrt(spark: SparkSession):
@@ -62,9 +64,10 @@ def native_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pipe_command_upper(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student ids and names streamed through ``tr a-z A-Z``."""
+    """Student ids and names streamed through ``tr a-z A-Z``; ``LC_ALL=C``,
+    merged over the worker's environment, keeps the mapping to ASCII letters."""
     students = load(spark, data_dir, "student").select("id", "name")
-    return pipe_command(spark, students, ["tr", "a-z", "A-Z"], "id bigint, name string")
+    return pipe_command(spark, students, ["tr", "a-z", "A-Z"], "id bigint, name string", env=ASCII_ONLY)
 
 
 def pipe_command_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,7 @@ def pipe_script_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def pipe_then_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines lower-cased by ``tr A-Z a-z`` on the workers, then space word counted."""
     lines = lines_table(spark, data_dir)
-    piped = pipe_command(spark, lines, ["tr", "A-Z", "a-z"], "line string")
+    piped = pipe_command(spark, lines, ["tr", "A-Z", "a-z"], "line string", env=ASCII_ONLY)
     return word_counts(piped, "line", SPACE)
 
 
