@@ -29,10 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise run on one or two cores.  A large input already has more
     splits than cores and is left alone, so this never adds a shuffle of a big
     table."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def lines_table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

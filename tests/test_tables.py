@@ -135,3 +135,14 @@ def test_insert_into_partitioned_table(spark, db):
     assert sorted(map(tuple, got.collect())) == [("x", 1, "d1"), ("y", 2, "d2"), ("z", 3, "d2")]
     assert sorted(r.dt for r in spark.sql(f"SHOW PARTITIONS {qualified(db, 'daily')}").select(F.regexp_extract("partition", "dt=(.*)", 1).alias("dt")).collect()) == ["d1", "d2"]
     assert read_table(spark, db, "daily", partition_columns=False).columns == ["code", "n"]
+
+
+def test_command_line_table_jobs(spark, db, tmp):
+    from keytally.cli import main, run
+
+    run(["count-first-column", "--db", db, "--table", "student", "--output", f"{tmp}/names"], spark)
+    assert sorted(written(f"{tmp}/names")) == sorted(["(ash,2)", "(bo,1)", "(cy,1)", "(null,1)"])
+    run(["count-to-table", "--db", db, "--source", "student", "--target", "student_out"], spark)
+    assert spark.table(qualified(db, "student_out")).count() == 3
+    assert main(["count-to-table", "--db", db, "--source", "student", "--target", "student_out",
+                 "--column", "name"]) == 1
