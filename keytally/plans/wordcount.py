@@ -133,6 +133,15 @@ def word_count_over_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(lines, "line", SPACE)
 
 
+def hourly_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space word counts per UTC hour of ``written_at`` over the whole lines
+    table (lines without a writing time left out): the result the hourly
+    stream converges to, for reconciling it."""
+    from keytally.streaming.counts import hourly_word_counts
+
+    return hourly_word_counts(lines_table(spark, data_dir, "written_at", "line"))
+
+
 def word_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct space words occur exactly ``cnt`` times, for every count."""
     counts = word_counts(lines_table(spark, data_dir), "line", SPACE)
@@ -243,3 +252,12 @@ SELECT word || ': ' || count(*) AS line
 FROM (SELECT unnest({SPACE_TOKENS_SQL}) AS word FROM doc_lines)
 GROUP BY word
 """
+
+HOURLY_SPACE_WORD_COUNT_SQL = f"""
+SELECT hour_start, word, count(*) AS cnt
+FROM (
+  SELECT date_trunc('hour', written_at::TIMESTAMP) AS hour_start, unnest({SPACE_TOKENS_SQL}) AS word
+  FROM doc_lines WHERE written_at IS NOT NULL
+)
+GROUP BY hour_start, word
+"""

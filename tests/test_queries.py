@@ -13,6 +13,7 @@ PAIRS = [
     (wordcount.word_count_tab, wordcount.TAB_WORD_COUNT_SQL),
     (wordcount.word_count_space_report, wordcount.SPACE_WORD_REPORT_LINES_SQL),
     (wordstats.top_words_per_file, wordstats.TOP_WORDS_PER_FILE_SQL),
+    (wordcount.hourly_word_count, wordcount.HOURLY_SPACE_WORD_COUNT_SQL),
     (wordcount.word_count_space_ordered, wordcount.SPACE_WORD_COUNT_SQL),
     (wordcount.key_ordered_output, wordcount.TAB_WORD_POSITIONS_SQL),
     (wordcount.word_count_per_file, wordcount.SPACE_WORD_COUNT_PER_FILE_SQL),
