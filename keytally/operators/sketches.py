@@ -17,14 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(df: DataFrame, col: str, lg_k: int, by: Sequence[str] = (), name: str = "words") -> DataFrame:
+def distinct_estimate(
+    df: DataFrame, col: str, lg_k: int, by: Sequence[str] = (), name: str = "words", fan_in: int = 32
+) -> DataFrame:
     """HyperLogLog estimate of the distinct non-null values of ``col`` (per ``by`` group).
 
     The relative standard error is about ``1.04 / sqrt(2**lg_k)``: 0.8% for
     lg_k 14, 1.6% for lg_k 12; two of them bound the error in about 95% of
-    cases."""
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("bigint").alias(name)
-    return df.groupBy(*by).agg(est) if by else df.agg(est)
+    cases.
+
+    Sketches are merged as a two-level tree: every map task's sketch goes to
+    one of ``fan_in`` merge groups (by map partition), and each group's at
+    most ``fan_in`` merged sketches are then unioned.  A global estimate, or a
+    group holding a third of all rows, thus never funnels every map task's
+    sketch into one task; unions are lossless, so the estimate is unchanged."""
+    branch = F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_branch")
+    partial = df.groupBy(*by, branch).agg(F.hll_sketch_agg(F.col(col), lg_k).alias("_sketch"))
+    merged = F.hll_union_agg(F.col("_sketch"))
+    est = F.hll_sketch_estimate(merged).cast("bigint").alias(name)
+    return partial.groupBy(*by).agg(est) if by else partial.agg(est)
 
 
 def heavy_hitters(counts: DataFrame, share: float, key: str = "word", value: str = "cnt") -> DataFrame:
