@@ -4,8 +4,8 @@ Distinct counts use the built-in HyperLogLog sketch aggregate
 (``hll_sketch_agg``, Apache DataSketches): each map task folds its rows into a
 sketch of 2^lg_k registers and only sketches are shuffled, so the estimate
 does not depend on how rows are partitioned, and sketches kept per batch can
-be merged later with ``hll_union_agg``.  Quantiles use the Greenwald-Khanna
-summaries behind ``percentile_approx``.
+be merged later with ``hll_union_agg``.  Quantiles use KLL sketches
+(``kll_sketch_agg_bigint``), mergeable the same way.
 """
 
 from __future__ import annotations
@@ -54,12 +54,20 @@ def heavy_hitters(counts: DataFrame, share: float, key: str = "word", value: str
 
 
 def count_quantiles(
-    counts: DataFrame, probabilities: Sequence[float], value: str = "cnt", accuracy: int = 10000
+    counts: DataFrame, probabilities: Sequence[float], value: str = "cnt", k: int = 1000, fan_in: int = 32
 ) -> DataFrame:
     """One row per probability ``q`` with a value of ``counts[value]`` whose rank
-    is within ``1/accuracy`` of ``q`` times the number of rows."""
+    is close to ``q`` times the number of rows.
+
+    A KLL sketch (built in) of parameter ``k`` answers rank queries within about
+    ``2.3 / k**0.97`` of the row count (0.3% for k = 1000) with 99% confidence.
+    Sketches are merged as a two-level tree, like :func:`distinct_estimate`."""
     probs = [float(p) for p in probabilities]
-    qs = counts.agg(F.percentile_approx(F.col(value), probs, accuracy).alias("v"))
+    branch = F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_branch")
+    partial = counts.groupBy(branch).agg(F.kll_sketch_agg_bigint(F.col(value).cast("bigint"), k).alias("_sketch"))
+    merged = partial.agg(F.kll_merge_agg_bigint(F.col("_sketch"), k).alias("_sketch"))
+    ranks = F.array(*[F.lit(p) for p in probs])
+    qs = merged.select(F.kll_sketch_get_quantile_bigint(F.col("_sketch"), ranks).alias("v"))
     return qs.select(
         F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "q"), F.col("v")
     ).select(F.col("q"), F.col("v")[F.col("i")].cast("bigint").alias(value))
