@@ -112,3 +112,15 @@ def test_compacted_snapshots_read_like_batches(spark, tmp):
     plain = S.read_published(spark, out, ["word"])
     compacted = S.read_published(spark, out, ["word"], snapshots=snaps)
     assert bag(plain.collect()) == bag(compacted.collect()) == bag([("x", 4), ("y", 2), ("z", 1)])
+
+
+def test_totals_ignore_uncommitted_version(spark, tmp):
+    root = f"{tmp}/totals"
+    initial = spark.createDataFrame([("a", 1)], "word string, cnt long")
+    batch = spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt long")
+    # A version written by a run that stopped before committing it.
+    spark.createDataFrame([("a", 999)], "word string, cnt long").write.parquet(f"{root}/totals/version=1")
+    assert current_totals(spark, root) is None
+    done = apply_batch(spark, root, batch, "b1", initial)
+    assert sorted(map(tuple, done.collect())) == [("a", 3), ("b", 1)]
+    assert sorted(map(tuple, apply_batch(spark, root, batch, "b1", initial).collect())) == [("a", 3), ("b", 1)]
