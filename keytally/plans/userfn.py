@@ -17,7 +17,7 @@ from keytally.operators.shipping import system_library
 from keytally.operators.userfn import aggregate_with, reduce_with
 from keytally.plans.data import lines_table, load, table_path
 from keytally.session import work_path
-from keytally.sources.sinks import write_pairs
+from keytally.sources.sinks import read_pairs, write_pairs
 
 RESOURCES = os.path.join(os.path.dirname(os.path.abspath(__file__)), "resources")
 TALLY_OPS = os.path.join(RESOURCES, "tally_ops.py")
@@ -94,20 +94,21 @@ def pipe_then_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_tab_shipped_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab word count whose per-word totals come from the shipped ``total``,
-    written as key-sorted ``word<TAB>count`` lines."""
+    written as key-sorted ``word<TAB>count`` lines and parsed back."""
     counts = aggregate_with(spark, _tokens(spark, data_dir, TAB), "word", "one", TALLY_OPS, "total", name="cnt")
-    write_pairs(counts, work_path(spark, "tab-shipped-reducer"), "word", "cnt", "tsv", ordered=True,
-                inputs=[table_path(data_dir, "doc_lines")])
-    return counts
+    out = work_path(spark, "tab-shipped-reducer")
+    write_pairs(counts, out, "word", "cnt", "tsv", ordered=True, inputs=[table_path(data_dir, "doc_lines")])
+    return read_pairs(spark, out, "tsv", key="word")
 
 
 def word_count_space_shipped_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space word count whose partial counts are merged pairwise by the shipped
-    ``add`` before and after the shuffle, written as ``(word,count)`` lines."""
+    ``add`` before and after the shuffle, written as ``(word,count)`` lines and
+    parsed back."""
     counts = reduce_with(spark, _tokens(spark, data_dir, SPACE), "word", "one", TALLY_OPS, "add", name="cnt")
-    write_pairs(counts, work_path(spark, "space-shipped-combiner"), "word", "cnt", "tuple",
-                inputs=[table_path(data_dir, "doc_lines")])
-    return counts
+    out = work_path(spark, "space-shipped-combiner")
+    write_pairs(counts, out, "word", "cnt", "tuple", inputs=[table_path(data_dir, "doc_lines")])
+    return read_pairs(spark, out, "tuple", key="word")
 
 
 def word_count_tab_native(spark: SparkSession, data_dir: str) -> DataFrame:

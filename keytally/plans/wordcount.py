@@ -22,7 +22,7 @@ from keytally.plans.data import catalog_with, lines_table, load, table_path
 from keytally.session import work_path
 from keytally.sources.files import read_lines
 from keytally.sources.paths import split_path_list
-from keytally.sources.sinks import read_positioned_lines, read_written_lines, write_pairs
+from keytally.sources.sinks import read_pairs, read_positioned_lines, read_written_lines, write_pairs
 from keytally.sources.tables import read_table
 
 
@@ -77,11 +77,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Space word count of every line, written as ``(word,count)`` lines."""
+    """Space word count of every line, written as ``(word,count)`` lines; the
+    written lines are parsed back (words are never null nor hold line breaks)."""
     out = work_path(spark, "word-count-space")
-    return count_words_to_folder(
-        lines_table(spark, data_dir), out, SPACE, "tuple", False, [table_path(data_dir, "doc_lines")]
-    )
+    count_words_to_folder(lines_table(spark, data_dir), out, SPACE, "tuple", False, [table_path(data_dir, "doc_lines")])
+    return read_pairs(spark, out, "tuple", key="word")
 
 
 def word_count_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +95,19 @@ def word_count_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_tab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tab word count of every line, written as key-sorted ``word<TAB>count`` lines."""
+    """Tab word count of every line, written as key-sorted ``word<TAB>count``
+    lines, which are parsed back."""
     out = work_path(spark, "word-count-tab")
-    return count_words_to_folder(
-        lines_table(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")]
-    )
+    count_words_to_folder(lines_table(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")])
+    return read_pairs(spark, out, "tsv", key="word")
 
 
 def word_count_space_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Space word count written as key-sorted ``word<TAB>count`` lines."""
+    """Space word count written as key-sorted ``word<TAB>count`` lines (a word
+    may hold tabs; the count is after the last one), parsed back."""
     out = work_path(spark, "word-count-space-ordered")
-    return count_words_to_folder(
-        lines_table(spark, data_dir), out, SPACE, "tsv", True, [table_path(data_dir, "doc_lines")]
-    )
+    count_words_to_folder(lines_table(spark, data_dir), out, SPACE, "tsv", True, [table_path(data_dir, "doc_lines")])
+    return read_pairs(spark, out, "tsv", key="word")
 
 
 def key_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
