@@ -16,7 +16,7 @@ from keytally.operators.aggregate import count_by_key, sum_by_key
 from keytally.operators.project import conform, field_at, select_field
 from keytally.plans.data import catalog_with, load, table_path
 from keytally.session import work_path
-from keytally.sources.sinks import write_pairs
+from keytally.sources.sinks import read_pairs, write_pairs
 from keytally.sources.tables import qualified, read_table, table_location, write_table
 
 
@@ -101,16 +101,21 @@ def count_first_column_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_first_column_bigint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-column (``mark_id BIGINT``) frequencies of ``course_marks``, type kept."""
+    """First-column (``mark_id BIGINT``) frequencies of ``course_marks``, type
+    kept; the written ``(mark_id,cnt)`` lines are parsed back (ids are never null)."""
     db = catalog_with(spark, data_dir, "course_marks")
-    return count_first_column_job(spark, db, "course_marks", work_path(spark, "first-column-bigint"))
+    out = work_path(spark, "first-column-bigint")
+    count_first_column_job(spark, db, "course_marks", out)
+    pairs = read_pairs(spark, out, "tuple", key="mark_id")
+    return pairs.select(F.col("mark_id").cast("bigint").alias("mark_id"), "cnt")
 
 
 def lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per source file: the first-column job over ``doc_lines`` (path first)."""
-    return first_column_counts_to_folder(
-        load(spark, data_dir, "doc_lines"), work_path(spark, "lines-per-file"), [table_path(data_dir, "doc_lines")]
-    )
+    """Lines per source file: the first-column job over ``doc_lines`` (path
+    first); the written ``(path,cnt)`` lines are parsed back (paths are never null)."""
+    out = work_path(spark, "lines-per-file")
+    first_column_counts_to_folder(load(spark, data_dir, "doc_lines"), out, [table_path(data_dir, "doc_lines")])
+    return read_pairs(spark, out, "tuple", key="path")
 
 
 def count_by_int_key(spark: SparkSession, data_dir: str) -> DataFrame:
