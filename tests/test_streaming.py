@@ -2,7 +2,6 @@ import datetime as dt
 import gzip
 import os
 
-from pyspark.sql import functions as F
 
 from keytally.functions.text import SPACE, TAB
 from keytally.operators.aggregate import word_counts

@@ -1,6 +1,5 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keytally.functions.text import SPACE, TAB, split_tokens, text_lines, token_count
 from tests.util import java_split
