@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keytally.functions.text import SPACE, TAB, split_tokens, text_lines, token_count
-from tests.util import java_split
+from tests.util import split_dropping_trailing
 
 # Lines and their tab and space tokens.
 CASES = [
@@ -38,8 +38,8 @@ def test_split_matches_plain_model(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     rows = df.select(split_tokens("line", TAB).alias("t"), split_tokens("line", SPACE).alias("s")).collect()
     for line, r in zip(lines, rows):
-        assert r.t == java_split(line, "\t")
-        assert r.s == java_split(line, " ")
+        assert r.t == split_dropping_trailing(line, "\t")
+        assert r.s == split_dropping_trailing(line, " ")
 
 
 def test_other_separator_is_quoted(spark):

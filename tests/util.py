@@ -16,7 +16,7 @@ def bag(rows):
     return collections.Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-def java_split(line, sep):
+def split_dropping_trailing(line, sep):
     """Plain model of a string split that drops trailing empty tokens."""
     if line == "":
         return [""]
