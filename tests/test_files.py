@@ -69,6 +69,7 @@ def test_file_level_cases(spark, tmp):
             f.write(b"hidden\n")
     with open(f"{tmp}/a/sub/inner.txt", "wb") as f:
         f.write(b"nested\n")
+    # Deliberately corrupted UTF-8, made up for the test.
     with open(f"{tmp}/b/bad.csv", "wb") as f:
         f.write(b"a\xff\na\xfe\n\xe2\x82x\n")
     lines = read_lines(spark, f"{tmp}/a,{tmp}/b", with_path=True, root=tmp)

@@ -77,6 +77,7 @@ def test_landing_text_stream_reads_each_file_once(spark, tmp):
     out, ck = f"{tmp}/out", f"{tmp}/ck"
     S.run_until_caught_up(S.running_word_counts(S.text_arrivals(spark, f"{root}/*/*"), SPACE), out, ck)
     os.makedirs(f"{root}/p001/d000")
+    # Made-up file with an invalid UTF-8 byte.
     with gzip.open(f"{root}/p001/d000/z.txt.gz", "wb") as g:
         g.write(b"b c\xff\n")
     S.run_until_caught_up(S.running_word_counts(S.text_arrivals(spark, f"{root}/*/*"), SPACE), out, ck)

@@ -91,7 +91,7 @@ def test_native_unknown_symbol_fails(spark, libm_copy):
         spark.range(3).select(nope("id")).collect()
 
 
-# Values that must survive a round trip through a command unchanged.
+# Made-up values that must survive a round trip through a command unchanged.
 ODD_TEXT = ["plain", "tab\there", "two\nlines", "crlf\r\nend", "back\\slash", "\\N", "\\0", "", None, "x" * 20000, "日本\t語"]
 
 
