@@ -4,15 +4,19 @@ Sources are folders that receive new files (Parquet rows or raw text files);
 the file source's checkpointed log makes every file count exactly once across
 stops and restarts.  Each count is a built-in streaming aggregate whose state
 lives in the checkpoint.  After every micro-batch the keys whose counts
-changed are published with their complete new counts ("update" output) under
-``<output>/batch_id=<n>``; a replayed batch overwrites its own folder, so the
-published table is exactly-once.  :func:`read_published` folds the batches into
-the current table, the latest row per key; :func:`compact_published` folds
-them into committed snapshots so readers skip the batches already folded.
+changed are published with their complete new counts ("update" output) in a
+write-once folder per batch attempt, committed in a small log; a replayed
+batch commits a new attempt that supersedes the old one, so the published
+table is exactly-once and nothing is ever overwritten.  :func:`read_published`
+folds the batches into the current table, the latest row per key;
+:func:`compact_published` folds them into committed snapshots so readers skip
+the batches already folded.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -103,17 +107,34 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_PROVIDER, _ROCKSDB)
 
 
+def _attempt() -> str:
+    # A letter first, so partition discovery never reads the id as a number.
+    return "a" + uuid.uuid4().hex
+
+
+def _commit(spark: SparkSession, folder: str, row: tuple, schema: str) -> None:
+    spark.createDataFrame([row], schema).write.mode("append").parquet(folder)
+
+
 def publish(
     counts: DataFrame, output: str, checkpoint: str, mode: str = "update", until_caught_up: bool = True
 ) -> StreamingQuery:
-    """Start publishing a streaming aggregate; each micro-batch's rows go to
-    ``<output>/batch_id=<n>``, overwriting that folder when a batch is replayed.
+    """Start publishing a streaming aggregate.
+
+    Each micro-batch's rows are written once, to a new folder
+    ``<output>/data/batch_id=<n>/attempt=<id>``, then committed by appending
+    ``(batch_id, attempt)`` to ``<output>/commits``.  A batch replayed after a
+    failure writes and commits a new attempt; readers take each batch's last
+    committed attempt, so nothing is ever overwritten or deleted.
 
     With ``until_caught_up`` the query processes everything available, in as
     many micro-batches as the source allows, and then stops."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        attempt = _attempt()
+        batch.write.parquet(f"{output}/data/batch_id={batch_id}/attempt={attempt}")
+        _commit(batch.sparkSession, f"{output}/commits", (int(batch_id), attempt, time.time_ns()),
+                "batch_id long, attempt string, committed_ns long")
 
     prefer_rocksdb_state(counts.sparkSession)
 
@@ -135,12 +156,28 @@ def run_until_caught_up(counts: DataFrame, output: str, checkpoint: str, mode: s
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+def _last_commits(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
+    """The last committed attempt for every value of ``key`` in a commit log."""
     try:
-        rows = spark.read.parquet(f"{snapshots}/ledger").collect()
+        commits = spark.read.parquet(folder)
     except AnalysisException:
         return None
-    return max((r.upto for r in rows), default=None)
+    return commits.groupBy(key).agg(F.max_by("attempt", "committed_ns").alias("attempt"))
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[int, str] | None:
+    last = _last_commits(spark, f"{snapshots}/commits", "upto")
+    if last is None:
+        return None
+    row = last.orderBy(F.col("upto").desc()).first()
+    return (row.upto, row.attempt) if row else None
+
+
+def _committed_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Rows of every batch's last committed attempt, with ``batch_id``."""
+    data = spark.read.parquet(f"{output}/data").withColumn("batch_id", F.col("batch_id").cast("long"))
+    committed = _last_commits(spark, f"{output}/commits", "batch_id")
+    return data.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def read_published(
@@ -150,15 +187,16 @@ def read_published(
     the latest micro-batch that changed it.
 
     With ``snapshots`` (see :func:`compact_published`) the fold starts from the
-    latest committed snapshot and reads only the batch folders after it, so the
-    cost does not grow with the age of the stream."""
-    published = spark.read.parquet(output)
+    latest committed snapshot and reads only the batches after it, so the cost
+    does not grow with the age of the stream."""
+    published = _committed_rows(spark, output)
     values = [c for c in published.columns if c not in (*keys, "batch_id")]
-    upto = _latest_snapshot(spark, snapshots) if snapshots else None
-    if upto is not None:
-        snapshot = spark.read.parquet(f"{snapshots}/data/upto={upto}").withColumn("batch_id", F.lit(upto))
+    latest_snapshot = _latest_snapshot(spark, snapshots) if snapshots else None
+    if latest_snapshot is not None:
+        upto, attempt = latest_snapshot
+        snapshot = spark.read.parquet(f"{snapshots}/data/upto={upto}/attempt={attempt}")
         newer = published.where(F.col("batch_id") > upto)
-        published = snapshot.select(*newer.columns).unionByName(newer)
+        published = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).select(*newer.columns).unionByName(newer)
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return published.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -166,13 +204,16 @@ def read_published(
 def compact_published(spark: SparkSession, output: str, keys: Sequence[str], snapshots: str) -> int | None:
     """Fold the published batches into a snapshot below ``snapshots``.
 
-    The snapshot is written first and committed by appending one ledger row,
-    so a reader never sees a half-written snapshot; rerunning after a failure
-    rewrites it.  Returns the last batch id the snapshot covers."""
-    last = spark.read.parquet(output).agg(F.max("batch_id")).first()[0]
-    if last is None or last == _latest_snapshot(spark, snapshots):
+    The snapshot is written once to a new folder and committed by appending one
+    row to ``<snapshots>/commits``, so a reader never sees a half-written
+    snapshot and nothing is overwritten.  Returns the last batch id covered."""
+    last = _committed_rows(spark, output).agg(F.max("batch_id")).first()[0]
+    previous = _latest_snapshot(spark, snapshots)
+    if last is None or (previous is not None and previous[0] == last):
         return last
     current = read_published(spark, output, keys, snapshots)
-    current.write.mode("overwrite").parquet(f"{snapshots}/data/upto={last}")
-    spark.createDataFrame([(int(last),)], "upto long").write.mode("append").parquet(f"{snapshots}/ledger")
+    attempt = _attempt()
+    current.write.parquet(f"{snapshots}/data/upto={last}/attempt={attempt}")
+    _commit(spark, f"{snapshots}/commits", (int(last), attempt, time.time_ns()),
+            "upto long, attempt string, committed_ns long")
     return last

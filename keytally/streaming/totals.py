@@ -1,15 +1,18 @@
 """Running word totals updated batch by batch, exactly once.
 
-The totals live in versions, ``<root>/totals/version=<n>``, one row per word.
-A small ledger, ``<root>/ledger``, records which batch produced which version;
-appending that one row is the commit.  Readers take the version the ledger
-names last, so a half-written version is never seen.  A batch whose id is in
-the ledger is not applied again, so rerunning a job after a stop adds nothing
-twice.  One writer at a time is assumed.
+The totals live in versions, each written once to a new folder below
+``<root>/totals``, one row per word.  A small ledger, ``<root>/ledger``,
+records which batch produced which version in which folder; appending that
+one row is the commit.  Readers take the version the ledger names last, so a
+half-written version is never seen, and nothing is overwritten or deleted.  A
+batch whose id is in the ledger is not applied again, so rerunning a job
+after a stop adds nothing twice.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +23,13 @@ from keytally.plans.data import lines_table, load
 from keytally.session import work_path
 
 
-def _ledger(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+def _ledger(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:
+    """(batch id, version, folder) of every commit; one small row per batch."""
     try:
         rows = spark.read.parquet(f"{root}/ledger").collect()
     except AnalysisException:
         return []
-    return [(r.batch_id, r.version) for r in rows]
+    return [(r.batch_id, r.version, r.folder) for r in rows]
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame | None:
@@ -33,8 +37,8 @@ def current_totals(spark: SparkSession, root: str) -> DataFrame | None:
     ledger = _ledger(spark, root)
     if not ledger:
         return None
-    version = max(v for _, v in ledger)
-    return spark.read.parquet(f"{root}/totals/version={version}")
+    _, _, folder = max(ledger, key=lambda entry: entry[1])
+    return spark.read.parquet(folder)
 
 
 def apply_batch(
@@ -45,7 +49,7 @@ def apply_batch(
     Before the first commit the totals start from ``initial`` (rows of a word
     add up).  Returns the committed totals after the batch."""
     ledger = _ledger(spark, root)
-    if batch_id in {b for b, _ in ledger}:
+    if batch_id in {b for b, _, _ in ledger}:
         return current_totals(spark, root)
     base = current_totals(spark, root)
     if base is None:
@@ -54,9 +58,10 @@ def apply_batch(
     if base is not None:
         parts = base.select("word", F.col("cnt").cast("bigint")).unionByName(parts)
     merged = parts.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    version = max((v for _, v in ledger), default=0) + 1
-    merged.write.mode("overwrite").parquet(f"{root}/totals/version={version}")
-    commit = spark.createDataFrame([(batch_id, version)], "batch_id string, version int")
+    version = max((v for _, v, _ in ledger), default=0) + 1
+    folder = f"{root}/totals/v{version:08d}-{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    commit = spark.createDataFrame([(batch_id, version, folder)], "batch_id string, version int, folder string")
     commit.write.mode("append").parquet(f"{root}/ledger")
     return current_totals(spark, root)
 
