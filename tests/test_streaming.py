@@ -124,3 +124,15 @@ def test_totals_ignore_uncommitted_version(spark, tmp):
     done = apply_batch(spark, root, batch, "b1", initial)
     assert sorted(map(tuple, done.collect())) == [("a", 3), ("b", 1)]
     assert sorted(map(tuple, apply_batch(spark, root, batch, "b1", initial).collect())) == [("a", 3), ("b", 1)]
+
+
+def test_uncommitted_batch_attempt_is_ignored(spark, tmp):
+    t0 = dt.datetime(2026, 1, 5, 10, 30)
+    src, out, ck = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ck"
+    df = _lines(spark, [("/a", "x y x", t0)])
+    df.write.parquet(src)
+    S.run_until_caught_up(S.running_word_counts(S.parquet_arrivals(spark, src, df.schema), SPACE), out, ck)
+    # An attempt written but never committed, as a crash between the two steps leaves it.
+    spark.createDataFrame([("x", 999)], "word string, cnt long").write.parquet(f"{out}/data/batch_id=0/attempt=astale")
+    spark.createDataFrame([("x", 999)], "word string, cnt long").write.parquet(f"{out}/data/batch_id=7/attempt=astale")
+    assert bag(S.read_published(spark, out, ["word"]).collect()) == bag([("x", 2), ("y", 1)])
