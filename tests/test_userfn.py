@@ -192,3 +192,32 @@ def test_malformed_command_output_fails(spark):
     df = spark.createDataFrame([(1, "a")], "id long, s string")
     with pytest.raises(Exception, match="fields, expected 2"):
         pipe_command(spark, df, ["sh", "-c", "cat; printf 'only-one-field\\n'; sleep 30"], "id long, s string").collect()
+
+
+def test_pairwise_fold_matches_plain_fold():
+    import functools
+
+    import numpy as np
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from keytally.operators.userfn import _fold_runs, _pairwise
+
+    calls = []
+
+    def xor(a, b):
+        calls.append(len(np.atleast_1d(a)))
+        return a ^ b
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=9), min_size=1, max_size=12))
+    def check(runs):
+        vals = np.array([v for run in runs for v in run], dtype=np.int64)
+        starts = np.cumsum([0] + [len(r) for r in runs[:-1]]).astype(np.int64)
+        calls.clear()
+        got = _fold_runs(vals, starts, _pairwise(xor))
+        assert got.tolist() == [functools.reduce(lambda a, b: a ^ b, run) for run in runs]
+        # Two values merged per pair: n - 1 merges per run, none for a run of one.
+        assert sum(calls) == sum(len(r) - 1 for r in runs)
+
+    check()
