@@ -146,3 +146,13 @@ def test_command_line_table_jobs(spark, db, tmp):
     assert spark.table(qualified(db, "student_out")).count() == 3
     assert main(["count-to-table", "--db", db, "--source", "student", "--target", "student_out",
                  "--column", "name"]) == 1
+
+
+@pytest.mark.parametrize("fmt", ["orc", "json", "csv", "parquet"])
+def test_scan_any_catalog_format(spark, fmt):
+    db = fresh_database(spark, "f")
+    rows = spark.createDataFrame([("a", 1, 20), ("b", 2, None)], "name string, id int, age int")
+    rows.write.format(fmt).saveAsTable(qualified(db, "t"))
+    got = read_table(spark, db, "t")
+    assert got.columns == ["name", "id", "age"]
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 20), ("b", 2, None)]
