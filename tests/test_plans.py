@@ -80,3 +80,22 @@ def test_count_to_table_reads_one_column(spark, small_dir):
     plan = plan_of(conform(count_by_key(keys, "age", nulls="error"), target))
     assert "ReadSchema: struct<age:int>" in plan
     assert "Python" not in plan
+
+
+def test_totals_merge_reads_totals_without_shuffle(spark, tmp_path):
+    from keytally.streaming.totals import apply_batch, current_totals
+
+    root = str(tmp_path / "totals")
+    first = spark.createDataFrame([(f"w{i}", 1) for i in range(500)], "word string, cnt long")
+    apply_batch(spark, root, first, "b1", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    batch = spark.createDataFrame([("w1", 2), ("new", 1)], "word string, cnt long")
+    base = current_totals(spark, root)
+    joined = base.alias("t").join(batch.groupBy("word").agg(F.sum("cnt").alias("cnt")).alias("b"), "word", "full_outer")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(joined)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "v_" in line)
+    assert "Bucketed: true" in scan
+    assert plan.count("Exchange hashpartitioning") == 1
