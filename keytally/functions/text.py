@@ -31,15 +31,29 @@ def split_tokens(line: Column | str, sep: str) -> Column:
     empty line is a single empty token.  Case, punctuation and other
     whitespace stay inside tokens.  A null line has no tokens (null array).
     """
+    c = _col(line)
+    return tokens_from_trimmed(c, trim_separators(c, sep), sep)
+
+
+def trim_separators(line: Column | str, sep: str) -> Column:
+    """``line`` without its trailing ``sep`` characters."""
+    if len(sep) != 1:
+        raise ValueError("the separator must be exactly one character")
+    return F.rtrim(_col(line), F.lit(sep))
+
+
+def tokens_from_trimmed(line: Column, trimmed: Column, sep: str) -> Column:
+    """The tokens of :func:`split_tokens`, given the line and its trimmed form.
+
+    Jobs that explode tokens project the trimmed line once and pass it here, so
+    the trim is not evaluated twice per line inside the generator."""
     if len(sep) != 1:
         raise ValueError("the separator must be exactly one character")
-    c = _col(line)
     pattern = sep if sep in (SPACE, TAB) else re.escape(sep)
-    trimmed = F.rtrim(c, F.lit(sep))
     # Spark's split keeps trailing empty tokens, and splits "" into [""]: the
     # empty line keeps that single token, a line of only separators gets none.
     return (
-        F.when(c == F.lit(""), F.array(F.lit("")))
+        F.when(line == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, pattern, -1))
     )

@@ -9,10 +9,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.text import SPACE, TAB, split_tokens
+from keytally.functions.text import SPACE, TAB
 from keytally.operators.aggregate import count_by_key, word_counts
 from keytally.operators.native import native_function
 from keytally.operators.pipe import pipe_command, pipe_script
+from keytally.operators.tokens import explode_tokens
 from keytally.operators.shipping import system_library
 from keytally.operators.userfn import aggregate_with, reduce_with
 from keytally.plans.data import lines_table, load, table_path
@@ -33,8 +34,8 @@ def math_sqrt(spark: SparkSession):
 
 
 def _tokens(spark: SparkSession, data_dir: str, sep: str) -> DataFrame:
-    lines = lines_table(spark, data_dir)
-    return lines.select(F.explode(split_tokens("line", sep)).alias("word"), F.lit(1).cast("bigint").alias("one"))
+    words = explode_tokens(lines_table(spark, data_dir), "line", sep)
+    return words.select("word", F.lit(1).cast("bigint").alias("one"))
 
 
 def aggregate_with_library(spark: SparkSession, data_dir: str) -> DataFrame:

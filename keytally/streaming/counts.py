@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from keytally.functions.text import SPACE, split_tokens
+from keytally.functions.text import SPACE
+from keytally.operators.tokens import explode_tokens
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -62,7 +63,7 @@ def text_arrivals(spark: SparkSession, pattern: str, files_per_batch: int = 1000
 
 def running_word_counts(lines: DataFrame, sep: str) -> DataFrame:
     """Streaming ``(word, cnt)`` of the ``sep`` tokens of ``lines.line``."""
-    words = lines.select(F.explode(split_tokens("line", sep)).alias("word"))
+    words = explode_tokens(lines, "line", sep)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -82,7 +83,7 @@ def hourly_word_counts(lines: DataFrame, lateness: str | None = None) -> DataFra
     timed = lines.where(F.col("written_at").isNotNull())
     if lateness is not None:
         timed = timed.withWatermark("written_at", lateness)
-    words = timed.select("written_at", F.explode(split_tokens("line", SPACE)).alias("word"))
+    words = explode_tokens(timed, "line", SPACE, keep=("written_at",))
     counts = words.groupBy(F.window("written_at", "1 hour").alias("hour"), "word").agg(
         F.count(F.lit(1)).alias("cnt")
     )
