@@ -12,9 +12,13 @@ def _as_type(t: DataType | str) -> DataType:
     return _parse_datatype_string(t) if isinstance(t, str) else t
 
 
-def select_field(df: DataFrame, name: str, expect: DataType | str | None = None) -> DataFrame:
+def select_field(df: DataFrame, name: str | int, expect: DataType | str | None = None) -> DataFrame:
     """The column ``name`` as stored, after checking the schema declares it with
-    type ``expect``.  Nothing is converted; the check runs before any job."""
+    type ``expect``.  Nothing is converted; the check runs before any job.  An
+    integer ``name`` is a zero-based position (see :func:`field_at`)."""
+    if isinstance(name, int):
+        picked = field_at(df, name)
+        return select_field(picked, picked.columns[0], expect) if expect is not None else picked
     fields = {f.name: f for f in df.schema.fields}
     if name not in fields:
         raise ValueError(f"no column {name!r}; columns are {list(fields)}")

@@ -98,6 +98,9 @@ def test_projections(spark):
     with pytest.raises(ValueError):
         select_field(df, "nope")
     assert field_at(df, 1).schema.fields[0].dataType == LongType()
+    assert select_field(df, 2, "int").columns == ["age"]
+    with pytest.raises(TypeError):
+        select_field(df, 0, "int")
     with pytest.raises(IndexError):
         field_at(df, 3)
     target = StructType([StructField("day", StringType()), StructField("cnt", IntegerType())])
