@@ -37,13 +37,17 @@ def write_lines(lines: DataFrame, output: str, inputs: Iterable[str] = ()) -> No
 def write_pairs(
     df: DataFrame,
     output: str,
-    key: str,
-    value: str = "cnt",
+    key: str | None = None,
+    value: str | None = None,
     style: str = "tsv",
     ordered: bool = False,
     inputs: Iterable[str] = (),
 ) -> None:
-    """Write ``key``/``value`` pairs as text lines in ``style``, replacing ``output``."""
+    """Write ``key``/``value`` pairs as text lines in ``style``, replacing ``output``.
+
+    ``key`` and ``value`` default to the first and second columns of ``df``."""
+    key = key or df.columns[0]
+    value = value or df.columns[1]
     write_lines(pair_lines(df, key, value, style, ordered), output, inputs)
 
 

@@ -141,3 +141,11 @@ def test_positions_across_split_files(spark, tmp):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {line: i + 1 for i, line in enumerate(lines)}
+
+
+def test_write_pairs_defaults_to_first_two_columns(spark, tmp):
+    from keytally.sources.sinks import write_pairs
+
+    pairs = spark.createDataFrame([("b", 2), ("a", 1), (None, 3)], "k string, n long")
+    write_pairs(pairs, f"{tmp}/out", style="tuple", ordered=True)
+    assert written_lines(f"{tmp}/out") == ["(null,3)", "(a,1)", "(b,2)"]
