@@ -93,27 +93,48 @@ def _fold_runs(vals: np.ndarray, starts: np.ndarray, pair) -> np.ndarray:
     return vals
 
 
+def _partial_stage(combine, key: str, carry_limit: int):
+    """Map side of both operators: ``combine(table)`` turns rows (raw values or
+    earlier partials) into one partial row per key.  Each batch is combined on
+    its own; the partials pile up and are merged only when they pass twice
+    ``carry_limit`` rows, and a merged set still above ``carry_limit`` keys is
+    emitted and dropped.  Every row is merged a bounded number of times and
+    memory stays within a few times ``carry_limit`` rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.Table] = []
+        rows = 0
+        for batch in batches:
+            part = combine(pa.Table.from_batches([batch]))
+            pending.append(part)
+            rows += part.num_rows
+            if rows > 2 * carry_limit:
+                merged = combine(pa.concat_tables(pending))
+                if merged.num_rows > carry_limit:
+                    yield from merged.to_batches()
+                    pending, rows = [], 0
+                else:
+                    pending, rows = [merged], merged.num_rows
+        if pending:
+            merged = combine(pa.concat_tables(pending)) if len(pending) > 1 else pending[0]
+            if merged.num_rows:
+                yield from merged.to_batches()
+
+    return run
+
+
 def _reduce_partition(module: str, name: str, key: str, value: str, carry_limit: int):
-    """Map side: fold each key's values within the partition.  Partials are
-    carried across batches and emitted early once they pass ``carry_limit``
-    keys, so memory and re-sorting stay bounded."""
+    """Map side of :func:`reduce_with`: each key's values folded pairwise."""
+
+    def combine(table: pa.Table, pair) -> pa.Table:
+        seen = pc.unique(table.column(key))
+        keys, vals, starts = _groups(table, key, value)
+        folded = pa.table({key: keys, value: pa.array(_fold_runs(vals, starts, pair), pa.int64())})
+        return _with_missing(seen, folded, key, value)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pairwise(shipped_function(module, name))
-        carried = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if carried is not None:
-                table = pa.concat_tables([carried, table.cast(carried.schema)])
-            seen = pc.unique(table.column(key))
-            keys, vals, starts = _groups(table, key, value)
-            folded = _fold_runs(vals, starts, pair)
-            carried = _with_missing(seen, pa.table({key: keys, value: pa.array(folded, pa.int64())}), key, value)
-            if carried.num_rows > carry_limit:
-                yield from carried.to_batches()
-                carried = None
-        if carried is not None and carried.num_rows:
-            yield from carried.to_batches()
+        yield from _partial_stage(lambda t: combine(t, pair), key, carry_limit)(batches)
 
     return run
 
@@ -153,25 +174,20 @@ def _by_sorted_runs(batches, key: str, finish) -> Iterator[pa.RecordBatch]:
 
 
 def _aggregate_partition(module: str, name: str, key: str, value: str, carry_limit: int):
+    """Map side of :func:`aggregate_with`: ``fn`` over each key's values (or
+    over earlier partials, when partials are merged)."""
+
+    def combine(table: pa.Table, fn) -> pa.Table:
+        # Keys whose values are all null still need a (null) result.
+        seen = pc.unique(table.column(key))
+        keys, vals, starts = _groups(table, key, value)
+        bounds = np.append(starts, len(vals))
+        partial = [fn(vals[bounds[i]:bounds[i + 1]]) for i in range(len(starts))]
+        return _with_missing(seen, pa.table({key: keys, value: pa.array(partial, pa.int64())}), key, value)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = shipped_function(module, name)
-        carried = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            # Keys whose values are all null still need a (null) result.
-            if carried is not None:
-                table = pa.concat_tables([carried, table.cast(carried.schema)])
-            seen = pc.unique(table.column(key))
-            keys, vals, starts = _groups(table, key, value)
-            bounds = np.append(starts, len(vals))
-            partial = [fn(vals[bounds[i]:bounds[i + 1]]) for i in range(len(starts))]
-            found = _with_missing(seen, pa.table({key: keys, value: pa.array(partial, pa.int64())}), key, value)
-            carried = found
-            if carried.num_rows > carry_limit:
-                yield from carried.to_batches()
-                carried = None
-        if carried is not None and carried.num_rows:
-            yield from carried.to_batches()
+        yield from _partial_stage(lambda t: combine(t, fn), key, carry_limit)(batches)
 
     return run
 
