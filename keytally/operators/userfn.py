@@ -37,17 +37,17 @@ CARRY_LIMIT = 1 << 16
 
 
 def _groups(table: pa.Table, key: str, value: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Keys of the non-null values sorted by key, the values in that order as
-    int64, and the start index of every key's run."""
+    """Keys of the non-null values, the values as int64 laid out key by key,
+    and the start index of every key's run (hash grouping, null a key too)."""
     table = table.filter(pc.is_valid(table.column(value)))
     if table.num_rows == 0:
         return pa.array([], table.schema.field(key).type), np.empty(0, np.int64), np.empty(0, np.int64)
-    order = pc.sort_indices(table, sort_keys=[(key, "ascending")], null_placement="at_start")
-    table = table.take(order)
-    keys = table.column(key).combine_chunks()
-    vals = table.column(value).to_numpy().astype(np.int64, copy=False)
-    starts = _run_starts(keys)
-    return keys.take(pa.array(starts)), vals, starts
+    grouped = table.group_by(key, use_threads=False).aggregate([(value, "list")])
+    lists = grouped.column(f"{value}_list").combine_chunks()
+    vals = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    starts = offsets[:-1] - offsets[0]
+    return grouped.column(key).combine_chunks(), vals, starts
 
 
 def _with_missing(seen: pa.Array, result: pa.Table, key: str, value: str) -> pa.Table:
