@@ -221,3 +221,9 @@ def test_pairwise_fold_matches_plain_fold():
         assert sum(calls) == sum(len(r) - 1 for r in runs)
 
     check()
+
+
+def test_missing_command_fails(spark):
+    df = spark.createDataFrame([("a",)], "s string")
+    with pytest.raises(Exception, match="no-such-command-here"):
+        pipe_command(spark, df, ["no-such-command-here"], "s string").collect()
