@@ -136,3 +136,17 @@ def test_uncommitted_batch_attempt_is_ignored(spark, tmp):
     spark.createDataFrame([("x", 999)], "word string, cnt long").write.parquet(f"{out}/data/batch_id=0/attempt=astale")
     spark.createDataFrame([("x", 999)], "word string, cnt long").write.parquet(f"{out}/data/batch_id=7/attempt=astale")
     assert bag(S.read_published(spark, out, ["word"]).collect()) == bag([("x", 2), ("y", 1)])
+
+
+def test_running_key_counts_keep_null_keys(spark, tmp):
+    # Made-up rows with a null name.
+    rows = [("ash", 1), (None, 2), ("ash", 3), (None, 4), ("bo", 5)]
+    df = spark.createDataFrame(rows, "name string, id long")
+    src, out, ck, snaps = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ck", f"{tmp}/snaps"
+    spark.createDataFrame(rows[:2], "name string, id long").write.parquet(src)
+    S.run_until_caught_up(S.running_key_counts(S.parquet_arrivals(spark, src, df.schema), "name"), out, ck)
+    S.compact_published(spark, out, ["name"], snaps)
+    spark.createDataFrame(rows[2:], "name string, id long").write.mode("append").parquet(src)
+    S.run_until_caught_up(S.running_key_counts(S.parquet_arrivals(spark, src, df.schema), "name"), out, ck)
+    got = S.read_published(spark, out, ["name"], snapshots=snaps)
+    assert bag(got.collect()) == bag(df.groupBy("name").count().collect())
