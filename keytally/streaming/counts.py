@@ -208,7 +208,11 @@ def compact_published(spark: SparkSession, output: str, keys: Sequence[str], sna
     The snapshot is written once to a new folder and committed by appending one
     row to ``<snapshots>/commits``, so a reader never sees a half-written
     snapshot and nothing is overwritten.  Returns the last batch id covered."""
-    last = _committed_rows(spark, output).agg(F.max("batch_id")).first()[0]
+    commits = _last_commits(spark, f"{output}/commits", "batch_id")
+    if commits is None:
+        return None
+    # The commit log has one small row per batch; the data is never scanned for this.
+    last = commits.agg(F.max("batch_id")).first()[0]
     previous = _latest_snapshot(spark, snapshots)
     if last is None or (previous is not None and previous[0] == last):
         return last
