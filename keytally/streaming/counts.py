@@ -178,6 +178,9 @@ def _committed_rows(spark: SparkSession, output: str) -> DataFrame:
     """Rows of every batch's last committed attempt, with ``batch_id``."""
     data = spark.read.parquet(f"{output}/data").withColumn("batch_id", F.col("batch_id").cast("long"))
     committed = _last_commits(spark, f"{output}/commits", "batch_id")
+    if committed is None:
+        # Data written before any commit (a run stopped at its first batch).
+        return data.where(F.lit(False)).drop("attempt")
     return data.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 

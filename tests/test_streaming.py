@@ -150,3 +150,10 @@ def test_running_key_counts_keep_null_keys(spark, tmp):
     S.run_until_caught_up(S.running_key_counts(S.parquet_arrivals(spark, src, df.schema), "name"), out, ck)
     got = S.read_published(spark, out, ["name"], snapshots=snaps)
     assert bag(got.collect()) == bag(df.groupBy("name").count().collect())
+
+
+def test_nothing_published_before_the_first_commit(spark, tmp):
+    out = f"{tmp}/out"
+    # An attempt written by a run that stopped before committing anything.
+    spark.createDataFrame([("x", 9)], "word string, cnt long").write.parquet(f"{out}/data/batch_id=0/attempt=aonly")
+    assert S.read_published(spark, out, ["word"]).count() == 0
