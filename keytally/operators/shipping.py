@@ -9,6 +9,7 @@ with ``addPyFile``/``addFile`` and are opened on the worker by base name.
 from __future__ import annotations
 
 import importlib
+import io
 import os
 import tempfile
 import zipfile
@@ -21,32 +22,59 @@ from keytally.session import work_path
 _SHIPPED: dict[int, str] = {}
 
 
+def _archive(root: str) -> bytes:
+    """This package as a zip archive, built in memory."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sh", ".txt", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    return buffer.getvalue()
+
+
+def _as_uri(path: str) -> str:
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if path.startswith("/"):
+        return "file://" + path
+    return path
+
+
+def _store(target: str, data: bytes) -> str:
+    """Write ``data`` at ``target`` (a path or URI of the shared folder);
+    returns a location Spark can add the file from."""
+    try:
+        from pyarrow import fs as pafs
+
+        filesystem, path = pafs.FileSystem.from_uri(_as_uri(target))
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(path, compression=None) as f:
+            f.write(data)
+        return target
+    except Exception:
+        # A file system pyarrow cannot open: the driver serves the file itself.
+        local = os.path.join(tempfile.mkdtemp(prefix="keytally-code-"), os.path.basename(target))
+        with open(local, "wb") as f:
+            f.write(data)
+        return local
+
+
 def ship_library(spark: SparkSession) -> None:
-    """Make ``keytally`` importable on every worker of this session."""
+    """Make ``keytally`` importable on every worker of this session.
+
+    The package is zipped in memory, stored in the session's shared folder
+    and added with ``addPyFile``."""
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     import keytally
 
     root = os.path.dirname(os.path.abspath(keytally.__file__))
-    # The archive is read only by the driver, which serves it to executors;
-    # it lives in the shared folder when that is a local path, else in a
-    # driver temporary folder.
-    folder = work_path(spark, "code")
-    if folder.startswith("file:") or "://" not in folder:
-        folder = folder.removeprefix("file:")
-    else:
-        folder = tempfile.mkdtemp(prefix="keytally-code-")
-    os.makedirs(folder, exist_ok=True)
-    archive = f"{folder}/keytally.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-        for base, _, files in os.walk(root):
-            for f in files:
-                if f.endswith((".py", ".sh", ".txt", ".sql")):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(archive)
-    _SHIPPED[id(sc)] = archive
+    location = _store(f"{work_path(spark, 'code')}/keytally.zip", _archive(root))
+    sc.addPyFile(location)
+    _SHIPPED[id(sc)] = location
 
 
 def ship_module(spark: SparkSession, path: str) -> str:
