@@ -99,3 +99,23 @@ def test_totals_merge_reads_totals_without_shuffle(spark, tmp_path):
     scan = next(line for line in plan.splitlines() if "FileScan" in line and "v_" in line)
     assert "Bucketed: true" in scan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_shipped_aggregate_combines_before_its_one_shuffle(spark, small_dir, tmp_path):
+    from keytally.operators.userfn import aggregate_with
+
+    module = tmp_path / "plan_sum.py"
+    module.write_text("def total(values):\n    return sum(values.tolist())\n")
+    marks = load(spark, small_dir, "course_marks")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(aggregate_with(spark, marks, "course", "mark", str(module), "total"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    arrow = [i for i, line in enumerate(lines) if "MapInArrow" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(course" in lines[exchanges[0]]
+    # One Python pass above the shuffle (final) and one below it (map-side partials).
+    assert len(arrow) == 2 and arrow[0] < exchanges[0] < arrow[1]
+    assert "ReadSchema: struct<course:string,mark:int>" in plan
