@@ -48,7 +48,7 @@ def test_other_separator_is_quoted(spark):
 
 
 def test_text_lines(spark):
-    values = ["a\r\nb\rc\nd", "x\n", "", "\n", "a\n\n", None, "one"]
+    values = ["a\r\nb\rc\nd", "x\n", "", "\n", "a\n\n", None, "one", "\r", "a\n\r"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.l for r in df.select(text_lines("v").alias("l")).collect()]
-    assert got == [["a", "b", "c", "d"], ["x"], [""], [""], ["a", ""], None, ["one"]]
+    assert got == [["a", "b", "c", "d"], ["x"], [""], [""], ["a", ""], None, ["one"], [""], ["a", ""]]
