@@ -33,11 +33,12 @@ def read_table(spark: SparkSession, db: str, table: str, partition_columns: bool
     df = spark.table(qualified(db, table))
     if partition_columns:
         return df
-    flagged = {c.name for c in spark.catalog.listColumns(f"{db}.{table}") if c.isPartition}
+    flagged = set(partition_column_names(spark, db, table))
     return df.select(*[c for c in df.columns if c not in flagged])
 
 
 def partition_column_names(spark: SparkSession, db: str, table: str) -> list[str]:
+    """Columns the catalog flags as partition columns of ``db.table``."""
     return [c.name for c in spark.catalog.listColumns(f"{db}.{table}") if c.isPartition]
 
 
