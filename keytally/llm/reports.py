@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.llm import mixing, neighbours, pieces, search, secrets, simhash, tokenfiles, toxicity
+from keytally.llm import mixing, neighbours, pages, pieces, search, secrets, simhash, tokenfiles, toxicity
 from keytally.llm.common import add_columns, stored
 from keytally.llm.vectors import usable
 from keytally.plans.data import load
@@ -113,3 +113,9 @@ def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
     return neighbours.near_vectors(load(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract_text(load(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
