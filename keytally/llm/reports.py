@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.llm import mixing, neighbours, pages, pieces, search, secrets, simhash, tokenfiles, toxicity
+from keytally.llm import mixing, neighbours, pages, pieces, repeats, search, secrets, simhash, tokenfiles, toxicity
 from keytally.llm.common import add_columns, stored
 from keytally.llm.vectors import usable
 from keytally.plans.data import load
@@ -119,3 +119,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.extract_text(load(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once passages of 100 bytes that came earlier are cut."""
+    found = repeats.remove_repeats(load(spark, data_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
