@@ -34,9 +34,9 @@ def pair_line(key: Column, value: Column, style: str) -> Column:
 # The count is always the digits after the last separator, so a greedy key
 # group takes every tab, comma or colon that belongs to the key.
 _PARSE = {
-    "tsv": r"^(.*)\t(-?[0-9]+)$",
-    "tuple": r"^\((.*),(-?[0-9]+)\)$",
-    "report": r"^(.*): (-?[0-9]+)$",
+    "tsv": r"(?s)^(.*)\t(-?[0-9]+)$",
+    "tuple": r"(?s)^\((.*),(-?[0-9]+)\)$",
+    "report": r"(?s)^(.*): (-?[0-9]+)$",
 }
 
 

@@ -18,18 +18,16 @@ def count_by_key(df: DataFrame, key: str, nulls: str = "keep", name: str = "cnt"
     """Rows per distinct value of ``key`` as a 64-bit count.
 
     ``nulls="keep"`` makes null a group of its own; ``nulls="error"`` fails the
-    job when any key is null, checked on the aggregated rows so the test costs
-    one comparison per group.
+    job when any key is null.  The check is a filter, so it runs whichever columns
+    of the result are read.
     """
     if nulls not in ("keep", "error"):
         raise ValueError("nulls must be 'keep' or 'error'")
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     if nulls == "error":
         k = F.col(key)
-        guarded = F.when(
-            k.isNull(), F.raise_error(F.lit(f"null key in column {key}: every row needs a value"))
-        ).otherwise(k)
-        counted = counted.select(guarded.alias(key), F.col(name))
+        failure = F.raise_error(F.lit(f"null key in column {key}: every row needs a value"))
+        counted = counted.where(F.when(k.isNull(), failure.cast("boolean")).otherwise(True))
     return counted
 
 

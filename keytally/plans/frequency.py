@@ -119,8 +119,8 @@ def lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_int_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students per ``age`` (must be INT); any null age fails the job."""
-    keys = select_field(load(spark, data_dir, "student"), "age", IntegerType())
+    """Past students per ``age`` (must be INT); any null age fails the job."""
+    keys = select_field(load(spark, data_dir, "past_student"), "age", IntegerType())
     return count_by_key(keys, "age", nulls="error")
 
 
@@ -137,8 +137,37 @@ def sum_by_key_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB, tables as views under their own names).
 
+PAST_STUDENT_AGES_SQL = "SELECT age, count(*) AS cnt FROM past_student GROUP BY age"
 STUDENT_NAME_COUNTS_SQL = "SELECT name, count(*) AS cnt FROM student GROUP BY name"
 MARK_ID_COUNTS_SQL = "SELECT mark_id, count(*) AS cnt FROM course_marks GROUP BY mark_id"
 LINES_PER_FILE_SQL = "SELECT path, count(*) AS cnt FROM doc_lines GROUP BY path"
 STUDENTS_PER_DEPT_SQL = "SELECT dept, count(*) AS cnt FROM student GROUP BY dept"
 MARK_TOTALS_PER_COURSE_SQL = "SELECT course, sum(mark)::BIGINT AS total FROM course_marks GROUP BY course"
+
+
+def department_mark_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean mark per department, each mark under its student's latest department.
+
+    Repeated mark rows count once; marks of unknown students form the null department.
+    Of a student's equally late rows, the department last in byte order counts."""
+    latest = (
+        load(spark, data_dir, "student")
+        .where("id is not null")
+        .groupBy(F.col("id").alias("student_id"))
+        .agg(F.max(F.struct("loaded_at", "dept"))["dept"].alias("dept"))
+    )
+    marks = load(spark, data_dir, "course_marks").distinct()
+    return (
+        marks.join(latest, "student_id", "left").groupBy("dept").agg(F.count("mark").alias("marks"), F.avg("mark").alias("average"))
+    )
+
+
+DEPARTMENT_MARK_AVERAGES_SQL = """
+WITH latest AS (
+    SELECT id, dept FROM student WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, encode(dept) DESC NULLS LAST) = 1
+)
+SELECT dept, count(mark) AS marks, avg(mark) AS average
+FROM (SELECT DISTINCT * FROM course_marks) LEFT JOIN latest ON student_id = id
+GROUP BY dept
+"""

@@ -11,7 +11,8 @@ from keytally.operators.aggregate import word_counts
 from keytally.operators.sketches import count_quantiles, distinct_estimate, heavy_hitters
 from keytally.operators.topk import top_k
 from keytally.operators.tokens import explode_tokens
-from keytally.plans.data import lines_table
+from keytally.plans.data import lines_table, load
+from keytally.plans.wordcount import SPACE_WORD_COUNT_PER_FILE_SQL
 
 # Probabilities reported for the per-word count distribution.
 QUANTILE_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
@@ -66,3 +67,24 @@ SELECT path, rank, word, cnt FROM (
   )
 ) WHERE rank <= {TOP_WORDS_PER_FILE}
 """
+
+
+def tf_idf_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every space word in every file: its count there times ln(files / files with it).
+
+    A word of every file weighs 0.  Counts are aggregated before each shuffle."""
+    lines = load(spark, data_dir, "doc_lines")
+    counts = word_counts(lines, "line", SPACE, keep=("path",))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.select("path").distinct().count()
+    return counts.join(holding, "word").select(
+        "path", "word", "cnt", "files", (F.col("cnt") * F.log(F.lit(total) / F.col("files"))).alias("weight")
+    )
+
+
+TF_IDF_PER_FILE_SQL = f"""
+WITH counts AS ({SPACE_WORD_COUNT_PER_FILE_SQL}),
+     holding AS (SELECT word, count(*) AS files FROM counts GROUP BY word)
+SELECT path, word, cnt, files, cnt * ln((SELECT count(DISTINCT path) FROM doc_lines) / files) AS weight
+FROM counts JOIN holding USING (word)
+"""

@@ -7,6 +7,8 @@ import posixpath
 from collections.abc import Iterable
 from urllib.parse import urlparse
 
+from pyspark.sql import SparkSession
+
 
 def split_path_list(paths: str | Iterable[str]) -> list[str]:
     """Split a comma-separated path list, leaving commas inside glob braces alone."""
@@ -42,8 +44,15 @@ def _glob_free_prefix(path: str) -> str:
 
 
 def qualify(path: str) -> tuple[str, str, str]:
-    """(scheme, authority, normalised absolute path) of a local path or URI."""
+    """(scheme, authority, normalised absolute path) of a path or URI.
+
+    A path without a scheme lies on the session's default file system."""
     u = urlparse(path)
+    session = SparkSession.getActiveSession()
+    if not u.scheme and session is not None:
+        default = urlparse(session.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///")
+        if default.scheme != "file":
+            return (default.scheme, default.netloc, posixpath.normpath(path))
     if u.scheme in ("", "file") or len(u.scheme) == 1:
         local = u.path if u.scheme == "file" else path
         return ("file", "", os.path.realpath(os.path.abspath(local)))

@@ -8,11 +8,15 @@ creates a table, and refuses a missing table or too few columns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.operators.project import conform
+from keytally.session import work_path
+
 
 def qualified(db: str, table: str) -> str:
     return f"`{db}`.`{table}`"
@@ -44,11 +48,10 @@ def partition_column_names(spark: SparkSession, db: str, table: str) -> list[str
 
 def table_location(spark: SparkSession, db: str, table: str) -> str:
     """Storage location the catalog records for a table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, table)}").collect()
-    for r in rows:
-        if r.col_name == "Location":
-            return r.data_type
-    raise ValueError(f"{db}.{table} has no recorded location")
+    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, table)} AS JSON").first()[0])
+    if not described.get("location"):
+        raise ValueError(f"{db}.{table} has no recorded location")
+    return described["location"]
 
 
 def write_table(df: DataFrame, db: str, table: str, overwrite: bool = False) -> None:
@@ -56,7 +59,13 @@ def write_table(df: DataFrame, db: str, table: str, overwrite: bool = False) ->
 
     Appends by default; ``overwrite=True`` replaces the table's rows.  Values
     are cast to the target's column types under the store-assignment rules, so
-    a count too large for an INT column fails the job instead of wrapping."""
+    a count too large for an INT column fails the job instead of wrapping.  An
+    overwrite first stores the finished rows in the session's shared folder: if
+    they cannot be computed, the table keeps its old ones."""
+    if overwrite:
+        path = work_path(df.sparkSession, "overwrite")
+        conform(df, df.sparkSession.table(qualified(db, table)).schema).write.parquet(path)
+        df = df.sparkSession.read.parquet(path)
     df.write.insertInto(qualified(db, table), overwrite=overwrite)
 
 

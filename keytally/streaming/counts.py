@@ -42,20 +42,33 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     return child
 
 
-def parquet_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 4) -> DataFrame:
-    """A stream of the rows of Parquet files as they land in ``folder``."""
+#: Age beyond which a stream passes over new files: none that occurs.  Spark's own
+#: default drops files older than a week, silently.  The names of all files read stay
+#: in the memory of Spark's driver; a job whose files are never late may set less.
+MAX_FILE_AGE = "36500d"
+
+
+def parquet_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
+    """A stream of the rows of Parquet files as they land in ``folder``, whatever their age."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .parquet(folder)
     )
 
 
-def text_arrivals(spark: SparkSession, pattern: str, files_per_batch: int = 1000) -> DataFrame:
+def text_arrivals(
+    spark: SparkSession, pattern: str, files_per_batch: int = 1000, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
     """A stream of ``(path, line)`` of text files as they land in the folders
     matched by ``pattern``.  Names starting with ``_`` or ``.`` and subfolders
     are not read, gzip files are decompressed, invalid UTF-8 is repaired."""
-    raw = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(pattern)
+    raw = spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).option(
+        "maxFileAge", max_file_age
+    ).load(pattern)
     return raw.select(
         F.col("_metadata.file_path").alias("path"), F.make_valid_utf8(F.col("value")).alias("line")
     )

@@ -3,6 +3,7 @@ smallest tables and on a copy full of nulls, repeated rows and repeated keys."""
 
 import pytest
 
+from keytally.operators.aggregate import count_by_key
 from keytally.plans import catalog, frequency, userfn, wordcount, wordstats
 from keytally.streaming import totals
 from tests.conftest import duck
@@ -67,13 +68,20 @@ def test_odd_rows(spark, odd_dir, job, sql):
 
 
 def test_null_age_fails(spark, small_dir):
-    has_null = duck(small_dir, "SELECT count(*) FROM student WHERE age IS NULL")[0][0] > 0
-    if has_null:
+    rows = spark.createDataFrame([(1,), (None,), (1,)], "age int")
+    for read in ("collect", "count"):  # counting reads no column, yet must fail too
         with pytest.raises(Exception, match="null key"):
-            frequency.count_by_int_key(spark, small_dir).collect()
-    else:
-        assert bag(frequency.count_by_int_key(spark, small_dir).collect()) == bag(
-            duck(small_dir, "SELECT age, count(*) FROM student GROUP BY age"))
+            getattr(count_by_key(rows, "age", nulls="error"), read)()
+
+
+def test_averages_and_weights(spark, odd_dir):
+    rounded = lambda rows: bag([tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows])
+    for job, sql in (
+        (frequency.department_mark_averages, frequency.DEPARTMENT_MARK_AVERAGES_SQL),
+        (wordstats.tf_idf_per_file, wordstats.TF_IDF_PER_FILE_SQL),
+        (frequency.count_by_int_key, frequency.PAST_STUDENT_AGES_SQL),
+    ):
+        assert rounded(job(spark, odd_dir).collect()) == rounded(duck(odd_dir, sql)), job.__name__
 
 
 def test_estimates_against_exact(spark, odd_dir):

@@ -5,7 +5,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from keytally.operators.project import conform, field_at, select_field
 from keytally.plans.frequency import count_first_column_job, count_to_table_job
 from keytally.session import fresh_database
-from keytally.sources.tables import qualified, read_table, save_partitioned, write_table
+from keytally.sources.tables import qualified, read_table, save_partitioned, table_location, write_table
 from tests.files_util import written
 
 # Made-up students for the tests.
@@ -159,3 +159,20 @@ def test_scan_any_catalog_format(spark, fmt):
     got = read_table(spark, db, "t")
     assert got.columns == ["name", "id", "age"]
     assert sorted(map(tuple, got.collect())) == [("a", 1, 20), ("b", 2, None)]
+
+
+def test_failed_overwrite_keeps_old_rows(spark, db):
+    """A null key, or a count that does not fit, leaves the target as it was."""
+    spark.sql(f"CREATE TABLE {db}.kept (age INT, cnt INT) USING parquet")
+    spark.sql(f"INSERT INTO {db}.kept VALUES (7, 1)")
+    spark.createDataFrame([(1,), (None,)], "age int").write.saveAsTable(f"{db}.holes")
+    with pytest.raises(Exception, match="null key"):
+        count_to_table_job(spark, db, "holes", "kept", overwrite=True)
+    with pytest.raises(Exception):
+        write_table(spark.createDataFrame([(1, 1 << 40)], "age int, cnt bigint"), db, "kept", overwrite=True)
+    assert [tuple(r) for r in spark.table(f"{db}.kept").collect()] == [(7, 1)]
+
+
+def test_location_with_a_column_of_that_name(spark, db):
+    spark.sql(f"CREATE TABLE {db}.places (Location STRING) USING parquet")
+    assert table_location(spark, db, "places").endswith("/places")
