@@ -24,6 +24,8 @@ from keytally.llm.common import add_columns, map_batches, merge_labels, stored
 WINDOW, GRAM = 100, 24
 #: A difference cover: every distance modulo PERIOD is a difference of two members.
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
+#: Pieces that a task remembers, about 60 MB.
+MET = 300_000
 #: Windows handled at once when cutting pieces, text bytes per sort, windows per bucket.
 CHUNK, SORTED_BYTES, BUCKET = 1 << 20, 4 << 20, 1 << 17
 
@@ -138,25 +140,38 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A piece that this task has met under a smaller key or start is a repeat already.
+        # It then travels on its own instead of joining all others of its hash.
+        met: dict[tuple[int, int], tuple[int, int]] = {}
         for batch in batches:
             for owner, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for start, count, shared in cut(body or b""):
                     ends = (start + count + WINDOW - 1).tolist()
                     content = [xxhash.xxh3_64_intdigest(body[a:b]) for a, b in zip(start.tolist(), ends)]
+                    copy = []
+                    if len(met) > MET:
+                        met.clear()
+                    for found in zip(zip(shared.tolist(), content), start.tolist()):
+                        place = (owner, found[1])
+                        earliest = met.setdefault(found[0], place)
+                        copy.append(earliest < place)
+                        if place < earliest:
+                            met[found[0]] = place
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(start), owner)), pa.array(start), pa.array(count), pa.array(shared), pa.array(np.array(content, np.uint64).view(np.int64))],
-                        names=["key", "start", "windows", "hash", "content"],
+                        [pa.array(np.full(len(start), owner)), pa.array(start), pa.array(count), pa.array(shared), pa.array(np.array(content, np.uint64).view(np.int64)), pa.array(copy)],
+                        names=["key", "start", "windows", "hash", "content", "known"],
                     )
 
-    small = map_batches(texts, pieces, "key long, start long, windows long, hash long, content long")
-    same = Window.partitionBy("hash", "content").orderBy("key", "start")
-    shared = Window.partitionBy("hash")
+    small = map_batches(texts, pieces, "key long, start long, windows long, hash long, content long, known boolean")
+    small = small.withColumn("meet", F.when(F.col("known"), F.xxhash64("key", "start")).otherwise(F.col("hash")))
+    same = Window.partitionBy("meet", "content").orderBy("key", "start")
+    shared = Window.partitionBy("meet")
     marked = (
-        small.repartition("hash")
-        .withColumn("copy", F.row_number().over(same) > 1)
+        small.repartition("meet")
+        .withColumn("copy", F.col("known") | (F.row_number().over(same) > 1))
         .withColumn("mixed", F.min("content").over(shared) != F.max("content").over(shared))
     )
-    found = stored(marked.where("copy or mixed").drop("content", "mixed"), "pieces")
+    found = stored(marked.where("copy or mixed").drop("content", "mixed", "known", "meet"), "pieces")
     asked = found.where("not copy").groupBy(F.col("key").alias("k")).agg(F.collect_list(F.struct("start", "windows", "hash")).alias("asked"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
