@@ -22,8 +22,6 @@ from keytally.llm.common import add_columns, stored
 TRAINING_ROWS = 8_000
 #: N-grams kept as features.
 FEATURES = 4_000
-#: Bits of the table that finds a feature from an n-gram.
-TABLE_BITS = 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,12 +49,15 @@ class Classifier:
     bias: float
 
     def __post_init__(self) -> None:
-        self.table = np.zeros(1 << TABLE_BITS, bool)
-        self.table[self.grams >> np.uint64(64 - TABLE_BITS)] = True
+        # A table by leading bits, sparse enough to turn away most n-grams at once.
+        bits = max(16, len(self.grams).bit_length() + 4)
+        self.shift = np.uint64(64 - bits)
+        self.table = np.zeros(1 << bits, bool)
+        self.table[self.grams >> self.shift] = True
 
     def present(self, text: str) -> np.ndarray:
         """Indexes of the features that ``text`` holds."""
-        near = np.concatenate([g[self.table[g >> np.uint64(64 - TABLE_BITS)]] for g in ngrams(text)])
+        near = np.concatenate([g[self.table[g >> self.shift]] for g in ngrams(text)])
         if not len(self.grams) or not len(near):
             return np.zeros(0, np.int64)
         at = np.minimum(np.searchsorted(self.grams, near), len(self.grams) - 1)
