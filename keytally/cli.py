@@ -4,8 +4,11 @@
     python -m keytally word-count-space --input IN[,IN...] --output OUT [--report REPORT]
     python -m keytally count-first-column --db DB --table T --output OUT [--report REPORT]
     python -m keytally count-to-table --db DB --source S --target T [--column age] [--overwrite]
+    python -m keytally pipe-files --input IN[,IN...] --output OUT (--command C | --script S)
+        [--arg A ...] [--env NAME=VALUE ...] [--parallelism N]
 
-Any error prints a message and ends with exit status 1.
+The two table jobs open the stored catalog (metastore) that Spark is configured with.
+An argument that starts with a dash is given as ``--arg=-n``.  Any error prints a message and ends with exit status 1.
 """
 
 from __future__ import annotations
@@ -36,21 +39,45 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--target", required=True)
     s.add_argument("--column", default="age")
     s.add_argument("--overwrite", action="store_true")
+    s = sub.add_parser("pipe-files")
+    s.add_argument("--input", required=True, help="comma-separated folders, files or globs")
+    s.add_argument("--output", required=True)
+    what = s.add_mutually_exclusive_group(required=True)
+    what.add_argument("--command")
+    what.add_argument("--script")
+    s.add_argument("--arg", action="append", default=[])
+    s.add_argument("--env", action="append", default=[], help="NAME=VALUE; a bare name gets an empty value")
+    s.add_argument("--parallelism", type=int)
     return p
 
 
+def environment(entries: list[str]) -> dict[str, str]:
+    """``NAME=VALUE`` entries, trimmed and split at the first ``=``."""
+    return {name: value for name, _, value in (entry.strip().partition("=") for entry in entries)}
+
+
+def session_builder(job: str) -> SparkSession.Builder:
+    """Session settings of a job: jobs over tables see the stored catalog."""
+    builder = SparkSession.Builder().appName(f"keytally {job}")
+    return builder.enableHiveSupport() if job in ("count-first-column", "count-to-table") else builder
+
+
 def run(argv: list[str], spark: SparkSession | None = None) -> None:
     """Run the job ``argv`` names; raises on any error."""
-    from keytally.plans import frequency, wordcount
+    from keytally.plans import frequency, userfn, wordcount
 
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"keytally {args.job}").getOrCreate()
+    spark = spark or session_builder(args.job).getOrCreate()
     if args.job == "word-count-tab":
         wordcount.word_count_tab_files(spark, args.input, args.output)
     elif args.job == "word-count-space":
         wordcount.word_count_space_files(spark, args.input, args.output, report=args.report)
     elif args.job == "count-first-column":
         frequency.count_first_column_job(spark, args.db, args.table, args.output, report=args.report)
+    elif args.job == "pipe-files":
+        userfn.pipe_files(
+            spark, args.input, args.output, args.command, args.script, args.arg, environment(args.env), args.parallelism
+        )
     else:
         frequency.count_to_table_job(spark, args.db, args.source, args.target, args.column, args.overwrite)
 

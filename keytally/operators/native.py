@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import ctypes
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +22,20 @@ _CTYPES = {
     "int": ctypes.c_int32,
     "bigint": ctypes.c_int64,
 }
-_NUMPY = {"double": np.float64, "float": np.float32, "int": np.int32, "bigint": np.int64}
+_ARROW = {"double": pa.float64(), "float": pa.float32(), "int": pa.int32(), "bigint": pa.int64()}
 
-_OPENED: dict[tuple[str, str], object] = {}
+_OPENED: dict[tuple, object] = {}
 
 
 def _symbol(lib_name: str, symbol: str, arg_types: tuple[str, ...], return_type: str):
-    handle = _OPENED.get((lib_name, symbol))
+    signature = (lib_name, symbol, arg_types, return_type)
+    handle = _OPENED.get(signature)
     if handle is None:
         lib = ctypes.CDLL(shipped_path(lib_name))
         handle = getattr(lib, symbol)  # AttributeError: unknown symbol
         handle.argtypes = [_CTYPES[t] for t in arg_types]
         handle.restype = _CTYPES[return_type]
-        _OPENED[(lib_name, symbol)] = handle
+        _OPENED[signature] = handle
     return handle
 
 
@@ -52,21 +52,12 @@ def native_function(
     ship_library(spark)
     lib_name = ship_file(spark, library)
     arg_types = tuple(arg_types)
-    out_dtype = _NUMPY[return_type]
 
-    @F.pandas_udf(return_type)
-    def call(*cols: pd.Series) -> pd.Series:
+    @F.arrow_udf(return_type)
+    def call(*cols: pa.Array) -> pa.Array:
         fn = _symbol(lib_name, symbol, arg_types, return_type)
-        n = len(cols[0])
-        valid = np.ones(n, bool)
-        for c in cols:
-            valid &= c.notna().to_numpy()
-        out = np.zeros(n, out_dtype)
-        args = [c.to_numpy()[valid] for c in cols]
-        out[valid] = [fn(*vals) for vals in zip(*args)] if args else []
-        result = pd.Series(out)
-        result[~valid] = None
-        return result
+        rows = zip(*[c.to_pylist() for c in cols])
+        return pa.array([None if None in row else fn(*row) for row in rows], _ARROW[return_type])
 
     def apply(*columns: Column | str) -> Column:
         if len(columns) != len(arg_types):

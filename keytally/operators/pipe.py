@@ -1,100 +1,90 @@
 """Streaming rows through an external command on the workers.
 
 Each partition starts the command once (an empty partition too), writes its
-rows to the command's stdin from a feeder thread while the task reads stdout,
+lines to the command's stdin from a feeder thread while the task reads stdout,
 and drains stderr on a third thread, so neither side can block the other on a
-full pipe.  A non-zero exit fails the task with the exit status and the tail
+full pipe.  A non-zero exit fails the task with the exit status and the end
 of the command's error output; a failing task kills the command.  Tasks may be
 retried, so commands must be safe to run again on the same input.
 
-Rows travel as text lines of tab-separated fields.  Within a field a
-backslash starts an escape: ``\\\\`` backslash, ``\\t`` tab, ``\\n`` line feed,
-``\\r`` carriage return, and ``\\0`` alone stands for null.  Escape letters are
-read in either case, so commands that change letter case (``tr a-z A-Z``)
-cannot corrupt them.
+:func:`pipe_lines` moves plain lines.  :func:`pipe_command` moves typed rows as lines
+of tab-separated fields, which Spark writes and parses itself.  Within a field a
+backslash starts an escape: ``\\s`` backslash, ``\\t`` tab, ``\\n`` line feed, ``\\r``
+carriage return, and ``\\0`` alone stands for null.  Escape letters are read in
+either case, so commands that change letter case (``tr a-z A-Z``) cannot corrupt
+them.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import subprocess
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType, TimestampType, _parse_datatype_string
 
 from keytally.operators.shipping import ship_file, ship_library
 
 NULL_FIELD = "\\0"
-_ESCAPES = [("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")]
-_UNESCAPE = {"\\": "\\", "t": "\t", "T": "\t", "n": "\n", "N": "\n", "r": "\r", "R": "\r"}
-_ESCAPE_RE = re.compile(r"\\(.)", re.S)
-_OUT_BATCH_ROWS = 8192
-_STDERR_TAIL = 4096
-
-
-def encode_field(column: pa.Array) -> pa.Array:
-    """Escaped text of every value of an Arrow column, null as ``\\0``."""
-    text = pc.cast(column, pa.large_string()) if not pa.types.is_large_string(column.type) else column
-    for raw, escaped in _ESCAPES:
-        text = pc.replace_substring(text, raw, escaped)
-    return pc.fill_null(text, NULL_FIELD)
-
-
-def decode_field(field: str) -> str | None:
-    """Inverse of :func:`encode_field` for one field."""
-    if field == NULL_FIELD:
-        return None
-    if "\\" not in field:
-        return field
-    return _ESCAPE_RE.sub(lambda m: _UNESCAPE.get(m.group(1), m.group(1)), field)
-
-
-def encode_batch(batch: pa.RecordBatch) -> bytes:
-    """Rows of a batch as newline-terminated, tab-separated escaped lines."""
-    if batch.num_rows == 0:
-        return b""
-    fields = [encode_field(col) for col in batch.columns]
-    line = fields[0] if len(fields) == 1 else pc.binary_join_element_wise(*fields, pa.scalar("\t", pa.large_string()))
-    return ("\n".join(line.to_pylist()) + "\n").encode("utf-8")
-
-
-def _converter(t):
-    if pa.types.is_integer(t):
-        return int
-    if pa.types.is_floating(t):
-        return float
-    if pa.types.is_boolean(t):
-        return lambda s: s.lower() == "true"
-    return lambda s: s
-
-
-def _split_line(line: str, width: int) -> list[str]:
-    parts = line.split("\t")
-    if len(parts) != width:
-        raise ValueError(f"command output line has {len(parts)} fields, expected {width}: {line[:200]!r}")
-    return parts
-
-
-def _decode_lines(lines: list[str], schema: pa.Schema) -> pa.RecordBatch:
-    return _decode_rows([_split_line(line, len(schema)) for line in lines], schema)
-
-
-def _decode_rows(rows: list[list[str]], schema: pa.Schema) -> pa.RecordBatch:
-    cols: list[list] = [[] for _ in range(len(schema))]
-    convert = [_converter(f.type) for f in schema]
-    for parts in rows:
-        for i, part in enumerate(parts):
-            value = decode_field(part)
-            cols[i].append(None if value is None else convert[i](value))
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(cols, schema)], schema=schema)
-
-
-def _run_partition(argv: list[str], env: dict[str, str], schema: pa.Schema, cwd_from_files: bool):
+# The backslash comes first when writing and last when reading.
+_ESCAPES = [("\\", "s"), ("\t", "t"), ("\n", "n"), ("\r", "r")]
+_READ_BYTES = 1 << 20
+#: Bytes of a failed command's error output that its message keeps, from the end.
+ERROR_BYTES = 4096
+
+
+def encode_field(value: Column, kind: DataType) -> Column:
+    """A value as escaped text, null as ``\\0``; times carry their offset from UTC."""
+    text = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx") if isinstance(kind, TimestampType) else value.cast("string")
+    for raw, letter in _ESCAPES:
+        text = F.replace(text, F.lit(raw), F.lit("\\" + letter))
+    return F.coalesce(text, F.lit(NULL_FIELD))
+
+
+def decode_field(text: Column, kind: DataType) -> Column:
+    """Inverse of :func:`encode_field`; text that is no value of the type fails the job."""
+    value = text
+    for raw, letter in reversed(_ESCAPES):
+        # One case first: a backslash read back must not start another escape.
+        value = F.replace(value, F.lit("\\" + letter.upper()), F.lit("\\" + letter))
+        value = F.replace(value, F.lit("\\" + letter), F.lit(raw))
+    typed = value.try_cast(kind)
+    wrong = F.raise_error(F.concat(F.lit(f"command output is no {kind.simpleString()}: "), F.substring(text, 1, 200)))
+    return F.when(text == NULL_FIELD, F.lit(None)).when(typed.isNull(), wrong.cast(kind)).otherwise(typed)
+
+
+def _line_batches(stream, fields: int | None) -> Iterator[pa.RecordBatch]:
+    """Whole lines of a byte stream as they arrive, invalid UTF-8 repaired; with
+    ``fields``, a line with another number of tab-separated fields is an error."""
+    held: list[bytes] = []
+    while True:
+        chunk = stream.read1(_READ_BYTES)
+        cut = chunk.rfind(b"\n") + 1
+        if chunk and not cut:
+            held.append(chunk)
+            continue
+        text = b"".join([*held, chunk[:cut]]).decode("utf-8", "replace")
+        held = [chunk[cut:]] if chunk[cut:] else []
+        if text:
+            lines = pa.array(text.removesuffix("\n").split("\n"), pa.string())
+            if fields is not None:
+                found = pc.add(pc.count_substring(lines, "\t"), 1)
+                bad = pc.index(pc.not_equal(found, fields), True).as_py()
+                if bad >= 0:
+                    raise ValueError(
+                        f"command output line has {found[bad]} fields, expected {fields}: {lines[bad].as_py()[:200]!r}"
+                    )
+            yield pa.RecordBatch.from_arrays([lines], ["line"])
+        if not chunk:
+            return
+
+
+def _run_partition(argv: list[str], env: dict[str, str], fields: int | None, cwd_from_files: bool, error_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import SparkFiles
 
@@ -109,12 +99,14 @@ def _run_partition(argv: list[str], env: dict[str, str], schema: pa.Schema, cwd_
             cwd=cwd,
         )
         failure: list[BaseException] = []
-        stderr_tail = bytearray()
+        errors = bytearray()
+        shortened = False
 
         def feed():
             try:
                 for batch in batches:
-                    proc.stdin.write(encode_batch(batch))
+                    if batch.num_rows:
+                        proc.stdin.write(("\n".join(batch.column(0).to_pylist()) + "\n").encode("utf-8"))
             except BrokenPipeError:
                 pass
             except BaseException as e:  # reported by the task thread
@@ -126,32 +118,26 @@ def _run_partition(argv: list[str], env: dict[str, str], schema: pa.Schema, cwd_
                     pass
 
         def drain():
-            for chunk in iter(lambda: proc.stderr.read(65536), b""):
-                stderr_tail.extend(chunk)
-                del stderr_tail[:-_STDERR_TAIL]
+            nonlocal shortened
+            for chunk in iter(lambda: proc.stderr.read1(65536), b""):
+                errors.extend(chunk)
+                if len(errors) > error_bytes:
+                    shortened = True
+                    del errors[: len(errors) - error_bytes]
 
         feeder = threading.Thread(target=feed, daemon=True)
         drainer = threading.Thread(target=drain, daemon=True)
         feeder.start()
         drainer.start()
         try:
-            pending: list[list[str]] = []
-            width = len(schema)
-            for raw in proc.stdout:
-                # Checked as it arrives, so a bad line stops the command at once.
-                pending.append(_split_line(raw.decode("utf-8", "replace").rstrip("\n"), width))
-                if len(pending) >= _OUT_BATCH_ROWS:
-                    yield _decode_rows(pending, schema)
-                    pending = []
-            if pending:
-                yield _decode_rows(pending, schema)
+            yield from _line_batches(proc.stdout, fields)
             feeder.join()
             drainer.join()
             code = proc.wait()
             if failure:
                 raise failure[0]
             if code != 0:
-                message = bytes(stderr_tail).decode("utf-8", "replace")
+                message = ("[shortened] ..." if shortened else "") + bytes(errors).decode("utf-8", "replace")
                 raise RuntimeError(f"command {argv} exited with status {code}: {message}")
         finally:
             if proc.poll() is None:
@@ -161,31 +147,59 @@ def _run_partition(argv: list[str], env: dict[str, str], schema: pa.Schema, cwd_
     return run
 
 
-def pipe_command(
+def pipe_lines(
     spark: SparkSession,
-    df: DataFrame,
+    lines: DataFrame,
     argv: Sequence[str],
-    schema: StructType | str,
     env: Mapping[str, str] | None = None,
     partitions: int | None = None,
     cwd_from_files: bool = False,
+    fields: int | None = None,
+    error_bytes: int = ERROR_BYTES,
 ) -> DataFrame:
-    """Rows of ``df`` piped through ``argv``; the output lines parsed as ``schema``.
+    """The single text column of ``lines`` piped through ``argv`` as it is, one line a
+    row (null as an empty one); returns the printed lines as ``line``.
 
     ``env`` is merged over the worker's environment.  ``partitions`` sets the
-    number of command instances (default: the input's partitioning)."""
+    number of command instances (default: the input's partitioning).  With ``fields``
+    every printed line must have that many tab-separated fields.  An error message
+    keeps the last ``error_bytes`` bytes of the command's error output."""
     if not argv:
         raise ValueError("no command given")
     if partitions is not None:
         if partitions < 1:
             raise ValueError("parallelism must be at least 1")
-        df = df.repartition(partitions)
-    out_schema = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+        lines = lines.repartition(partitions)
     ship_library(spark)
-    from pyspark.sql.pandas.types import to_arrow_schema
+    text = lines.select(F.coalesce(F.col(f"`{lines.columns[0]}`"), F.lit("")).alias("line"))
+    return text.mapInArrow(_run_partition(list(argv), dict(env or {}), fields, cwd_from_files, error_bytes), "line string")
+
+
+def pipe_command(
+    spark: SparkSession,
+    df: DataFrame,
+    argv: Sequence[str],
+    schema: StructType | str,
+    env: Mapping[str, str] | None = None,
+    partitions: int | None = None,
+    cwd_from_files: bool = False,
+    error_bytes: int = ERROR_BYTES,
+) -> DataFrame:
+    """Rows of ``df`` piped through ``argv``; the output lines parsed as ``schema``,
+    whose columns may have any type that Spark casts to text and back.
+
+    The other arguments are those of :func:`pipe_lines`."""
+    out = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    encoded = [encode_field(F.col(f"`{f.name}`"), f.dataType) for f in df.schema]
+    lines = df.select(F.concat_ws("\t", *encoded).alias("line"))
+    printed = pipe_lines(spark, lines, argv, env, partitions, cwd_from_files, len(out), error_bytes)
+    parts = printed.select(F.split("line", "\t", -1).alias("parts"))
+    return parts.select(*[decode_field(F.col("parts")[i], f.dataType).alias(f.name) for i, f in enumerate(out)])
+
 
-    arrow_schema = to_arrow_schema(out_schema)
-    return df.mapInArrow(_run_partition(list(argv), dict(env or {}), arrow_schema, cwd_from_files), out_schema)
+def shipped_script(spark: SparkSession, script: str) -> list[str]:
+    """Ship a shell script; returns the command that runs it on a worker."""
+    return ["bash", f"shipped:{ship_file(spark, script)}"]
 
 
 def pipe_script(
@@ -201,9 +215,7 @@ def pipe_script(
     """Rows of ``df`` piped through a shell script shipped with the job and run
     by ``bash``; side ``files`` are shipped too and found by base name in the
     script's working directory."""
-    name = ship_file(spark, script)
     for f in files:
         ship_file(spark, f)
-    return pipe_command(
-        spark, df, ["bash", f"shipped:{name}", *args], schema, env=env, partitions=partitions, cwd_from_files=True
-    )
+    argv = [*shipped_script(spark, script), *args]
+    return pipe_command(spark, df, argv, schema, env=env, partitions=partitions, cwd_from_files=True)

@@ -8,18 +8,20 @@ with ``addPyFile``/``addFile`` and are opened on the worker by base name.
 
 from __future__ import annotations
 
+import hashlib
 import importlib
 import io
 import os
 import tempfile
 import zipfile
 
+from pyarrow import fs as pafs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from keytally.session import work_path
 
-_SHIPPED: dict[int, str] = {}
+_SHIPPED: dict[str, str] = {}
 
 
 def _archive(root: str) -> bytes:
@@ -46,8 +48,6 @@ def _store(target: str, data: bytes) -> str:
     """Write ``data`` at ``target`` (a path or URI of the shared folder);
     returns a location Spark can add the file from."""
     try:
-        from pyarrow import fs as pafs
-
         filesystem, path = pafs.FileSystem.from_uri(_as_uri(target))
         filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(path, compression=None) as f:
@@ -67,20 +67,31 @@ def ship_library(spark: SparkSession) -> None:
     The package is zipped in memory, stored in the session's shared folder
     and added with ``addPyFile``."""
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     import keytally
 
     root = os.path.dirname(os.path.abspath(keytally.__file__))
     location = _store(f"{work_path(spark, 'code')}/keytally.zip", _archive(root))
     sc.addPyFile(location)
-    _SHIPPED[id(sc)] = location
+    _SHIPPED[sc.applicationId] = location
 
 
 def ship_module(spark: SparkSession, path: str) -> str:
-    """Ship the Python module file at ``path``; returns the name to import it by."""
-    spark.sparkContext.addPyFile(path)
-    return os.path.splitext(os.path.basename(path))[0]
+    """Ship the Python module file at ``path``; returns the name to import it by.
+
+    The name holds a hash of the content, so a module edited and shipped again in
+    the same session takes effect."""
+    filesystem, inner = pafs.FileSystem.from_uri(_as_uri(os.path.abspath(path) if ":/" not in path else path))
+    with filesystem.open_input_stream(inner, compression=None) as f:
+        code = f.read()
+    stem = os.path.splitext(os.path.basename(path))[0]
+    name = f"{stem}_{hashlib.sha256(code).hexdigest()[:16]}"
+    shipped = f"{spark.sparkContext.applicationId}/{name}"
+    if shipped not in _SHIPPED:
+        _SHIPPED[shipped] = _store(f"{work_path(spark, 'code')}/{name}.py", code)
+        spark.sparkContext.addPyFile(_SHIPPED[shipped])
+    return name
 
 
 def ship_file(spark: SparkSession, path: str) -> str:

@@ -32,7 +32,9 @@ def distinct_estimate(
     group holding a third of all rows, thus never funnels every map task's
     sketch into one task; unions are lossless, so the estimate is unchanged."""
     branch = F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_branch")
-    partial = df.groupBy(*by, branch).agg(F.hll_sketch_agg(F.col(col), lg_k).alias("_sketch"))
+    # The sketch skips empty strings; their hash is a value like any other.
+    hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    partial = df.groupBy(*by, branch).agg(F.hll_sketch_agg(hashed, lg_k).alias("_sketch"))
     merged = F.hll_union_agg(F.col("_sketch"))
     est = F.hll_sketch_estimate(merged).cast("bigint").alias(name)
     return partial.groupBy(*by).agg(est) if by else partial.agg(est)

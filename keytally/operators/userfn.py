@@ -1,19 +1,20 @@
 """Aggregating groups with functions from a Python module shipped with the job.
 
-Both operators merge partial results on the map side before the shuffle and
-again after it, so a key holding a third of all rows costs one partial row per
-map task and never gathers its raw values in one task or in memory.
-
-* ``aggregate_with``: ``fn(values) -> value`` over a group's non-null values,
-  for functions that can be re-applied to their own partial results (sum,
-  min, max, ...).  After the shuffle the partials are sorted by key and the
-  final call is made once per key on its run of partials.
+* ``aggregate_with`` calls ``fn(values, counts)`` once per group, on all its
+  distinct non-null values in ascending order and how often each occurs.  Spark
+  counts equal pairs of key and value first, so a key holding a third of all rows
+  costs one row per distinct value.  One task holds a group's distinct values; for
+  groups with more of them than fit, ``combine=True`` takes a ``fn(values)`` that can
+  be applied again to its own partial results (sum, min, max, ...).
 * ``reduce_with``: ``fn(a, b) -> value`` applied pairwise, for associative and
   commutative functions (add, xor, ...).  Elements are paired within each key
   in rounds, and each round calls ``fn`` once on arrays of left and right
   operands, so a function written with ``+`` or ``^`` runs vectorised; a
   function that only takes scalars is applied pair by pair.  A key seen once
   is never passed to ``fn``.
+
+``reduce_with`` and ``combine=True`` merge partial results before the shuffle and
+again after it, so they never gather a group's raw values anywhere.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from keytally.operators.shipping import ship_library, ship_module, shipped_function
 
@@ -60,9 +63,14 @@ def _with_missing(seen: pa.Array, result: pa.Table, key: str, value: str) -> pa.
 
 
 def _pairwise(fn):
-    """``fn`` applied to arrays of operands, elementwise."""
+    """``fn`` applied to arrays of operands, elementwise.
+
+    Operands that a sum or product could carry past 64 bits are passed as exact
+    Python integers, so that a result out of range fails instead of wrapping."""
 
     def apply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        if len(a) and max(abs(int(x)) for x in (a.min(), a.max(), b.min(), b.max())) >> 31:
+            a, b = a.astype(object), b.astype(object)
         try:
             out = fn(a, b)
             if isinstance(out, np.ndarray) and out.shape == a.shape:
@@ -159,18 +167,20 @@ def _reduce_sorted_runs(module: str, name: str, key: str, value: str):
 def _by_sorted_runs(batches, key: str, finish) -> Iterator[pa.RecordBatch]:
     """Apply ``finish`` to complete runs of equal keys of a key-sorted stream;
     the last run of each batch waits for the next one."""
-    carried = None
+    held: list[pa.Table] = []
     for batch in batches:
+        if batch.num_rows == 0:
+            continue
         table = pa.Table.from_batches([batch])
-        if carried is not None:
-            table = pa.concat_tables([carried, table.cast(carried.schema)])
-        starts = _run_starts(table.column(key).combine_chunks())
-        last = int(starts[-1]) if len(starts) else 0
-        if last > 0:
-            yield from finish(table.slice(0, last)).to_batches()
-        carried = table.slice(last)
-    if carried is not None and carried.num_rows:
-        yield from finish(carried).to_batches()
+        keys = table.column(key)
+        last = int(_run_starts(keys.combine_chunks())[-1])
+        if last == 0 and (not held or held[0].column(key)[0].equals(keys[0])):
+            held.append(table)
+            continue
+        yield from finish(pa.concat_tables([*held, table.slice(0, last)])).to_batches()
+        held = [table.slice(last)]
+    if held:
+        yield from finish(pa.concat_tables(held)).to_batches()
 
 
 def _aggregate_partition(module: str, name: str, key: str, value: str, carry_limit: int):
@@ -214,6 +224,29 @@ def _aggregate_sorted_runs(module: str, name: str, key: str, value: str):
     return run
 
 
+def _aggregate_whole_groups(module: str, name: str, key: str, result: str, result_type: pa.DataType):
+    """Rows ``(key, _value, _count)`` arrive sorted by key and value: one call of
+    ``fn`` per key, on all its values; null for a key without any."""
+
+    def finish(fn, table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        keys = table.column(key).combine_chunks()
+        starts = _run_starts(keys)
+        out = []
+        for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
+            run = table.slice(start, end - start)
+            run = run.filter(pc.is_valid(run.column("_value")))
+            values, counts = run.column("_value").to_numpy(), run.column("_count").to_numpy()
+            out.append(fn(values, counts) if len(values) else None)
+        return pa.table({key: keys.take(pa.array(starts)), result: pa.array(out, result_type)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fn = shipped_function(module, name)
+        yield from _by_sorted_runs(batches, key, lambda t: finish(fn, t))
+
+    return run
+
+
 def _run_starts(keys: pa.Array) -> np.ndarray:
     """Start index of every run of equal keys (null equal to null)."""
     n = len(keys)
@@ -240,12 +273,24 @@ def aggregate_with(
     module_path: str,
     function: str,
     name: str = "total",
+    result_type: str = "bigint",
+    combine: bool = False,
     carry_limit: int = CARRY_LIMIT,
 ) -> DataFrame:
     """``(key, name)``: ``function`` of the shipped module over each key's
-    non-null 64-bit ``value``s; null for a key without any."""
+    non-null 64-bit ``value``s; null for a key without any.
+
+    The function is called once per key as ``function(values, counts)`` and returns a
+    ``result_type``.  With ``combine`` it is called as ``function(values)`` on parts of
+    a group and again on the 64-bit results of the parts."""
     ship_library(spark)
     module = ship_module(spark, module_path)
+    if not combine:
+        pairs = df.groupBy(key, F.col(value).cast("bigint").alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
+        runs = pairs.repartition(F.col(key)).sortWithinPartitions(F.col(key).asc_nulls_first(), "_value")
+        schema = StructType([df.schema[key], StructField(name, _parse_datatype_string(result_type))])
+        arrow_type = to_arrow_type(schema[name].dataType)
+        return runs.mapInArrow(_aggregate_whole_groups(module, function, key, name, arrow_type), schema)
     rows = df.select(key, F.col(value).cast("bigint").alias(value))
     schema = rows.schema
     partials = rows.mapInArrow(_aggregate_partition(module, function, key, value, carry_limit), schema)

@@ -21,27 +21,9 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's default parallelism when its
-    scan yields fewer partitions than that.
-
-    Tokenizing is CPU-bound, so a small input held in one or two row groups
-    would otherwise run on one or two cores.  A large input already has more
-    splits than cores and is left alone, so this never adds a shuffle of a big
-    table."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's splits.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def lines_table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``columns`` of the text lines table ``doc_lines``, spread over the cores
-    when small.  Only those columns are read and, if spread, shuffled."""
-    return spread(load(spark, data_dir, "doc_lines").select(*(columns or ("line",))))
+    """``columns`` (default: ``line``) of the text lines table ``doc_lines``."""
+    return load(spark, data_dir, "doc_lines").select(*(columns or ("line",)))
 
 
 def catalog_with(spark: SparkSession, data_dir: str, *tables: str) -> str:

@@ -16,8 +16,8 @@ from keytally.operators.aggregate import count_by_key, sum_by_key
 from keytally.operators.project import conform, field_at, select_field
 from keytally.plans.data import catalog_with, load, table_path
 from keytally.session import work_path
-from keytally.sources.sinks import read_pairs, write_pairs
-from keytally.sources.tables import qualified, read_table, table_location, write_table
+from keytally.sources.sinks import write_counts
+from keytally.sources.tables import qualified, read_table, replace_partitions, table_location, write_table
 
 
 def first_column_counts_to_folder(
@@ -32,16 +32,7 @@ def first_column_counts_to_folder(
     as ``style`` lines replacing ``output``.  Returns ``(<first column>, cnt)``."""
     key = field_at(df, 0).columns[0]
     counts = count_by_key(field_at(df, 0), key, nulls="keep")
-    if report is None:
-        write_pairs(counts, output, key, "cnt", style, ordered, inputs)
-        return counts
-    counts = counts.persist()
-    try:
-        write_pairs(counts, output, key, "cnt", style, ordered, inputs)
-        write_pairs(counts, report, key, "cnt", "report", False, inputs + [output])
-    finally:
-        counts.unpersist()
-    return counts
+    return write_counts(counts, output, style, ordered, inputs, report)
 
 
 def count_first_column_job(
@@ -82,6 +73,15 @@ def count_to_table_job(
     return rows
 
 
+def daily_counts_job(rows: DataFrame, key: str, day: str, db: str, target: str) -> DataFrame:
+    """Rows per ``key`` and ``day`` into the existing table ``db.target``, partitioned by
+    its last column: days that occur in ``rows`` are replaced, all others stay.  Returns
+    the whole table."""
+    replace_partitions(rows.groupBy(key, day).agg(F.count(F.lit(1)).alias("cnt")).select(key, "cnt", day), db, target)
+    rows.sparkSession.catalog.refreshTable(qualified(db, target))
+    return rows.sparkSession.table(qualified(db, target))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the standard tables.
 
@@ -101,21 +101,15 @@ def count_first_column_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_first_column_bigint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-column (``mark_id BIGINT``) frequencies of ``course_marks``, type
-    kept; the written ``(mark_id,cnt)`` lines are parsed back (ids are never null)."""
+    """First-column (``mark_id BIGINT``) frequencies of ``course_marks``, type kept."""
     db = catalog_with(spark, data_dir, "course_marks")
-    out = work_path(spark, "first-column-bigint")
-    count_first_column_job(spark, db, "course_marks", out)
-    pairs = read_pairs(spark, out, "tuple", key="mark_id")
-    return pairs.select(F.col("mark_id").cast("bigint").alias("mark_id"), "cnt")
+    return count_first_column_job(spark, db, "course_marks", work_path(spark, "first-column-bigint"))
 
 
 def lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per source file: the first-column job over ``doc_lines`` (path
-    first); the written ``(path,cnt)`` lines are parsed back (paths are never null)."""
+    """Lines per source file: the first-column job over ``doc_lines`` (path first)."""
     out = work_path(spark, "lines-per-file")
-    first_column_counts_to_folder(load(spark, data_dir, "doc_lines"), out, [table_path(data_dir, "doc_lines")])
-    return read_pairs(spark, out, "tuple", key="path")
+    return first_column_counts_to_folder(load(spark, data_dir, "doc_lines"), out, [table_path(data_dir, "doc_lines")])
 
 
 def count_by_int_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,18 @@ nothing installed beforehand.
 """
 
 
-def total(values):
-    """Exact integer sum of a sequence (or array) of integers."""
-    return sum(values.tolist() if hasattr(values, "tolist") else values)
+def total(values, counts):
+    """Exact integer sum of values that occur ``counts`` times each."""
+    return sum(v * n for v, n in zip(values.tolist(), counts.tolist()))
+
+
+def median(values, counts):
+    """Middle value, or the mean of the two middle ones, of ascending values that
+    occur ``counts`` times each."""
+    ends = counts.cumsum()
+    size = int(ends[-1])
+    low, high = (int(values[ends.searchsorted(place, "right")]) for place in ((size - 1) // 2, size // 2))
+    return (low + high) / 2
 
 
 def add(a, b):

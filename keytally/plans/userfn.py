@@ -5,6 +5,7 @@ commands or shipped shell scripts fed with table rows."""
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from keytally.functions.text import SPACE, TAB
 from keytally.operators.aggregate import count_by_key, word_counts
 from keytally.operators.native import native_function
-from keytally.operators.pipe import pipe_command, pipe_script
+from keytally.operators.pipe import pipe_command, pipe_lines, pipe_script, shipped_script
 from keytally.operators.tokens import explode_tokens
 from keytally.operators.shipping import system_library
 from keytally.operators.userfn import aggregate_with, reduce_with
 from keytally.plans.data import lines_table, load, table_path
-from keytally.session import work_path
-from keytally.sources.sinks import read_pairs, write_pairs
+from keytally.session import stored, work_path
+from keytally.sources.files import read_lines
+from keytally.sources.paths import check_apart, split_path_list
+from keytally.sources.sinks import read_written_lines, write_counts, write_lines
 
 RESOURCES = os.path.join(os.path.dirname(os.path.abspath(__file__)), "resources")
 TALLY_OPS = os.path.join(RESOURCES, "tally_ops.py")
@@ -44,6 +47,12 @@ def aggregate_with_library(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_with(spark, marks, "course", "mark", TALLY_OPS, "total", name="total")
 
 
+def group_median_with_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median mark per course by the shipped ``median``, which needs the whole group."""
+    marks = load(spark, data_dir, "course_marks")
+    return aggregate_with(spark, marks, "course", "mark", TALLY_OPS, "median", name="median", result_type="double")
+
+
 def reduce_with_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bitwise XOR of mark ids per course, folded pairwise by the shipped ``xor``."""
     marks = load(spark, data_dir, "course_marks")
@@ -86,6 +95,44 @@ def pipe_script_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pipe_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students without repeated rows, by ``sort -u`` on the workers.
+
+    Equal rows are brought to the same command first; every column comes back in its
+    own type, among them an exact decimal, a timestamp and a date."""
+    students = load(spark, data_dir, "student").select(
+        "name",
+        "id",
+        F.col("age").cast("decimal(12,2)").alias("age"),
+        "dept",
+        "remarks",
+        "loaded_at",
+        F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("loaded_on"),
+    )
+    return pipe_command(spark, students.repartition(*students.columns), ["sort", "-u"], students.schema, env=ASCII_ONLY)
+
+
+def pipe_files(
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    command: str | None = None,
+    script: str | None = None,
+    args: Sequence[str] = (),
+    env: Mapping[str, str] | None = None,
+    parallelism: int | None = None,
+) -> DataFrame:
+    """Lines of the text files ``inputs`` through a command or a shipped shell script;
+    what it prints replaces the folder ``output`` once every instance has succeeded."""
+    if (command is None) == (script is None):
+        raise ValueError("give either a command or a script")
+    check_apart(output, split_path_list(inputs))
+    argv = [command, *args] if script is None else [*shipped_script(spark, script), *args]
+    printed = pipe_lines(spark, read_lines(spark, inputs), argv, env, parallelism, cwd_from_files=script is not None)
+    write_lines(stored(printed, "piped"), output, split_path_list(inputs))
+    return read_written_lines(spark, output)
+
+
 def pipe_then_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines lower-cased by ``tr A-Z a-z`` on the workers, then space word counted."""
     lines = lines_table(spark, data_dir)
@@ -95,21 +142,18 @@ def pipe_then_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_tab_shipped_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab word count whose per-word totals come from the shipped ``total``,
-    written as key-sorted ``word<TAB>count`` lines and parsed back."""
+    written as key-sorted ``word<TAB>count`` lines."""
     counts = aggregate_with(spark, _tokens(spark, data_dir, TAB), "word", "one", TALLY_OPS, "total", name="cnt")
     out = work_path(spark, "tab-shipped-reducer")
-    write_pairs(counts, out, "word", "cnt", "tsv", ordered=True, inputs=[table_path(data_dir, "doc_lines")])
-    return read_pairs(spark, out, "tsv", key="word")
+    return write_counts(counts, out, "tsv", ordered=True, inputs=[table_path(data_dir, "doc_lines")])
 
 
 def word_count_space_shipped_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space word count whose partial counts are merged pairwise by the shipped
-    ``add`` before and after the shuffle, written as ``(word,count)`` lines and
-    parsed back."""
+    ``add`` before and after the shuffle, written as ``(word,count)`` lines."""
     counts = reduce_with(spark, _tokens(spark, data_dir, SPACE), "word", "one", TALLY_OPS, "add", name="cnt")
     out = work_path(spark, "space-shipped-combiner")
-    write_pairs(counts, out, "word", "cnt", "tuple", inputs=[table_path(data_dir, "doc_lines")])
-    return read_pairs(spark, out, "tuple", key="word")
+    return write_counts(counts, out, "tuple", inputs=[table_path(data_dir, "doc_lines")])
 
 
 def word_count_tab_native(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +162,15 @@ def word_count_tab_native(spark: SparkSession, data_dir: str) -> DataFrame:
     sqrt = math_sqrt(spark)
     counts = word_counts(lines_table(spark, data_dir), "line", TAB)
     result = counts.select("word", "cnt", sqrt("cnt").alias("root"))
-    write_pairs(result, work_path(spark, "tab-native"), "word", "cnt", "tsv", ordered=True,
-                inputs=[table_path(data_dir, "doc_lines")])
-    return result
+    inputs = [table_path(data_dir, "doc_lines")]
+    return write_counts(result, work_path(spark, "tab-native"), "tsv", ordered=True, inputs=inputs)
 
 
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB, tables as views under their own names).
 
 MARK_TOTALS_SQL = "SELECT course, sum(mark)::BIGINT AS total FROM course_marks GROUP BY course"
+MARK_MEDIANS_SQL = "SELECT course, median(mark)::DOUBLE AS median FROM course_marks GROUP BY course"
 MARK_ID_XOR_SQL = "SELECT course, bit_xor(mark_id) AS folded FROM course_marks GROUP BY course"
 MARK_ROOTS_SQL = "SELECT mark_id, sqrt(mark) AS root FROM course_marks"
 COURSE_COUNT_ROOTS_SQL = "SELECT course, count(*) AS cnt, sqrt(count(*)) AS root FROM course_marks GROUP BY course"
@@ -134,6 +178,9 @@ UPPER_NAMES_SQL = (
     "SELECT id, CASE WHEN name IS NULL THEN NULL ELSE "
     "translate(name, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') END AS name FROM student"
 )
+DISTINCT_STUDENTS_SQL = """
+SELECT DISTINCT name, id, age::DECIMAL(12,2) AS age, dept, remarks, loaded_at, loaded_at::DATE AS loaded_on FROM student
+"""
 ID_REMARKS_SQL = "SELECT id, remarks FROM student"
 TAGGED_COURSES_SQL = "SELECT 'arg:env:file:' || course AS line FROM course_marks"
 LOWERED_SPACE_WORD_COUNT_SQL = """

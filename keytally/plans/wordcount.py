@@ -22,7 +22,7 @@ from keytally.plans.data import catalog_with, lines_table, load, table_path
 from keytally.session import work_path
 from keytally.sources.files import read_lines
 from keytally.sources.paths import split_path_list
-from keytally.sources.sinks import read_pairs, read_positioned_lines, read_written_lines, write_pairs
+from keytally.sources.sinks import read_positioned_lines, read_written_lines, write_counts
 from keytally.sources.tables import read_table
 
 
@@ -35,23 +35,9 @@ def count_words_to_folder(
     inputs: Iterable[str] = (),
     report: str | None = None,
 ) -> DataFrame:
-    """Count ``sep`` tokens of ``lines.line`` and replace ``output`` with the pairs.
-
-    With ``report`` a second folder gets ``word: count`` lines; the counts are
-    then persisted so the source is read once for both writes.  Returns the
-    counts ``(word, cnt)``."""
-    inputs = list(inputs)
-    counts = word_counts(lines, "line", sep)
-    if report is None:
-        write_pairs(counts, output, "word", "cnt", style, ordered, inputs)
-        return counts
-    counts = counts.persist()
-    try:
-        write_pairs(counts, output, "word", "cnt", style, ordered, inputs)
-        write_pairs(counts, report, "word", "cnt", "report", False, inputs + [output])
-    finally:
-        counts.unpersist()
-    return counts
+    """Count ``sep`` tokens of ``lines.line``, replace ``output`` with the pairs and
+    return them as ``(word, cnt)``; a ``report`` folder gets ``word: count`` lines."""
+    return write_counts(word_counts(lines, "line", sep), output, style, ordered, inputs, report)
 
 
 def word_count_tab_files(spark: SparkSession, inputs: str, output: str) -> DataFrame:
@@ -77,11 +63,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Space word count of every line, written as ``(word,count)`` lines; the
-    written lines are parsed back (words are never null nor hold line breaks)."""
+    """Space word count of every line, written as ``(word,count)`` lines."""
     out = work_path(spark, "word-count-space")
-    count_words_to_folder(lines_table(spark, data_dir), out, SPACE, "tuple", False, [table_path(data_dir, "doc_lines")])
-    return read_pairs(spark, out, "tuple", key="word")
+    return count_words_to_folder(lines_table(spark, data_dir), out, SPACE, "tuple", False, [table_path(data_dir, "doc_lines")])
 
 
 def word_count_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +79,16 @@ def word_count_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_tab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tab word count of every line, written as key-sorted ``word<TAB>count``
-    lines, which are parsed back."""
+    """Tab word count of every line, written as key-sorted ``word<TAB>count`` lines."""
     out = work_path(spark, "word-count-tab")
-    count_words_to_folder(lines_table(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")])
-    return read_pairs(spark, out, "tsv", key="word")
+    return count_words_to_folder(lines_table(spark, data_dir), out, TAB, "tsv", True, [table_path(data_dir, "doc_lines")])
 
 
 def word_count_space_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space word count written as key-sorted ``word<TAB>count`` lines (a word
-    may hold tabs; the count is after the last one), parsed back."""
+    may hold tabs; the count is after the last one)."""
     out = work_path(spark, "word-count-space-ordered")
-    count_words_to_folder(lines_table(spark, data_dir), out, SPACE, "tsv", True, [table_path(data_dir, "doc_lines")])
-    return read_pairs(spark, out, "tsv", key="word")
+    return count_words_to_folder(lines_table(spark, data_dir), out, SPACE, "tsv", True, [table_path(data_dir, "doc_lines")])
 
 
 def key_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:

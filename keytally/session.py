@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +33,17 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/keytally/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    What follows reads the finished rows: nothing is computed twice, a lost
+    executor costs only its own tasks, and an error surfaces before any output
+    is touched."""
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_database(spark: SparkSession, label: str = "kt") -> str:
     """Create an empty catalog database whose files live under the shared folder."""
     name = f"{label}_{uuid.uuid4().hex[:12]}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.render import pair_line, parse_pair
+from keytally.session import stored
 from keytally.sources.paths import check_apart
 
 
@@ -51,6 +52,31 @@ def write_pairs(
     write_lines(pair_lines(df, key, value, style, ordered), output, inputs)
 
 
+def write_counts(
+    counts: DataFrame,
+    output: str,
+    style: str,
+    ordered: bool = False,
+    inputs: Iterable[str] = (),
+    report: str | None = None,
+) -> DataFrame:
+    """Write ``counts`` (key first, then count) as text lines replacing ``output``.
+
+    The rows are computed once, into a stored copy that both the text files and
+    the returned frame read.  They thus keep their types and exact characters, and
+    a failure while computing them leaves the old output in place.  With ``report``
+    a second folder gets ``key: count`` lines."""
+    inputs = list(inputs)
+    check_apart(output, inputs)
+    if report is not None:
+        check_apart(report, [*inputs, output])
+    rows = stored(counts, "counts")
+    write_pairs(rows, output, style=style, ordered=ordered, inputs=inputs)
+    if report is not None:
+        write_pairs(rows, report, style="report", inputs=[*inputs, output])
+    return rows
+
+
 def read_written_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines of a written text folder: ``line``."""
     return spark.read.text(output).select(F.col("value").alias("line"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.operators.project import conform
-from keytally.session import work_path
+from keytally.session import stored, work_path
 
 
 def qualified(db: str, table: str) -> str:
@@ -63,12 +63,24 @@ def write_table(df: DataFrame, db: str, table: str, overwrite: bool = False) ->
     overwrite first stores the finished rows in the session's shared folder: if
     they cannot be computed, the table keeps its old ones."""
     if overwrite:
-        path = work_path(df.sparkSession, "overwrite")
-        conform(df, df.sparkSession.table(qualified(db, table)).schema).write.parquet(path)
-        df = df.sparkSession.read.parquet(path)
+        df = stored(conform(df, df.sparkSession.table(qualified(db, table)).schema), "overwrite")
     df.write.insertInto(qualified(db, table), overwrite=overwrite)
 
 
+def replace_partitions(df: DataFrame, db: str, table: str) -> None:
+    """Insert ``df`` by column position into the existing partitioned ``db.table``,
+    replacing exactly the partitions its rows fall into; all others stay.
+
+    The rows are stored first, so a failure while computing them replaces nothing.
+    The insert runs in a child session, which leaves the caller's settings alone."""
+    rows = conform(df, df.sparkSession.table(qualified(db, table)).schema)
+    path = work_path(df.sparkSession, "partitions")
+    rows.write.parquet(path)
+    child = df.sparkSession.newSession()
+    child.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    child.read.schema(rows.schema).parquet(path).write.insertInto(qualified(db, table), overwrite=True)
+
+
 def save_partitioned(
     df: DataFrame, db: str, table: str, by: Sequence[str], spread: Sequence[str] = ()
 ) -> None:

@@ -19,7 +19,6 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from keytally.functions.text import SPACE
 from keytally.operators.tokens import explode_tokens
+from keytally.sources.files import decoded_path, read_if_present
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -70,7 +70,7 @@ def text_arrivals(
         "maxFileAge", max_file_age
     ).load(pattern)
     return raw.select(
-        F.col("_metadata.file_path").alias("path"), F.make_valid_utf8(F.col("value")).alias("line")
+        decoded_path(F.col("_metadata.file_path")).alias("path"), F.make_valid_utf8(F.col("value")).alias("line")
     )
 
 
@@ -172,9 +172,8 @@ def run_until_caught_up(counts: DataFrame, output: str, checkpoint: str, mode: s
 
 def _last_commits(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
     """The last committed attempt for every value of ``key`` in a commit log."""
-    try:
-        commits = spark.read.parquet(folder)
-    except AnalysisException:
+    commits = read_if_present(spark, folder)
+    if commits is None:
         return None
     return commits.groupBy(key).agg(F.max_by("attempt", "committed_ns").alias("attempt"))
 
@@ -187,14 +186,22 @@ def _latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[int, str] | N
     return (row.upto, row.attempt) if row else None
 
 
-def _committed_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Rows of every batch's last committed attempt, with ``batch_id``."""
-    data = spark.read.parquet(f"{output}/data").withColumn("batch_id", F.col("batch_id").cast("long"))
+def _committed_rows(spark: SparkSession, output: str, after: int = -1) -> DataFrame | None:
+    """Rows of the last committed attempt of every batch later than ``after``, with
+    ``batch_id``; None if there is no such batch.  No other folder is opened.
+
+    Spark's driver holds one folder name a batch; snapshots keep their number small."""
     committed = _last_commits(spark, f"{output}/commits", "batch_id")
     if committed is None:
-        # Data written before any commit (a run stopped at its first batch).
-        return data.where(F.lit(False)).drop("attempt")
-    return data.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return None
+    folders = [
+        f"{output}/data/batch_id={r.batch_id}/attempt={r.attempt}"
+        for r in committed.where(F.col("batch_id") > after).collect()
+    ]
+    if not folders:
+        return None
+    data = spark.read.option("basePath", f"{output}/data").parquet(*folders).drop("attempt")
+    return data.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def read_published(
@@ -206,16 +213,18 @@ def read_published(
     With ``snapshots`` (see :func:`compact_published`) the fold starts from the
     latest committed snapshot and reads only the batches after it, so the cost
     does not grow with the age of the stream."""
-    published = _committed_rows(spark, output)
+    latest = _latest_snapshot(spark, snapshots) if snapshots else None
+    upto, attempt = latest or (-1, None)
+    published = _committed_rows(spark, output, upto)
+    if latest is not None:
+        folded = spark.read.parquet(f"{snapshots}/data/upto={upto}/attempt={attempt}")
+        folded = folded.withColumn("batch_id", F.lit(upto).cast("long"))
+        published = folded if published is None else folded.unionByName(published)
+    if published is None:
+        # Data written before any commit (a run stopped at its first batch).
+        return spark.read.parquet(f"{output}/data").drop("batch_id", "attempt").where(F.lit(False))
     values = [c for c in published.columns if c not in (*keys, "batch_id")]
-    latest_snapshot = _latest_snapshot(spark, snapshots) if snapshots else None
-    if latest_snapshot is not None:
-        upto, attempt = latest_snapshot
-        snapshot = spark.read.parquet(f"{snapshots}/data/upto={upto}/attempt={attempt}")
-        newer = published.where(F.col("batch_id") > upto)
-        published = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).select(*newer.columns).unionByName(newer)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return published.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return published.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def compact_published(spark: SparkSession, output: str, keys: Sequence[str], snapshots: str) -> int | None:

@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +26,14 @@ from keytally.functions.text import SPACE
 from keytally.operators.aggregate import word_counts
 from keytally.plans.data import lines_table, load
 from keytally.session import work_path
+from keytally.sources.files import read_if_present
 from keytally.sources.tables import qualified
 
 
 def _ledger(spark: SparkSession, root: str) -> list:
     """Commit rows (batch_id, version, folder, buckets); one small row per batch."""
-    try:
-        return spark.read.parquet(f"{root}/ledger").collect()
-    except AnalysisException:
-        return []
+    ledger = read_if_present(spark, f"{root}/ledger")
+    return [] if ledger is None else ledger.collect()
 
 
 def _database(spark: SparkSession, root: str) -> str:

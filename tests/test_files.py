@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from keytally.plans.wordcount import word_count_space_files, word_count_tab_files
+from keytally import cli
+from keytally.functions.text import SPACE, TAB
+from keytally.plans.wordcount import count_words_to_folder, word_count_space_files, word_count_tab_files
 from keytally.sources.files import read_lines
 from keytally.sources.paths import check_apart, split_path_list
 
@@ -149,3 +151,42 @@ def test_write_pairs_defaults_to_first_two_columns(spark, tmp):
     pairs = spark.createDataFrame([("b", 2), ("a", 1), (None, 3)], "k string, n long")
     write_pairs(pairs, f"{tmp}/out", style="tuple", ordered=True)
     assert written_lines(f"{tmp}/out") == ["(null,3)", "(a,1)", "(b,2)"]
+
+
+def test_words_with_unusual_line_characters_survive(spark, tmp):
+    # Made-up words holding characters that some readers take for line ends or marks.
+    words = ["a\x85b", "c\u2028d", "e\u2029", "\ufefff"]
+    lines = spark.createDataFrame([(w,) for w in words], "line string")
+    for sep, style, ordered in ((SPACE, "tuple", False), (TAB, "tsv", True)):
+        counts = count_words_to_folder(lines, f"{tmp}/{style}", sep, style, ordered)
+        assert sorted(counts.collect()) == sorted((w, 1) for w in words)
+
+
+def test_paths_come_back_as_they_were_named(spark, tmp):
+    os.makedirs(f"{tmp}/in dir")
+    with open(f"{tmp}/in dir/é +1%20b.txt", "w") as f:
+        f.write("x\n")
+    got = read_lines(spark, f"{tmp}/in dir", with_path=True, root=f"{tmp}/in dir").collect()
+    assert [tuple(r) for r in got] == [("/é +1%20b.txt", "x")]
+
+
+def test_pipe_job_from_the_command_line(spark, tmp):
+    with open(f"{tmp}/in.txt", "w") as f:
+        f.write("a\n\n b\n")
+    ends = ["--input", f"{tmp}/in.txt", "--output", f"{tmp}/out"]
+    cli.run(["pipe-files", "--command", "sed", "--arg", "/^$/d", "--env", " LC_ALL=C ", "--parallelism", "2", *ends], spark)
+    assert sorted(written_lines(f"{tmp}/out")) == [" b", "a"]
+    with pytest.raises(Exception, match="status 1"):
+        cli.run(["pipe-files", "--command", "false", *ends], spark)
+    assert sorted(written_lines(f"{tmp}/out")) == [" b", "a"]
+    for what in ([], ["--command", "cat", "--script", "x.sh"]):
+        with pytest.raises(SystemExit):
+            cli.run(["pipe-files", *what, *ends], spark)
+    with pytest.raises(ValueError, match="overlaps"):
+        cli.run(["pipe-files", "--command", "cat", "--input", tmp, "--output", f"{tmp}/out"], spark)
+    assert cli.environment([" A=b=c ", "BARE"]) == {"A": "b=c", "BARE": ""}
+
+
+def test_table_jobs_open_the_stored_catalog():
+    assert cli.session_builder("count-to-table")._options["spark.sql.catalogImplementation"] == "hive"
+    assert "spark.sql.catalogImplementation" not in cli.session_builder("word-count-tab")._options

@@ -109,7 +109,7 @@ def test_shipped_aggregate_combines_before_its_one_shuffle(spark, small_dir, tmp
     marks = load(spark, small_dir, "course_marks")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = plan_of(aggregate_with(spark, marks, "course", "mark", str(module), "total"))
+        plan = plan_of(aggregate_with(spark, marks, "course", "mark", str(module), "total", combine=True))
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     lines = plan.splitlines()
@@ -119,3 +119,22 @@ def test_shipped_aggregate_combines_before_its_one_shuffle(spark, small_dir, tmp
     # One Python pass above the shuffle (final) and one below it (map-side partials).
     assert len(arrow) == 2 and arrow[0] < exchanges[0] < arrow[1]
     assert "ReadSchema: struct<course:string,mark:int>" in plan
+
+
+def test_returned_counts_read_the_stored_copy(spark, small_dir):
+    from keytally.plans.frequency import lines_per_file
+    from keytally.plans.wordcount import word_count_tab
+
+    for job in (word_count_tab, lines_per_file):
+        files = job(spark, small_dir).inputFiles()
+        assert files and not [f for f in files if "doc_lines" in f]
+
+
+def test_published_rows_are_hashed_not_sorted(spark, tmp_path):
+    from keytally.streaming.counts import read_published
+
+    out = str(tmp_path)
+    spark.createDataFrame([("x", 1)], "word string, cnt long").write.parquet(f"{out}/data/batch_id=0/attempt=a0")
+    spark.createDataFrame([(0, "a0", 1)], "batch_id long, attempt string, committed_ns long").write.parquet(f"{out}/commits")
+    plan = plan_of(read_published(spark, out, ["word"]))
+    assert "HashAggregate" in plan and "Sort" not in plan

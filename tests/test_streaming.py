@@ -1,6 +1,8 @@
 import datetime as dt
+import glob
 import gzip
 import os
+import time
 
 
 from keytally.functions.text import SPACE, TAB
@@ -157,3 +159,18 @@ def test_nothing_published_before_the_first_commit(spark, tmp):
     # An attempt written by a run that stopped before committing anything.
     spark.createDataFrame([("x", 9)], "word string, cnt long").write.parquet(f"{out}/data/batch_id=0/attempt=aonly")
     assert S.read_published(spark, out, ["word"]).count() == 0
+
+
+def test_old_files_arriving_late_are_counted(spark, tmp):
+    src, out, ck = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ck"
+    for run in range(3):
+        # Made-up words; the third run's files carry a date twenty days back.
+        df = spark.createDataFrame([(f"w{run}",)], "line string")
+        before = set(glob.glob(f"{src}/*.parquet"))
+        df.write.mode("append").parquet(src)
+        if run == 2:
+            old = time.time() - 20 * 86400
+            for path in set(glob.glob(f"{src}/*.parquet")) - before:
+                os.utime(path, (old, old))
+        S.run_until_caught_up(S.running_word_counts(S.parquet_arrivals(spark, src, df.schema), SPACE), out, ck)
+    assert bag(S.read_published(spark, out, ["word"]).collect()) == bag([("w0", 1), ("w1", 1), ("w2", 1)])

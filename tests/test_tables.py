@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from keytally.operators.project import conform, field_at, select_field
-from keytally.plans.frequency import count_first_column_job, count_to_table_job
+from keytally.plans.frequency import count_first_column_job, count_to_table_job, daily_counts_job
 from keytally.session import fresh_database
 from keytally.sources.tables import qualified, read_table, save_partitioned, table_location, write_table
 from tests.files_util import written
@@ -176,3 +176,12 @@ def test_failed_overwrite_keeps_old_rows(spark, db):
 def test_location_with_a_column_of_that_name(spark, db):
     spark.sql(f"CREATE TABLE {db}.places (Location STRING) USING parquet")
     assert table_location(spark, db, "places").endswith("/places")
+
+
+def test_only_the_days_written_are_replaced(spark, db):
+    spark.sql(f"CREATE TABLE {qualified(db, 'daily')} (k STRING, n BIGINT, dt STRING) USING parquet PARTITIONED BY (dt)")
+    write_table(spark.createDataFrame([("old", 1, "d1"), ("old", 1, "d2")], "k string, n long, dt string"), db, "daily")
+    rows = spark.createDataFrame([("a", "d2"), ("a", "d2"), ("b", "d3")], "k string, dt string")
+    for _ in range(2):
+        got = daily_counts_job(rows, "k", "dt", db, "daily")
+        assert sorted(map(tuple, got.collect())) == [("a", 2, "d2"), ("b", 1, "d3"), ("old", 1, "d1")]

@@ -1,11 +1,13 @@
 import os
+import random
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keytally.operators.native import native_function
-from keytally.operators.pipe import decode_field, pipe_command, pipe_script
+from keytally.operators.pipe import decode_field, encode_field, pipe_command, pipe_lines, pipe_script
 from keytally.operators.shipping import system_library
 from keytally.operators.userfn import aggregate_with, reduce_with
 from tests.util import bag
@@ -37,7 +39,7 @@ def keyed(spark):
 @pytest.mark.parametrize("parts", [1, 3, 17])
 def test_aggregate_with_equals_sum(spark, keyed, module_file, parts):
     df = keyed.repartition(parts)
-    got = aggregate_with(spark, df, "k", "v", module_file, "total", name="total")
+    got = aggregate_with(spark, df, "k", "v", module_file, "total", name="total", combine=True)
     expected = df.groupBy("k").agg(F.sum("v").alias("total"))
     assert bag(got.collect()) == bag(expected.collect())
 
@@ -54,7 +56,7 @@ def test_partials_emitted_early_still_merge(spark, keyed, module_file):
     df = keyed.repartition(2)
     folded = reduce_with(spark, df, "k", "v", module_file, "xor", carry_limit=3)
     assert bag(folded.collect()) == bag(df.groupBy("k").agg(F.bit_xor("v").alias("folded")).collect())
-    total = aggregate_with(spark, keyed.repartition(2), "k", "v", module_file, "total", carry_limit=3)
+    total = aggregate_with(spark, keyed.repartition(2), "k", "v", module_file, "total", combine=True, carry_limit=3)
     assert bag(total.collect()) == bag(keyed.groupBy("k").agg(F.sum("v").alias("total")).collect())
 
 
@@ -138,9 +140,10 @@ def test_shipped_script(spark, tmp):
     assert sorted(r.line for r in got.collect()) == ["arg:env:file:GEO-214 ", "arg:env:file:geo-214"]
 
 
-def test_escape_letters_survive_case_changes():
-    assert decode_field("a\\Tb\\Nc\\R\\\\") == "a\tb\nc\r\\"
-    assert decode_field("\\0") is None
+def test_escape_letters_survive_case_changes(spark):
+    df = spark.createDataFrame([("a\\Tb\\Nc\\R\\S\\st",), ("\\0",)], "s string")
+    got = [r[0] for r in df.select(decode_field(F.col("s"), StringType())).collect()]
+    assert got == ["a\tb\nc\r\\\\t", None]
 
 
 def test_unloadable_module_fails_and_leaves_no_output(spark, tmp):
@@ -166,26 +169,87 @@ def test_unloadable_native_library_fails(spark, tmp):
         spark.range(2).select(call("id")).collect()
 
 
-def test_encoding_round_trip_property():
-    import pyarrow as pa
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
+def test_random_fields_survive_encoding(spark):
+    # Made-up values full of the characters that need escapes.
+    rng = random.Random(7)
+    values = [None, ""] + ["".join(rng.choices("ab\\\t\n\r N0TSs", k=rng.randrange(9))) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    text = df.select("s", encode_field(F.col("s"), StringType()).alias("text"))
+    got = text.select(
+        "s", "text", decode_field(F.col("text"), StringType()), decode_field(F.upper("text"), StringType())
+    ).collect()
+    for value, encoded, same, upper in got:
+        assert "\n" not in encoded and "\t" not in encoded and "\r" not in encoded
+        assert same == value
+        assert upper == (None if value is None else value.upper())
+
+
+def test_every_type_comes_back_from_a_command(spark):
+    # Made-up rows; the text of their values changes case on the way.
+    df = spark.sql(
+        "select * from values "
+        "(timestamp'2026-01-05 10:30:00.123456', date'2026-02-01', 12345678901.25bd, 1.5e300d, true, 'x'), "
+        "(null, null, null, null, null, null) as t(at, on_day, exact, wide, yes, s)"
+    )
+    for argv in (["cat"], ["tr", "a-z", "A-Z"], ["tr", "A-Z", "a-z"]):
+        got = pipe_command(spark, df.drop("s"), argv, df.drop("s").schema)
+        assert bag(got.collect()) == bag(df.drop("s").collect())
+    with pytest.raises(Exception, match="no int"):
+        pipe_command(spark, df.select("s"), ["cat"], "n int").collect()
 
-    from keytally.operators.pipe import _decode_lines, encode_batch
 
-    @settings(max_examples=200, deadline=None)
-    @given(st.lists(st.one_of(st.none(), st.text(alphabet="ab\\\t\n\r N0T", max_size=8)), min_size=1, max_size=20))
-    def check(values):
-        batch = pa.RecordBatch.from_pydict({"s": pa.array(values, pa.string())})
-        text = encode_batch(batch).decode("utf-8")
-        lines = text.split("\n")[:-1]
-        assert len(lines) == len(values)
-        decoded = _decode_lines(lines, pa.schema([("s", pa.string())]))
-        assert decoded.column(0).to_pylist() == values
-        upper = _decode_lines([line.upper() for line in lines], pa.schema([("s", pa.string())]))
-        assert upper.column(0).to_pylist() == [None if v is None else v.upper() for v in values]
+def test_plain_lines_are_not_escaped(spark):
+    df = spark.createDataFrame([("a\\tb\tc",), ("",), ("  ",)], "line string")
+    got = pipe_lines(spark, df, ["sed", "/^$/d"], partitions=2)
+    assert sorted(r.line for r in got.collect()) == ["  ", "a\\tb\tc"]
 
-    check()
+
+def test_error_output_is_marked_when_shortened(spark):
+    df = spark.createDataFrame([("a",)], "line string")
+    with pytest.raises(Exception, match=r"\[shortened\] \.\.\.tail"):
+        pipe_lines(spark, df, ["sh", "-c", "printf 'head and tail' >&2; exit 1"], error_bytes=4).collect()
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_function_sees_the_whole_group(spark, keyed, tmp, parts):
+    module = os.path.join(tmp, "whole.py")
+    with open(module, "w") as f:
+        f.write("def size(values, counts):\n    return int(counts.sum())\n")
+    got = aggregate_with(spark, keyed.repartition(parts), "k", "v", module, "size", name="n")
+    expected = keyed.groupBy("k").agg(F.nullif(F.count("v"), F.lit(0)).alias("n"))
+    assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_group_longer_than_a_batch_is_one_call(spark, tmp):
+    module = os.path.join(tmp, "calls.py")
+    with open(module, "w") as f:
+        f.write("def distinct(values, counts):\n    return len(values)\n")
+    df = spark.range(50_000).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
+    assert aggregate_with(spark, df, "k", "v", module, "distinct").collect() == [("hot", 50_000)]
+
+
+def test_edited_module_takes_effect(spark, tmp):
+    module = os.path.join(tmp, "edited.py")
+    df = spark.createDataFrame([("a", 1)], "k string, v long")
+    for answer in (1, 2):
+        with open(module, "w") as f:
+            f.write(f"def answer(values, counts):\n    return {answer}\n")
+        assert aggregate_with(spark, df, "k", "v", module, "answer").collect() == [("a", answer)]
+
+
+def test_fold_past_64_bits_fails(spark, tmp):
+    module = os.path.join(tmp, "adding.py")
+    with open(module, "w") as f:
+        f.write("def add(a, b):\n    return a + b\n")
+    df = spark.createDataFrame([("a", 2**62), ("a", 2**62)], "k string, v long")
+    with pytest.raises(Exception, match="too large"):
+        reduce_with(spark, df, "k", "v", module, "add").collect()
+
+
+def test_native_integers_stay_exact_beside_nulls(spark):
+    labs = native_function(spark, system_library("c"), "labs", ("bigint",), "bigint")
+    df = spark.createDataFrame([(-(2**53) - 1,), (None,), (7,)], "x long").coalesce(1)
+    assert [r[0] for r in df.select(labs("x")).collect()] == [2**53 + 1, None, 7]
 
 
 def test_malformed_command_output_fails(spark):
