@@ -2,15 +2,18 @@
 
 Equal vectors are compared once.  The rest is dealt into tiles around pivots; a
 vector also visits the tiles of earlier pivots that are close enough, by the
-triangle inequality of angles, to hold a partner.  Inside a tile, products of
-vectors rounded to 8-bit integers come first.  Each vector's rounding error bounds
+triangle inequality of angles, to hold a partner.  Visitors come in blocks, and a
+tile meets each block on its own, so that no task holds more than a tile and a block.
+There, products of vectors rounded to 8-bit integers come first.  Each vector's rounding error bounds
 how far they can be off, and only pairs that may reach the threshold are
 recomputed in double precision.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,9 @@ from keytally.llm.common import components, group_links, map_batches, merge_labe
 from keytally.llm.vectors import matrix, usable
 from keytally.operators.shipping import ship_library
 
-#: Vectors that a tile is meant to own, pivots at most, rows compared at once.
-TILE, PIVOTS, ROWS = 8192, 4096, 1024
+#: Vectors that a tile is meant to own and a block of visitors to hold, pivots at most,
+#: rows and columns compared at once.
+TILE, PIVOTS, ROWS, COLUMNS = 8192, 4096, 1024, 8192
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -42,22 +46,29 @@ def quantise(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of unit vectors with a product of ``least`` or more, block by block."""
     (a, a_scale, a_off), (b, b_scale, b_off) = quantise(left), quantise(right)
-    for start in range(0, len(left), ROWS):
-        rows = slice(start, start + ROWS)
-        rough = (a[rows] @ b.T) * a_scale[rows, None] * b_scale
+    for start, across in product(range(0, len(left), ROWS), range(0, len(right), COLUMNS)):
+        rows, columns = slice(start, start + ROWS), slice(across, across + COLUMNS)
+        rough = (a[rows] @ b[columns].T) * a_scale[rows, None] * b_scale[columns]
         # |xy - x'y'| <= |x - x'||y| + |x'||y - y'|, where |y| = 1 and |x'| <= 1 + |x - x'|
-        maybe = rough + a_off[rows, None] + (1 + a_off[rows, None]) * b_off >= least - 1e-9
+        maybe = rough + a_off[rows, None] + (1 + a_off[rows, None]) * b_off[columns] >= least - 1e-9
         i, j = np.nonzero(maybe)
         if len(i) > maybe.size // 16:
-            i, j = np.nonzero(left[rows] @ right.T >= least)
-            yield i + start, j
+            i, j = np.nonzero(left[rows] @ right[columns].T >= least)
+            yield i + start, j + across
             continue
         for part in range(0, len(i), 1 << 17):
-            x, y = i[part : part + (1 << 17)] + start, j[part : part + (1 << 17)]
+            x, y = i[part : part + (1 << 17)] + start, j[part : part + (1 << 17)] + across
             sure = np.einsum("ij,ij->i", left[x], right[y]) >= least
             yield x[sure], y[sure]
 
 
+def deal(nodes: np.ndarray, parts: int, seed: int) -> np.ndarray:
+    """A part from 0 to ``parts`` - 1 for every node, independent between seeds."""
+    mixed = (nodes.astype(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links all rows whose vectors have a cosine of ``least`` (above 0) or more.
 
@@ -98,35 +109,60 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", ve
     for r in located.groupBy("d", "cell").agg(F.max("away").alias("away"), F.count("*").alias("n")).orderBy("d", "cell").collect():
         tiles.setdefault(r.d, []).append((r.cell, r.away, -(-r.n // TILE)))
 
+    def meetings(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Length and tile, the batch's vectors of that length, and which of them the tile owns or is visited by."""
+        for d in np.unique(batch.column(3).to_numpy()):
+            some = batch.filter(pa.array(batch.column(3).to_numpy() == d))
+            home, nodes = some.column(4).to_numpy(), some.column(1).to_numpy()
+            far, first = angles(unit(matrix(some.column(0)))), 0
+            for cell, radius, parts in tiles[int(d)]:
+                mine = deal(nodes, parts, 1)
+                for p in range(parts):
+                    own = (home == cell) & (mine == p)
+                    guest = ((home > cell) & (far[:, cell] <= radius + reach)) | ((home == cell) & (mine > p))
+                    yield int(d), first + p, some, own, guest
+                first += parts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        guests: Counter[tuple[int, int]] = Counter()
+        for batch in batches:
+            for d, tile, _, _, guest in meetings(batch):
+                guests[d, tile] += int(guest.sum())
+        yield pa.RecordBatch.from_pydict(
+            {"d": [d for d, _ in guests], "tile": [t for _, t in guests], "n": list(guests.values())},
+            pa.schema([("d", pa.int64()), ("tile", pa.int64()), ("n", pa.int64())]),
+        )
+
+    # One row per tile.  A tile without others of its length has no visitors.
+    blocks: dict[tuple[int, int], int] = {}
+    if any(len(cells_of) > 1 or cells_of[0][2] > 1 for cells_of in tiles.values()):
+        guests = map_batches(located, count, "d long, tile long, n long").groupBy("d", "tile").agg(F.sum("n").alias("n"))
+        blocks = {(r.d, r.tile): -(-r.n // TILE) for r in guests.where(F.col("n") > TILE).collect()}
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for d in np.unique(batch.column(3).to_numpy()):
-                some = batch.filter(pa.array(batch.column(3).to_numpy() == d))
-                home, nodes = some.column(4).to_numpy(), some.column(1).to_numpy()
-                far, first = angles(unit(matrix(some.column(0)))), 0
-                for cell, radius, parts in tiles[int(d)]:
-                    part = nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
-                    mine = np.where(home == cell, (part % np.uint64(parts)).astype(np.int64), parts if len(tiles) else 0)
-                    for p in range(parts):
-                        own = (home == cell) & (mine == p)
-                        guest = ((home > cell) & (far[:, cell] <= radius + reach)) | ((home == cell) & (mine > p))
-                        who = np.flatnonzero(own | guest)
-                        if len(who):
-                            picked = some.take(pa.array(who))
-                            yield pa.RecordBatch.from_arrays(
-                                [picked.column(3), pa.array(np.full(len(who), first + p)), *picked.columns[:3], pa.array(own[who])],
-                                names=["d", "tile", "v", "node", "copies", "own"],
-                            )
-                    first += parts
+            for d, tile, some, own, guest in meetings(batch):
+                parts = blocks.get((d, tile), 1)
+                block = deal(some.column(1).to_numpy(), parts, 2)
+                for k in range(parts):
+                    who = np.flatnonzero(own | (guest & (block == k)))
+                    if len(who):
+                        picked = some.take(pa.array(who))
+                        yield pa.RecordBatch.from_arrays(
+                            [picked.column(3), pa.array(np.full(len(who), tile)), pa.array(np.full(len(who), k)), *picked.columns[:3], pa.array(own[who])],
+                            names=["d", "tile", "block", "v", "node", "copies", "own"],
+                        )
 
     def link(tile: pa.Table) -> pa.Table:
         own = tile["own"].to_numpy()
         tile = tile.take(pa.array(np.argsort(~own, kind="stable")))  # the tile's own vectors first
         points, nodes, copies, mine = unit(matrix(tile["v"])), tile["node"].to_numpy(), tile["copies"].to_numpy(), int(own.sum())
         label, links = np.arange(len(points)), np.zeros(len(points), np.int64)
-        for i, j in close_pairs(points[:mine], points, least):
-            once = i < j
-            i, j = i[once], j[once]
+        # The tile's own vectors meet each other along with the first block only.
+        others = mine if tile["block"][0].as_py() else 0
+        for i, j in close_pairs(points[:mine], points[others:], least):
+            once = i < j + others
+            i, j = i[once], j[once] + others
             merge_labels(label, i, j)
             links += np.bincount(i, copies[j], len(links)).astype(np.int64) + np.bincount(j, copies[i], len(links)).astype(np.int64)
         some = links > 0
@@ -140,8 +176,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", ve
         )
 
     ship_library(vectors.sparkSession)
-    visits = map_batches(located, visit, "d long, tile long, v array<double>, node long, copies long, own boolean")
-    found = stored(visits.groupBy("d", "tile").applyInArrow(link, "node long, links long, other long"), "links")
+    visits = map_batches(located, visit, "d long, tile long, block long, v array<double>, node long, copies long, own boolean")
+    found = stored(visits.groupBy("d", "tile", "block").applyInArrow(link, "node long, links long, other long"), "links")
     groups = components(found.select("node", "other"))
     named = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
