@@ -4,6 +4,8 @@ Every window of ``WINDOW`` bytes belongs to the smallest k-gram hash in it, so e
 windows meet under the same hash, and neighbouring windows with the same one travel
 as one piece.  Pieces whose whole content came earlier are repeats at once.  What is
 left under hashes with several contents is sorted as suffixes, one bucket at a time.
+A common line with different text around it puts more under its hash than one task
+should hold; the windows of such pieces meet by a hash of all their bytes instead.
 Windows that agree in their first and last bytes are told apart by the ranks of a
 difference cover: a sparse sample of positions, sorted beforehand, of which any two
 suffixes have members at the same distance.
@@ -28,6 +30,8 @@ PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 MET = 300_000
 #: Windows handled at once when cutting pieces, text bytes per sort, windows per bucket.
 CHUNK, SORTED_BYTES, BUCKET = 1 << 20, 4 << 20, 1 << 17
+#: Text bytes under one hash from which its windows are spread, windows hashed at once.
+CROWDED, HASHED = 1 << 20, 1 << 19
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -94,6 +98,54 @@ def repeated(text: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return found
 
 
+def runs(at: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of every run of neighbours in ``at`` that lie in the same piece."""
+    if not len(at):
+        return at, at
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(piece[at]) != 0)]))
+    return at[new], np.concatenate([at[new[1:] - 1], at[-1:]])
+
+
+def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of the pieces asked for, by a 128-bit hash of their bytes (``high``, ``low``).
+
+    Of equal windows hashed at once only the earliest is left to meet others.  The rest
+    are ``known`` repeats, given as spans under their own place."""
+
+    def solve(pieces: list[tuple[int, int, int]], digests: list[bytes]) -> pa.RecordBatch:
+        owner, first, count = np.array(pieces, np.int64).T
+        piece = np.repeat(np.arange(len(count)), count)
+        key, start = owner[piece], first[piece] + np.arange(len(piece)) - (np.cumsum(count) - count)[piece]
+        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        order = np.lexsort((start, key, low, high))
+        known = np.zeros(len(order), bool)
+        known[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
+        new = np.flatnonzero(~known)
+        begin, last = runs(np.flatnonzero(known), piece)
+        return pa.RecordBatch.from_pydict(
+            {
+                "high": np.concatenate([high[new], key[begin]]),
+                "low": np.concatenate([low[new], start[begin]]),
+                "known": np.repeat([False, True], [len(new), len(begin)]),
+                "key": np.concatenate([key[new], key[begin]]),
+                "start": np.concatenate([start[new], start[begin]]),
+                "end": np.concatenate([start[new], start[last]]) + WINDOW,
+            }
+        )
+
+    pieces, digests = [], []
+    for batch in batches:
+        for owner, body, wanted in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for w in wanted:
+                pieces.append((owner, w["start"], w["windows"]))
+                digests += [xxhash.xxh3_128_digest(body[a : a + WINDOW]) for a in range(w["start"], w["start"] + w["windows"])]
+                if len(digests) >= HASHED:
+                    yield solve(pieces, digests)
+                    pieces, digests = [], []
+    if pieces:
+        yield solve(pieces, digests)
+
+
 def sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among pieces that arrive ordered by hash, a bounded load of whole hashes at a time."""
 
@@ -108,13 +160,8 @@ def sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((place, keys[piece]))
         flags = np.zeros(len(order), bool)
         flags[order] = repeated(np.frombuffer(b"".join(texts), np.uint8), (base[piece] + inside)[order])
-        at = np.flatnonzero(flags)
-        # One span per run of neighbouring windows of a piece.
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(piece[at]) != 0)])) if len(at) else at
-        last = np.concatenate([at[new[1:] - 1], at[-1:]]) if len(at) else at
-        return pa.RecordBatch.from_pydict(
-            {"key": keys[piece[at[new]]], "start": place[at[new]], "end": place[last] + WINDOW}
-        )
+        first, last = runs(np.flatnonzero(flags), piece)
+        return pa.RecordBatch.from_pydict({"key": keys[piece[first]], "start": place[first], "end": place[last] + WINDOW})
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -162,17 +209,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                         names=["key", "start", "windows", "hash", "content", "known"],
                     )
 
-    small = map_batches(texts, pieces, "key long, start long, windows long, hash long, content long, known boolean")
-    small = small.withColumn("meet", F.when(F.col("known"), F.xxhash64("key", "start")).otherwise(F.col("hash")))
+    small = stored(map_batches(texts, pieces, "key long, start long, windows long, hash long, content long, known boolean"), "cuts")
+    load = F.sum(F.col("windows") + WINDOW - 1)
+    crowded = stored(small.where("not known").groupBy("hash").agg(load.alias("load")).where(F.col("load") > CROWDED).select("hash", F.lit(True).alias("crowded")), "crowded")
+    small = small.join(crowded, "hash", "left").withColumn("crowded", F.col("crowded").isNotNull())
+    # Under a crowded hash only equal pieces need to meet.
+    meet = F.when(F.col("known"), F.xxhash64("key", "start")).when(F.col("crowded"), F.xxhash64("hash", "content")).otherwise(F.col("hash"))
+    small = small.withColumn("meet", meet)
     same = Window.partitionBy("meet", "content").orderBy("key", "start")
     shared = Window.partitionBy("meet")
     marked = (
         small.repartition("meet")
         .withColumn("copy", F.col("known") | (F.row_number().over(same) > 1))
-        .withColumn("mixed", F.min("content").over(shared) != F.max("content").over(shared))
+        .withColumn("mixed", F.col("crowded") | (F.min("content").over(shared) != F.max("content").over(shared)))
     )
     found = stored(marked.where("copy or mixed").drop("content", "mixed", "known", "meet"), "pieces")
-    asked = found.where("not copy").groupBy(F.col("key").alias("k")).agg(F.collect_list(F.struct("start", "windows", "hash")).alias("asked"))
+
+    def ask(wanted: DataFrame) -> DataFrame:
+        asked = wanted.groupBy(F.col("key").alias("k")).agg(F.collect_list(F.struct("start", "windows", "hash")).alias("asked"))
+        return texts.join(asked, F.col("key") == F.col("k")).select("key", "text", "asked")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,12 +236,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 cuts = [body[a : a + n + WINDOW - 1] for a, n in zip(columns["start"], columns["windows"])]
                 yield pa.RecordBatch.from_pydict({"key": [owner] * len(wanted), **columns, "piece": cuts})
 
-    cuts = map_batches(
-        texts.join(asked, F.col("key") == F.col("k")).select("key", "text", "asked"), fetch,
-        "key long, start long, windows long, hash long, piece binary",
-    )
+    cuts = map_batches(ask(found.where("not copy and not crowded")), fetch, "key long, start long, windows long, hash long, piece binary")
     sorted_out = map_batches(cuts.repartition("hash").sortWithinPartitions("hash"), sort_pieces, "key long, start long, end long")
-    spans = found.where("copy").select("key", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end")).unionAll(sorted_out)
+    hashed = map_batches(ask(found.where("not copy and crowded")), hash_windows, "high long, low long, known boolean, key long, start long, end long")
+    equal = Window.partitionBy("known", "high", "low").orderBy("key", "start")
+    met = hashed.withColumn("n", F.row_number().over(equal)).where("known or n > 1").select("key", "start", "end")
+    spans = found.where("copy").select("key", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end")).unionAll(sorted_out).unionAll(met)
     per_text = spans.groupBy(F.col("key").alias("k")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
