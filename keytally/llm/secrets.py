@@ -3,9 +3,10 @@
 Patterns find assigned passwords and tokens, access keys and long hex strings.
 Further formats are learned from labelled example credentials: their prefix tree's
 states are merged wherever their continuations are statistically alike, which
-leaves one probabilistic automaton per format.  Every long run of credential
-characters in a text is then scored by how much likelier a format makes it than
-chance does.
+leaves one probabilistic automaton per format.  In every long run of credential
+characters, each place where a word starts is then scored by how much likelier a
+format makes what follows than chance does: names, paths and addresses often run
+into the credential.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import random
 import re
 import string
 from functools import lru_cache
-from math import inf, log, sqrt
+from math import log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,10 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 WORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a shorter run fails whole
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/=.-]{20,}")
+#: Characters that a credential of a learned format has at least.
+LEAST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9_+/=.-]{{{LEAST},}}")
+START = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9]")
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -117,19 +121,24 @@ class FormatAutomaton:
                 else:
                     self.next[a][c] = self.next[b][c]
 
-    def gain(self, text: str) -> float:
-        """How much likelier, in nats, this format makes ``text`` than even chances for its characters."""
-        at, gain = 0, 0.0
-        for c in text:
-            total = self.total(at)
-            seen = self.hits[at].get(c, 0)
-            # A loop over many characters may meet one that the examples lack.
-            wide = len(self.hits[at]) > 8
-            if not seen and not wide:
-                return -inf
-            gain += log((seen + 0.5 * wide) / (total + 33 * wide) * 66)
-            at = self.next[at].get(c, at)
-        return gain
+    def end(self, text: str, start: int, stop: int) -> int:
+        """Where the credential of this format that begins at ``start`` ends, before ``stop``
+        at the latest; ``start`` if none does.
+
+        Its first ``LEAST`` characters decide, by how much likelier, in nats, this format
+        makes them than even chances.  It goes on as long as the format knows the characters."""
+        state, gain = 0, 0.0
+        for at in range(start, stop):
+            seen = self.hits[state].get(text[at], 0)
+            if not seen:
+                stop = at
+                break
+            if at < start + LEAST:
+                gain += log(seen / self.total(state) * 66)
+            elif gain < GAIN:
+                return start
+            state = self.next[state][text[at]]
+        return stop if stop - start >= LEAST and gain >= GAIN else start
 
 
 @lru_cache(maxsize=1)
@@ -152,11 +161,15 @@ def find(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        run = m[0].rstrip(".")
-        start, end = m.start(), m.start() + len(run)
-        if any(c.isdigit() for c in run) and not any(s < end and start < e for s, _, e in found):
-            if max(f.gain(run) for f in formats()) >= GAIN:
-                found.append((start, 3, end))
+        stop = m.start() + len(m[0].rstrip("."))
+        starts = [s.start() for s in START.finditer(text, m.start(), stop)]
+        for f in formats():
+            end = 0
+            for start in starts:
+                # Within a credential, a later start of the same format has the same end.
+                if start >= end and (end := f.end(text, start, stop)) > start:
+                    if not any(s <= start and end <= e for s, _, e in found):
+                        found.append((start, 3, end))
     return sorted(found)
 
 
