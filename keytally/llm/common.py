@@ -18,6 +18,28 @@ from keytally.session import stored
 SLICE_BYTES = 8 << 20
 
 
+class Remembered(dict):
+    """Results by string; ``trim`` forgets them all once they take more than ``limit`` bytes."""
+
+    #: What an entry takes beside its characters: the objects' headers and its place in the table.
+    ENTRY = 200
+
+    def __init__(self, limit: int = 32 << 20):
+        self.limit, self.held = limit, 0
+
+    def keep(self, key: str, value) -> None:
+        self.held += self.ENTRY + len(key) + (len(value) if isinstance(value, bytes) else 0)
+        self[key] = value
+
+    def trim(self) -> None:
+        if self.held > self.limit:
+            self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of roughly ``SLICE_BYTES`` at most (one row at least)."""
     for batch in batches:
@@ -35,10 +57,16 @@ def map_batches(
     return df.mapInArrow(lambda batches: fn(slices(batches)), schema)
 
 
-def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], list[pa.Array]], added: str) -> DataFrame:
+def add_columns(
+    df: DataFrame,
+    make: Callable[[pa.RecordBatch], list[pa.Array]],
+    added: str,
+    after: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """``df`` with the columns declared in ``added``, computed batch by batch in Python.
 
-    A column of ``df`` that bears one of the new names is replaced."""
+    A column of ``df`` that bears one of the new names is replaced.  ``after`` runs on the
+    worker when a task ends, to free what ``make`` keeps between batches."""
     new = StructType.fromDDL(added)
     # The inputs may be among the replaced columns, so all are sent and only some return.
     taken = {f.name.lower() for f in new}
@@ -46,9 +74,12 @@ def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], list[pa.Array]],
     schema = StructType([df.schema[i] for i in kept] + list(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(i) for i in kept] + make(batch)
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        try:
+            for batch in batches:
+                columns = [batch.column(i) for i in kept] + make(batch)
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        finally:
+            after()
 
     return map_batches(df, run, schema)
 
@@ -76,6 +107,24 @@ def running_offsets(df: DataFrame, group: str, order: str, size: str, offset: st
     )
 
 
+def look_up(df: DataFrame, table: DataFrame, key: str, copies: str) -> DataFrame:
+    """Adds the columns of ``table`` to the rows of ``df`` that have its ``key``, null elsewhere.
+
+    ``table`` has one row per key and says in ``copies``, left out of the result, how many rows
+    of ``df`` have it.  Keys of more than a thousandth of all rows, a thousand at most, are sent
+    to every task; so none of them gathers its rows in one.  The others meet in a shuffle."""
+    table = stored(table, "keys")
+    hot = table.where(F.col(copies) * 1000 > df.count())
+    added = [c for c in table.columns if c not in (key, copies)]
+    here = hot.select(key, F.lit(True).alias("_hot"), *[F.col(c).alias(f"_{c}") for c in added])
+    near = df.join(F.broadcast(here), key, "left")
+    # Rows without a key or already served get a number of their own instead, which spreads them.
+    alone = F.when(F.col("_hot") | F.col(key).isNull(), F.monotonically_increasing_id())
+    spread = F.struct(F.when(alone.isNull(), F.col(key)).alias("key"), alone.alias("alone"))
+    far = table.select(F.struct(F.col(key).alias("key"), F.lit(None).cast("long").alias("alone")).alias("_at"), *added)
+    return near.withColumn("_at", spread).join(far, "_at", "left").select(*df.columns, *[F.coalesce(c, f"_{c}").alias(c) for c in added])
+
+
 def _edge_mark(edges: DataFrame) -> tuple:
     """Count and hash sum of an edge set: equal marks mean that a round changed nothing."""
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

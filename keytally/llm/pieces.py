@@ -23,11 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keytally.llm.common import add_columns
+from keytally.llm.common import Remembered, add_columns
 
 SPACE = "▁"
-#: Stretches of text, and pairs of tokens, remembered per Python worker: about 200 MB.
-REMEMBERED = 1_000_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -73,8 +71,12 @@ class PieceModel:
         across = any(re.search("[^ ] |.\n|\n.", piece, re.S) for piece in plain)
         self.split = not across
         self.stretches = re.compile("(?s).+" if across else " *[^ \n]+| +|\n")
-        self.compatible: dict[str, bool] = {}  # by both tokens, joined by a zero character
-        self.known: dict[str, bytes] = {}  # by word, see word_ids
+        self.compatible = Remembered()  # by both tokens, joined by a zero character
+        self.known = Remembered()  # packed ids by word, see word_ids
+
+    def forget(self) -> None:
+        self.compatible.forget()
+        self.known.forget()
 
     def merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored neighbouring pair, the leftmost on ties, until none is a piece."""
@@ -90,10 +92,10 @@ class PieceModel:
 
     def fits(self, left: str, right: str) -> bool:
         """Whether BPE leaves the two tokens as they are when one follows the other."""
-        if len(self.compatible) >= REMEMBERED:
-            self.compatible.clear()
-        known = self.compatible[f"{left}\0{right}"] = self.merge(left + right) == [left, right]
-        return known
+        fits = self.merge(left + right) == [left, right]
+        self.compatible.trim()
+        self.compatible.keep(f"{left}\0{right}", fits)
+        return fits
 
     def tokens(self, text: str) -> list[str]:
         """The pieces of ``text``; a character that no piece holds stands for itself."""
@@ -130,9 +132,8 @@ class PieceModel:
         line break; remembered unless very long."""
         ids = self.stretch_ids(word if word[:1] == "\n" else " " + word)
         if len(word) <= 64:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = ids
+            self.known.trim()
+            self.known.keep(word, ids)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -179,7 +180,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str =
         np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))]
 
-    return add_columns(df, make, f"`{ids}` array<int>")
+    return add_columns(df, make, f"`{ids}` array<int>", after=lambda: piece_model(model).forget())
 
 
 def decode_pieces(

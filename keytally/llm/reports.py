@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.llm import mixing, neighbours, pages, pieces, repeats, search, secrets, simhash, tokenfiles, toxicity
+from keytally.llm import alignment, mixing, neighbours, pages, pieces, repeats, search, secrets, simhash, tokenfiles, toxicity, warc
 from keytally.llm.common import add_columns, stored
 from keytally.llm.vectors import usable
 from keytally.plans.data import load
+from keytally.session import work_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -128,3 +129,34 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = alignment.describe_groups(alignment.align_tokens(load(spark, data_dir, "documents").select("doc_id", "text"), *files))
+    digest = F.when(F.size("links") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    size = lambda column: F.size(column).cast("long")
+    described = stored(
+        found.select(
+            "doc_id",
+            size("left_ids").alias("n_a"),
+            size("right_ids").alias("n_b"),
+            size("left_cuts").alias("n_groups"),
+            size("links").alias("n_links"),
+            digest.alias("groups_sha256"),
+            "links",
+        ),
+        "aligned",
+    )
+    return alignment.score_links(described, alignment.link_counts(described)).drop("links")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all web pages to archives, equal ones once, and reads back what each record says."""
+    folder = work_path(spark, "archives")
+    warc.write_archives(load(spark, data_dir, "pages"), folder)
+    key = lambda column: F.replace(column, F.lit("urn:key:")).cast("long")
+    return warc.read_archives(spark, folder, payload=False).select(
+        key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", key("refers_to").alias("refers_to")
+    )

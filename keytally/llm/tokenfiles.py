@@ -20,12 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.llm.common import map_batches, stored
+from keytally.llm.common import Remembered, map_batches, stored
 from keytally.session import work_path
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
-
 
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space."""
@@ -39,21 +36,20 @@ class WordEncoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids("a \n b") != ids("a") + ids("b"):
             raise ValueError("the tokenizer must drop white space between words")
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.known
         new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list({w for words in split for w in words})
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+                known.keep(word, np.array(found.ids, self.dtype).tobytes())
+        rows = [b"".join([known[w] for w in words]) for words in split]
+        known.trim()
+        return rows
 
 
 @lru_cache(maxsize=2)
@@ -108,6 +104,7 @@ def write_tokens(
                 for chunk in values:
                     out.write(chunk.astype("<i8").tobytes())
         count = sum(map(len, ends))
+        encoder.known.forget()
         if count:
             yield pa.RecordBatch.from_pydict(
                 {"part": [part], "path": [name], "dtype": [encoder.dtype.str], "documents": [count], "ids": [total]}
