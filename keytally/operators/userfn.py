@@ -248,7 +248,7 @@ def _aggregate_whole_groups(module: str, name: str, key: str, result: str, resul
 
 
 def _run_starts(keys: pa.Array) -> np.ndarray:
-    """Start index of every run of equal keys (null equal to null)."""
+    """Start index of every run of equal keys (null equal to null, NaN to NaN)."""
     n = len(keys)
     if n == 0:
         return np.empty(0, np.int64)
@@ -256,8 +256,11 @@ def _run_starts(keys: pa.Array) -> np.ndarray:
         return np.zeros(1, np.int64)
     a, b = keys.slice(0, n - 1), keys.slice(1)
     diff = pc.fill_null(pc.not_equal(a, b), True)
-    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-    change = pc.and_not(diff, both_null).to_numpy(zero_copy_only=False)
+    same = pc.and_(pc.is_null(a), pc.is_null(b))
+    if pa.types.is_floating(keys.type):
+        nan = [pc.fill_null(pc.is_nan(side), False) for side in (a, b)]
+        same = pc.or_(same, pc.and_(*nan))
+    change = pc.and_not(diff, same).to_numpy(zero_copy_only=False)
     return np.concatenate([[0], np.nonzero(change)[0] + 1]).astype(np.int64)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from keytally.operators.aggregate import count_by_key, sum_by_key
-from keytally.operators.project import conform, field_at, select_field
+from keytally.operators.project import field_at, select_field
 from keytally.plans.data import catalog_with, load, table_path
 from keytally.session import work_path
 from keytally.sources.sinks import write_counts
@@ -61,16 +61,13 @@ def count_to_table_job(
     position into the existing two-column table ``db.target``.
 
     The column's presence and type are checked against the catalog schema
-    before any job runs.  A null key fails the job while it writes, so the
-    insert commits nothing; counts that do not fit the target's INT column fail
-    it too.  Appends unless ``overwrite``.  Returns the inserted rows."""
+    before any job runs.  A null key fails the job before it writes anything;
+    counts that do not fit the target's INT column fail it too.  Appends unless ``overwrite``.  Returns the inserted rows."""
     keys = select_field(read_table(spark, db, source), column, IntegerType())
     target_schema = spark.table(qualified(db, target)).schema
     if len(target_schema.fields) != 2:
         raise ValueError(f"{db}.{target} must have exactly two columns, has {target_schema.simpleString()}")
-    rows = conform(count_by_key(keys, column, nulls="error"), target_schema)
-    write_table(rows, db, target, overwrite=overwrite)
-    return rows
+    return write_table(count_by_key(keys, column, nulls="error"), db, target, overwrite=overwrite)
 
 
 def daily_counts_job(rows: DataFrame, key: str, day: str, db: str, target: str) -> DataFrame:

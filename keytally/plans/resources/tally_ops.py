@@ -27,3 +27,9 @@ def add(a, b):
 def xor(a, b):
     """Bitwise exclusive or of two 64-bit integers (or arrays of them)."""
     return a ^ b
+
+
+def shares(values, counts):
+    """For each of the ascending values, the share of all that are no higher."""
+    ends = counts.cumsum()
+    return [(int(value), int(end) / int(ends[-1])) for value, end in zip(values, ends)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keytally.functions.text import SPACE
 from keytally.operators.aggregate import word_counts
 from keytally.operators.sketches import count_quantiles, distinct_estimate, heavy_hitters
+from keytally.operators.spelling import spelling_groups
 from keytally.operators.topk import top_k
 from keytally.operators.tokens import explode_tokens
 from keytally.plans.data import lines_table, load
@@ -88,3 +89,33 @@ WITH counts AS ({SPACE_WORD_COUNT_PER_FILE_SQL}),
 SELECT path, word, cnt, files, cnt * ln((SELECT count(DISTINCT path) FROM doc_lines) / files) AS weight
 FROM counts JOIN holding USING (word)
 """
+
+
+def word_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counted word with its neighbours by one character and their most frequent spelling."""
+    counts = word_counts(lines_table(spark, data_dir), "line", SPACE)
+    return spelling_groups(counts.where("word <> ''"))
+
+
+SPELLING_GROUPS_SQL = """
+WITH words AS (
+  SELECT word, count(*) AS cnt
+  FROM (
+    SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+    FROM doc_lines
+  )
+  WHERE word <> '' GROUP BY word
+), places AS (
+  SELECT word, cnt, unnest(range(length(word) + 1)) AS place FROM words
+), parts AS (
+  SELECT word, cnt, place, substring(word, 1, place) || substring(word, place + 2) AS rest FROM places WHERE place < length(word)
+), pairs AS (
+  SELECT a.word, b.word AS other, b.cnt FROM parts a JOIN parts b ON a.place = b.place AND a.rest = b.rest AND a.word <> b.word
+  UNION SELECT a.word, b.word, b.cnt FROM parts a JOIN words b ON a.rest = b.word
+  UNION SELECT b.word, a.word, a.cnt FROM parts a JOIN words b ON a.rest = b.word
+)
+SELECT word, w.cnt, count(*) - 1 AS neighbours, first(other ORDER BY o.cnt DESC, encode(other)) AS spelling
+FROM words w JOIN (SELECT word, word AS other, cnt FROM words UNION ALL FROM pairs) o USING (word)
+GROUP BY word, w.cnt
+"""

@@ -43,20 +43,31 @@ def _glob_free_prefix(path: str) -> str:
     return "/".join(kept) or "/"
 
 
-def qualify(path: str) -> tuple[str, str, str]:
-    """(scheme, authority, normalised absolute path) of a path or URI.
+#: Ports that the name nodes and stores behind these schemes listen on unless an address says otherwise.
+DEFAULT_PORTS = {"hdfs": 8020, "webhdfs": 9870, "swebhdfs": 9871}
+
 
-    A path without a scheme lies on the session's default file system."""
-    u = urlparse(path)
+def _default_file_system() -> str:
     session = SparkSession.getActiveSession()
-    if not u.scheme and session is not None:
-        default = urlparse(session.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///")
-        if default.scheme != "file":
-            return (default.scheme, default.netloc, posixpath.normpath(path))
-    if u.scheme in ("", "file") or len(u.scheme) == 1:
-        local = u.path if u.scheme == "file" else path
-        return ("file", "", os.path.realpath(os.path.abspath(local)))
-    return (u.scheme, u.netloc, posixpath.normpath(u.path or "/"))
+    return session and session.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+
+
+def qualify(path: str, default: str | None = None) -> tuple[str, str, str]:
+    """(scheme, authority, normalised absolute path) of a path or URI.
+
+    What the path leaves out comes from the file system ``default``, which is the session's
+    own: its scheme and host for a plain path, its host for a URI of the same scheme without
+    one.  So all spellings of a location are equal."""
+    u, base = urlparse(path), urlparse(default or _default_file_system())
+    local = u.scheme == "file" or len(u.scheme) == 1 or (not u.scheme and base.scheme in ("", "file"))
+    if local:
+        return ("file", "", os.path.realpath(os.path.abspath(u.path if u.scheme == "file" else path)))
+    scheme = (u.scheme or base.scheme).lower()
+    host = u.netloc or (base.netloc if scheme == base.scheme.lower() else "")
+    if host and scheme in DEFAULT_PORTS:
+        host = host.lower() if ":" in host else f"{host.lower()}:{DEFAULT_PORTS[scheme]}"
+    inner = (u.path if u.scheme else path) or "/"
+    return (scheme, host, "/" + posixpath.normpath(inner).lstrip("/"))
 
 
 def _inside(child: tuple[str, str, str], parent: tuple[str, str, str]) -> bool:
@@ -66,12 +77,14 @@ def _inside(child: tuple[str, str, str], parent: tuple[str, str, str]) -> bool:
     return c == p or c.startswith(p if p.endswith("/") else p + "/")
 
 
-def check_apart(output: str, inputs: Iterable[str]) -> None:
+def check_apart(output: str, inputs: Iterable[str], default: str | None = None) -> None:
     """Refuse an output that equals, contains or lies inside any input location.
 
-    Overwriting such a folder would delete the data the job is reading."""
-    out = qualify(output)
+    Overwriting such a folder would delete the data the job is reading.  ``default`` is
+    the file system of paths that name none, the session's own unless given."""
+    default = default or _default_file_system()
+    out = qualify(output, default)
     for raw in split_path_list(list(inputs)):
-        inp = qualify(_glob_free_prefix(raw))
+        inp = qualify(_glob_free_prefix(raw), default)
         if _inside(inp, out) or _inside(out, inp):
             raise ValueError(f"output {output!r} overlaps input {raw!r}; refusing to overwrite it")

@@ -54,17 +54,20 @@ def table_location(spark: SparkSession, db: str, table: str) -> str:
     return described["location"]
 
 
-def write_table(df: DataFrame, db: str, table: str, overwrite: bool = False) -> None:
-    """Insert ``df`` into the existing ``db.table`` by column position.
+def write_table(df: DataFrame, db: str, table: str, overwrite: bool = False) -> DataFrame:
+    """Insert ``df`` into the existing ``db.table`` by column position; returns the inserted rows.
 
     Appends by default; ``overwrite=True`` replaces the table's rows.  Values
     are cast to the target's column types under the store-assignment rules, so
-    a count too large for an INT column fails the job instead of wrapping.  An
-    overwrite first stores the finished rows in the session's shared folder: if
-    they cannot be computed, the table keeps its old ones."""
-    if overwrite:
-        df = stored(conform(df, df.sparkSession.table(qualified(db, table)).schema), "overwrite")
-    df.write.insertInto(qualified(db, table), overwrite=overwrite)
+    a count too large for an INT column fails the job instead of wrapping.  The
+    finished rows are first stored in the session's shared folder: if they cannot
+    be computed, the table is not touched, whatever committer it is written with."""
+    schema = df.sparkSession.table(qualified(db, table)).schema
+    if len(df.columns) != len(schema):
+        raise ValueError(f"{len(df.columns)} columns do not match the {len(schema)} of {db}.{table}")
+    rows = stored(conform(df, schema), "inserted")
+    rows.write.insertInto(qualified(db, table), overwrite=overwrite)
+    return rows
 
 
 def replace_partitions(df: DataFrame, db: str, table: str) -> None:

@@ -190,3 +190,16 @@ def test_pipe_job_from_the_command_line(spark, tmp):
 def test_table_jobs_open_the_stored_catalog():
     assert cli.session_builder("count-to-table")._options["spark.sql.catalogImplementation"] == "hive"
     assert "spark.sql.catalogImplementation" not in cli.session_builder("word-count-tab")._options
+
+
+def test_all_spellings_of_a_place():
+    """Compared as text only: no such file system exists."""
+    spellings = ["/w/t", "hdfs:///w/t", "hdfs:/w/t", "hdfs://nn:8020/w/t", "hdfs://NN/w//t/", "hdfs://nn/w/x/../t"]
+    for output in spellings:
+        for source in spellings:
+            with pytest.raises(ValueError, match="overlaps"):
+                check_apart(output, [source], default="hdfs://nn:8020")
+    check_apart("hdfs://other/w/t", spellings, default="hdfs://nn:8020")
+    check_apart("hdfs://nn:9000/w/t", spellings, default="hdfs://nn:8020")
+    check_apart("file:/w/t", spellings, default="hdfs://nn:8020")
+    check_apart("s3a://bucket/w/t", ["s3a://other/w/t"], default="s3a://bucket")

@@ -4,7 +4,7 @@ smallest tables and on a copy full of nulls, repeated rows and repeated keys."""
 import pytest
 
 from keytally.operators.aggregate import count_by_key
-from keytally.plans import catalog, frequency, userfn, wordcount, wordstats
+from keytally.plans import catalog, files, frequency, marks, phrases, userfn, wordcount, wordstats
 from keytally.streaming import totals
 from tests.conftest import duck
 from tests.util import bag
@@ -54,6 +54,12 @@ PAIRS = [
     (userfn.word_count_space_shipped_combiner, wordcount.SPACE_WORD_COUNT_SQL),
     (userfn.word_count_tab_native, userfn.TAB_WORD_COUNT_ROOTS_SQL),
     (totals.incremental_word_count_upsert, totals.UPSERTED_WORD_TOTALS_SQL),
+    (phrases.phrase_search, phrases.OPENING_PHRASE_COUNTS_SQL),
+    (marks.marks_with_valid_record, marks.MARKS_WITH_VALID_RECORD_SQL),
+    (marks.grade_curve_with_library, marks.GRADE_CURVES_SQL),
+    (marks.marks_layout_two_filters, marks.ALL_MARKS_SQL),
+    (files.files_written_together, files.FILES_WRITTEN_TOGETHER_SQL),
+    (wordstats.word_spelling_groups, wordstats.SPELLING_GROUPS_SQL),
 ]
 
 

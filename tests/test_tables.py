@@ -185,3 +185,14 @@ def test_only_the_days_written_are_replaced(spark, db):
     for _ in range(2):
         got = daily_counts_job(rows, "k", "dt", db, "daily")
         assert sorted(map(tuple, got.collect())) == [("a", 2, "d2"), ("b", 1, "d3"), ("old", 1, "d1")]
+
+
+def test_failed_append_writes_nothing(spark, db):
+    """Also with a committer that publishes each task's files as soon as it ends."""
+    spark.createDataFrame([(i, 100 + i) for i in range(50)] + [(50, None)], "id int, age int").write.saveAsTable(qualified(db, "late"))
+    child = spark.newSession()
+    child.conf.set("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    child.conf.set("spark.sql.adaptive.enabled", "false")
+    with pytest.raises(Exception, match="null key"):
+        count_to_table_job(child, db, "late", "student_out")
+    assert spark.read.schema("age int, cnt int").parquet(table_location(spark, db, "student_out")).count() == 0

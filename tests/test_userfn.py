@@ -9,7 +9,9 @@ from pyspark.sql.types import StringType
 from keytally.operators.native import native_function
 from keytally.operators.pipe import decode_field, encode_field, pipe_command, pipe_lines, pipe_script
 from keytally.operators.shipping import system_library
+from keytally.operators.tablefn import table_with
 from keytally.operators.userfn import aggregate_with, reduce_with
+from keytally.plans.userfn import TALLY_OPS
 from tests.util import bag
 
 HERE = os.path.dirname(os.path.abspath(__file__))
@@ -291,3 +293,26 @@ def test_missing_command_fails(spark):
     df = spark.createDataFrame([("a",)], "s string")
     with pytest.raises(Exception, match="no-such-command-here"):
         pipe_command(spark, df, ["no-such-command-here"], "s string").collect()
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_not_a_number_is_one_key(spark, module_file, parts):
+    rows = [(float("nan"), 1), (0.5, 8), (float("nan"), 2), (None, 5), (float("nan"), 4)]
+    df = spark.createDataFrame(rows, "k double, v long").repartition(parts)
+    expected = bag([(float("nan"), 7), (0.5, 8), (None, 5)])
+    assert bag(reduce_with(spark, df, "k", "v", module_file, "xor").collect()) == expected
+    assert bag(aggregate_with(spark, df, "k", "v", module_file, "total", combine=True).collect()) == expected
+    assert bag(aggregate_with(spark, df, "k", "v", TALLY_OPS, "total").collect()) == expected
+
+
+def test_table_function_sees_whole_groups(spark, tmp):
+    """Made-up rows: a hot key, a null key, keys with one value or only nulls."""
+    path = os.path.join(tmp, "spans.py")
+    with open(path, "w") as f:
+        f.write("def gaps(values, counts):\n    yield int(counts.sum()), None\n    yield from zip(values[:-1].tolist(), values[1:].tolist())\n")
+    rows = [("hot", i % 5) for i in range(900)] + [(None, 3), (None, 1), ("one", 7), ("nulls", None), ("hot", None)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(7)
+    expected = [("hot", 900, None), *(("hot", i, i + 1) for i in range(4)), (None, 2, None), (None, 1, 3), ("one", 1, None)]
+    assert bag(table_with(spark, df, "k", "v", path, "gaps", "a long, b long").collect()) == bag(expected)
+    with pytest.raises(Exception, match="no attribute"):
+        table_with(spark, df, "k", "v", path, "missing", "a long, b long").collect()
