@@ -11,12 +11,17 @@ meet again, which sets the new shift.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Mapping
 from functools import lru_cache
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keytally.llm.common import add_columns
 from keytally.llm.pieces import SPACE
@@ -124,107 +129,106 @@ def token_pair(left_definition: str, right_model: bytes) -> TokenPair:
     return TokenPair(left_definition, right_model)
 
 
-ALIGNED = "left_ids array<int>, right_ids array<int>, left_cuts array<int>, right_cuts array<int>"
+class Alignment(NamedTuple):
+    """The tokens of one text on either side, and the positions of those that end together.
 
+    Group k holds the tokens after cut k-1 up to cut k on either side."""
 
-def align_tokens(df: DataFrame, left_file: str, right_file: str, text: str = "text") -> DataFrame:
-    """Adds ``left_ids`` and ``right_ids``, the tokens of each whole text with a space in
-    front, and ``left_cuts`` and ``right_cuts``, the positions of those that end together.
+    left_ids: np.ndarray
+    right_ids: np.ndarray
+    left_cuts: np.ndarray
+    right_cuts: np.ndarray
 
-    ``left_file`` defines a byte-level BPE tokenizer, ``right_file`` is a SentencePiece
-    model, which adds the space itself.  Group k holds the tokens after cut k-1 up to cut
-    k on either side.  Texts that are null or empty, or that a side's tokens do not spell
-    exactly, have no tokens.  Columns of ``df`` with one of these names are replaced."""
-    with open(left_file, encoding="utf-8") as f:
-        definition = f.read()
-    with open(right_file, "rb") as f:
-        model = f.read()
-    at = df.columns.index(text)
+    def links(self) -> np.ndarray:
+        """The id pairs of tokens that end together: left id times 2**32 plus right id."""
+        return (self.left_ids[self.left_cuts].astype(np.int64) << 32) | self.right_ids[self.right_cuts]
 
-    def make(batch: pa.RecordBatch) -> list[pa.Array]:
-        pair = token_pair(definition, model)
-        rows = []
-        for text in batch.column(at).to_pylist():
-            left, right = pair.encode(text or "")
-            ends = np.cumsum(pair.left_sizes[left]), np.cumsum(pair.right_sizes[right])
-            rows.append((left, right, *meeting_tokens(*ends)))
-        return [_lists(column) for column in zip(*rows)] if rows else [_lists([])] * 4
+    def groups(self) -> str:
+        """All groups in decimal, such as ``4,7|5;9|1,2``."""
+        ours, theirs = self.left_cuts, self.right_cuts
+        if not len(ours):
+            return ""
+        # A token stands after those of its own side and the groups of the other side that come before it.
+        ours_in, theirs_in = np.diff(ours, prepend=-1), np.diff(theirs, prepend=-1)
+        sizes = len(self.left_ids), len(self.right_ids)
+        numbers, marks = np.empty(sum(sizes), np.int32), np.zeros(sum(sizes), np.int32)
+        numbers[np.arange(sizes[0]) + np.repeat(theirs + 1 - theirs_in, ours_in)] = self.left_ids
+        numbers[np.arange(sizes[1]) + np.repeat(ours + 1, theirs_in)] = self.right_ids
+        marks[ours + theirs + 1 - theirs_in] = 1
+        marks[ours + theirs + 1] = 2
+        spelled = _numerals(1 << int(numbers.max()).bit_length())
+        return "".join([spelled[i] for i in (numbers * 3 + marks).tolist()])[:-1]
 
-    return add_columns(df, make, ALIGNED)
 
+@lru_cache(maxsize=2)
+def _numerals(count: int) -> list[str]:
+    """Each number below ``count`` in decimal with each of the three marks behind it."""
+    return [f"{i}{mark}" for i in range(count) for mark in ",|;"]
 
-def _lists(rows) -> pa.Array:
-    offsets = np.zeros(len(rows) + 1, np.int32)
-    np.cumsum([len(r) for r in rows], out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.int32)))
 
+#: Columns that ``align_tokens`` adds by default: the type of each, and its value for an alignment.
+ALIGNED = {name: ("array<int>", attrgetter(name)) for name in Alignment._fields}
 
-def _rows(column: pa.Array) -> list[np.ndarray]:
-    """The lists of a column without nulls."""
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    return np.split(values, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))[:-1])
 
+def align_tokens(
+    df: DataFrame,
+    left_file: str,
+    right_file: str,
+    text: str = "text",
+    columns: Mapping[str, tuple[str, Callable[[Alignment], object]]] = ALIGNED,
+    keep_text: bool = True,
+) -> DataFrame:
+    """Adds what the tokens of each whole text, with a space in front, have in common.
 
-def describe_groups(aligned: DataFrame) -> DataFrame:
-    """Adds ``links``, the id pairs of tokens that end together (left id times 2**32 plus
-    right id), and ``groups``, all groups in decimal such as ``4,7|5;9|1,2``."""
-    at = [aligned.columns.index(c) for c in ("left_ids", "right_ids", "left_cuts", "right_cuts")]
+    ``left_file`` defines a byte-level BPE tokenizer, ``right_file`` is a SentencePiece
+    model, which adds the space itself.  ``columns`` gives the type of each added column
+    and the function that derives it from the text's ``Alignment``, so that only what is
+    needed leaves the worker.  Texts that are null or empty, or that a side's tokens do
+    not spell exactly, have no tokens.  Columns of ``df`` with an added name are replaced."""
+    with open(left_file, encoding="utf-8") as f:
+        definition = f.read()
+    with open(right_file, "rb") as f:
+        model = f.read()
+    at = df.columns.index(text)
+    ddl = ", ".join(f"`{name}` {kind}" for name, (kind, _) in columns.items())
+    types = [f.type for f in to_arrow_schema(StructType.fromDDL(ddl))]
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
-        links, groups = [], []
-        for left, right, ours, theirs in zip(*(_rows(batch.column(i)) for i in at)):
-            links.append((left[ours].astype(np.int64) << 32) | right[theirs])
-            groups.append(_spell_groups(left, right, ours, theirs))
-        ends = np.cumsum([0, *map(len, links)]).astype(np.int32)
-        values = np.concatenate([*links, np.zeros(0, np.int64)])
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(groups, pa.string())]
-
-    return add_columns(aligned, make, "links array<long>, groups string")
-
-
-def _spell_groups(left: np.ndarray, right: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> str:
-    """All groups in decimal: commas within a side, a bar between them, semicolons between groups."""
-    if not len(ours):
-        return ""
-    # A token stands after those of its own side and the groups of the other side that come before it.
-    ours_in, theirs_in = np.diff(ours, prepend=-1), np.diff(theirs, prepend=-1)
-    numbers, marks = np.empty(len(left) + len(right), np.int32), np.zeros(len(left) + len(right), np.int32)
-    numbers[np.arange(len(left)) + np.repeat(theirs + 1 - theirs_in, ours_in)] = left
-    numbers[np.arange(len(right)) + np.repeat(ours + 1, theirs_in)] = right
-    marks[ours + theirs + 1 - theirs_in] = 1
-    marks[ours + theirs + 1] = 2
-    spelled = _numerals(1 << int(numbers.max()).bit_length())
-    return "".join([spelled[i] for i in (numbers * 3 + marks).tolist()])[:-1]
-
+        pair = token_pair(definition, model)
+        found = [[] for _ in columns]
+        for row in batch.column(at):
+            left, right = pair.encode(row.as_py() or "")
+            cuts = meeting_tokens(np.cumsum(pair.left_sizes[left]), np.cumsum(pair.right_sizes[right]))
+            aligned = Alignment(left, right, *cuts)
+            for values, (_, derive) in zip(found, columns.values()):
+                values.append(derive(aligned))
+        return [pa.array(values, kind) for values, kind in zip(found, types)]
 
-@lru_cache(maxsize=2)
-def _numerals(count: int) -> list[str]:
-    """Each number below ``count`` in decimal with each of the three marks behind it."""
-    return [f"{i}{mark}" for i in range(count) for mark in ",|;"]
+    return add_columns(df, make, ddl, without=() if keep_text else (text,))
 
 
-def link_counts(described: DataFrame) -> DataFrame:
-    """How often each id pair is linked in all texts: ``link``, ``count`` and ``best``,
+def link_counts(aligned: DataFrame, links: str = "links") -> DataFrame:
+    """How often each id pair of the column ``links`` occurs in all texts: ``link``, ``count`` and ``best``,
     whether no other left token is linked to its right token more often.
 
     One side of a link spells the end of the other.  A token of n bytes has n endings,
     so there are at most as many pairs as both vocabularies have bytes: some hundred
     thousand, however large the corpus."""
-    counts = described.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("count"))
+    counts = aligned.select(F.explode(links).alias("link")).groupBy("link").agg(F.count("*").alias("count"))
     same_right = Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF))
     return counts.withColumn("best", F.col("count") == F.max("count").over(same_right))
 
 
-def score_links(described: DataFrame, counts: DataFrame) -> DataFrame:
+def score_links(aligned: DataFrame, counts: DataFrame, links: str = "links") -> DataFrame:
     """Adds ``n_best``, how many links of a text are the best of their right token, and
     ``count_sum``, the sum of all its links' counts.
 
     The counts go to every worker; ``link_counts`` says why they are few."""
     found = counts.orderBy("link").toArrow()
-    table = described.sparkSession.sparkContext.broadcast(
+    table = aligned.sparkSession.sparkContext.broadcast(
         tuple(found[c].to_numpy() for c in ("link", "count", "best"))
     )
-    at = described.columns.index("links")
+    at = aligned.columns.index(links)
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
         known, count, best = table.value
@@ -237,4 +241,4 @@ def score_links(described: DataFrame, counts: DataFrame) -> DataFrame:
             sums.append(pa.array(np.diff(running[ends], prepend=0)))
         return sums
 
-    return add_columns(described, make, "n_best long, count_sum long")
+    return add_columns(aligned, make, "n_best long, count_sum long")

@@ -3,7 +3,7 @@ sums and connected components."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +62,16 @@ def add_columns(
     make: Callable[[pa.RecordBatch], list[pa.Array]],
     added: str,
     after: Callable[[], None] = lambda: None,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """``df`` with the columns declared in ``added``, computed batch by batch in Python.
 
     A column of ``df`` that bears one of the new names is replaced.  ``after`` runs on the
-    worker when a task ends, to free what ``make`` keeps between batches."""
+    worker when a task ends, to free what ``make`` keeps between batches.  Columns named in
+    ``without`` are inputs only."""
     new = StructType.fromDDL(added)
     # The inputs may be among the replaced columns, so all are sent and only some return.
-    taken = {f.name.lower() for f in new}
+    taken = {name.lower() for name in (*new.names, *without)}
     kept = [i for i, f in enumerate(df.schema) if f.name.lower() not in taken]
     schema = StructType([df.schema[i] for i in kept] + list(new))
 

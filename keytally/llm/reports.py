@@ -6,6 +6,7 @@ kept bytes, spans, extracted texts) to counts and digests per row.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -134,22 +135,17 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    found = alignment.describe_groups(alignment.align_tokens(load(spark, data_dir, "documents").select("doc_id", "text"), *files))
-    digest = F.when(F.size("links") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    size = lambda column: F.size(column).cast("long")
-    described = stored(
-        found.select(
-            "doc_id",
-            size("left_ids").alias("n_a"),
-            size("right_ids").alias("n_b"),
-            size("left_cuts").alias("n_groups"),
-            size("links").alias("n_links"),
-            digest.alias("groups_sha256"),
-            "links",
-        ),
-        "aligned",
-    )
-    return alignment.score_links(described, alignment.link_counts(described)).drop("links")
+    columns = {
+        "n_a": ("long", lambda a: len(a.left_ids)),
+        "n_b": ("long", lambda a: len(a.right_ids)),
+        "n_groups": ("long", lambda a: len(a.left_cuts)),
+        "links": ("array<long>", lambda a: a.links()),
+        "groups_sha256": ("string", lambda a: hashlib.sha256(a.groups().encode()).hexdigest() if len(a.left_ids) else ""),
+    }
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = stored(alignment.align_tokens(docs, *files, columns=columns, keep_text=False), "aligned")
+    scored = alignment.score_links(aligned, alignment.link_counts(aligned))
+    return scored.withColumn("n_links", F.size("links").cast("long")).drop("links")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from keytally.llm.alignment import align_tokens, describe_groups, link_counts, meeting_tokens, score_links
+from keytally.llm.alignment import ALIGNED, align_tokens, link_counts, meeting_tokens, score_links
 
 ODD = [None, "", " ", "  two  spaces ", "a▁mark", "😀 é ½ 梦", "<|endoftext|> </s> <0x41>", "\0\x1f\x85", "tab\tline\r\n\n", "x" * 3000, "the cat. " * 400]
 
@@ -70,8 +70,9 @@ def test_texts_equal_the_libraries(spark):
     # One column already has the name of an added one.
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("links", F.lit("x")).repartition(4)
     files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
-    described = describe_groups(align_tokens(frame, *files)).persist()
-    scored = score_links(described, link_counts(described)).select("doc_id", "groups", F.size("links"), "n_best", "count_sum")
+    columns = ALIGNED | {"links": ("array<long>", lambda a: a.links()), "groups": ("string", lambda a: a.groups())}
+    aligned = align_tokens(frame, *files, columns=columns).persist()
+    scored = score_links(aligned, link_counts(aligned)).select("doc_id", "groups", F.size("left_cuts"), "n_best", "count_sum")
     assert [tuple(r)[1:] for r in scored.orderBy("doc_id").collect()] == expected([t or "" for t in texts])
-    nothing = describe_groups(align_tokens(frame.limit(0), *files))
+    nothing = align_tokens(frame.limit(0), *files, columns=columns)
     assert score_links(nothing, link_counts(nothing)).count() == 0
