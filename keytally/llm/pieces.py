@@ -165,6 +165,13 @@ def _read(path: str) -> bytes:
         return f.read()
 
 
+def _id_lists(rows: list[bytes]) -> pa.Array:
+    """Packed ids as one list per row."""
+    offsets = np.zeros(len(rows) + 1, np.int32)
+    np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
 def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids", end: bool = True) -> DataFrame:
     """Adds ``ids``: the ids of each whole ``text``, with the end id unless ``end`` is false.
 
@@ -175,14 +182,34 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str =
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
         m = piece_model(model)
         tail = np.int32(m.end).tobytes() if end else b""
-        rows = [m.encode(t or "") + tail for t in batch.column(at).to_pylist()]
-        offsets = np.zeros(len(rows) + 1, np.int32)
-        np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))]
+        return [_id_lists([m.encode(t or "") + tail for t in batch.column(at).to_pylist()])]
 
     return add_columns(df, make, f"`{ids}` array<int>", after=lambda: piece_model(model).forget())
 
 
+def recode_pieces(df: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """Replaces each whole ``text`` by ``ids``, with the end id, and what these stand for:
+    ``decoded``, the text they decode to, and ``id_text``, the ids in decimal, joined by spaces.
+
+    The same as ``encode_pieces`` followed by ``decode_pieces``, in one pass over the rows, so
+    that a task needs one Python worker and one copy of the model."""
+    model, at = _read(model_file), df.columns.index(text)
+
+    def make(batch: pa.RecordBatch) -> list[pa.Array]:
+        m = piece_model(model)
+        tail = np.int32(m.end).tobytes()
+        packed, decoded, decimal = [], [], []
+        for value in batch.column(at):
+            packed.append(m.encode(value.as_py() or "") + tail)
+            ids = np.frombuffer(packed[-1], np.int32).tolist()
+            decoded.append(m.decode(ids))
+            decimal.append(" ".join([m.decimal[i] for i in ids]))
+        return [_id_lists(packed), pa.array(decoded, pa.string()), pa.array(decimal, pa.string())]
+
+    added = "ids array<int>, decoded string, id_text string"
+    return add_columns(df, make, added, after=lambda: piece_model(model).forget(), without=[text])
+
+
 def decode_pieces(
     df: DataFrame, model_file: str, ids: str = "ids", text: str = "decoded", id_text: str | None = None
 ) -> DataFrame:

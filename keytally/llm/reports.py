@@ -31,8 +31,7 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as digests."""
     model = tokenizer_file("piece_bpe_32k.model")
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    coded = pieces.encode_pieces(docs, model).drop("text")
-    return pieces.decode_pieces(coded, model, id_text="id_text").select(
+    return pieces.recode_pieces(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.col("id_text").cast("binary"), 256).alias("ids_sha256"),
