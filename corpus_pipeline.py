@@ -46,8 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with the end id, and the number of characters they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = pieces.encode_pieces(docs.select("doc_id", "source", "text"), model).drop("text")
-    return pieces.decode_pieces(coded, model).select(
+    return pieces.recode_pieces(docs.select("doc_id", "source", "text"), model).select(
         "doc_id", "source", "ids", F.size("ids").alias("n_tokens"), F.length("decoded").alias("n_chars")
     )
 
