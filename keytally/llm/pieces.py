@@ -72,7 +72,7 @@ class PieceModel:
         self.split = not across
         self.stretches = re.compile("(?s).+" if across else " *[^ \n]+| +|\n")
         self.compatible = Remembered()  # by both tokens, joined by a zero character
-        self.known = Remembered()  # packed ids by word, see word_ids
+        self.known = Remembered(160 << 20)  # packed ids by word, see word_ids
 
     def forget(self) -> None:
         self.compatible.forget()

@@ -8,15 +8,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm import alignment, mixing, neighbours, pages, pieces, repeats, search, secrets, simhash, tokenfiles, toxicity, warc
-from keytally.llm.common import add_columns, stored
+from keytally.llm.common import stored
 from keytally.llm.vectors import usable
 from keytally.plans.data import load
 from keytally.session import work_path
@@ -77,16 +74,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents' token ids to flat files and reads back where each one lies."""
     manifest = tokenfiles.write_tokens(load(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    read = tokenfiles.read_tokens(manifest)
-
-    def checksums(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids = batch.column(2)
-        values = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-        ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)).tolist()
-        return [pa.array([zlib.crc32(values[a:b]) for a, b in zip([0, *ends], ends)], pa.int64()), ids.value_lengths().cast(pa.int64())]
-
-    return add_columns(read, checksums, "ids_crc32 long, n_tokens long").select(
-        F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32"
+    return tokenfiles.read_tokens(manifest).select(
+        F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), F.col("crc32").alias("ids_crc32")
     )
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ class WordEncoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids("a \n b") != ids("a") + ids("b"):
             raise ValueError("the tokenizer must drop white space between words")
-        self.known = Remembered()
+        self.known = Remembered(96 << 20)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
@@ -120,7 +122,8 @@ def write_tokens(
 
 def read_tokens(manifest: DataFrame) -> DataFrame:
     """One row per document from token files: ``key`` (-1 if it had none), ``start``, the
-    number of ids before it in the corpus, and ``ids``."""
+    number of ids before it in the corpus, ``ids``, and ``crc32``, the checksum of these as
+    little-endian unsigned 32-bit integers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,15 +136,18 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                     last = max(first + 1, int(np.searchsorted(ends, base + (1 << 21), "right")))
                     stop = ends[first:last]
                     offsets = np.concatenate([[0], stop - base]).astype(np.int32)
+                    values = ids[base : int(stop[-1])].astype("<u4")
+                    sums = [zlib.crc32(values[a:b]) for a, b in pairwise(offsets.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(np.array(keys[first:last])),
                             pa.array(row["start"] + base + offsets[:-1].astype(np.int64)),
-                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[base : int(stop[-1])].astype(np.int32))),
+                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int32))),
+                            pa.array(sums, pa.int64()),
                         ],
-                        names=["key", "start", "ids"],
+                        names=["key", "start", "ids", "crc32"],
                     )
                     first = last
 
     files = manifest.repartition(max(1, manifest.count()))
-    return map_batches(files, read, "key long, start long, ids array<int>")
+    return map_batches(files, read, "key long, start long, ids array<int>, crc32 long")
