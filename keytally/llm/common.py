@@ -21,8 +21,8 @@ SLICE_BYTES = 8 << 20
 class Remembered(dict):
     """Results by string; ``trim`` forgets them all once they take more than ``limit`` bytes."""
 
-    #: What an entry takes beside its characters: the objects' headers and its place in the table.
-    ENTRY = 200
+    #: What an entry takes beside its characters, as measured: the objects' headers and its place in the table.
+    ENTRY = 140
 
     def __init__(self, limit: int = 32 << 20):
         self.limit, self.held = limit, 0
@@ -33,11 +33,8 @@ class Remembered(dict):
 
     def trim(self) -> None:
         if self.held > self.limit:
-            self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.held = 0
+            self.clear()
+            self.held = 0
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,13 +58,11 @@ def add_columns(
     df: DataFrame,
     make: Callable[[pa.RecordBatch], list[pa.Array]],
     added: str,
-    after: Callable[[], None] = lambda: None,
     without: Sequence[str] = (),
 ) -> DataFrame:
     """``df`` with the columns declared in ``added``, computed batch by batch in Python.
 
-    A column of ``df`` that bears one of the new names is replaced.  ``after`` runs on the
-    worker when a task ends, to free what ``make`` keeps between batches.  Columns named in
+    A column of ``df`` that bears one of the new names is replaced.  Columns named in
     ``without`` are inputs only."""
     new = StructType.fromDDL(added)
     # The inputs may be among the replaced columns, so all are sent and only some return.
@@ -76,12 +71,9 @@ def add_columns(
     schema = StructType([df.schema[i] for i in kept] + list(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        try:
-            for batch in batches:
-                columns = [batch.column(i) for i in kept] + make(batch)
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-        finally:
-            after()
+        for batch in batches:
+            columns = [batch.column(i) for i in kept] + make(batch)
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return map_batches(df, run, schema)
 

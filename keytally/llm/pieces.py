@@ -72,11 +72,7 @@ class PieceModel:
         self.split = not across
         self.stretches = re.compile("(?s).+" if across else " *[^ \n]+| +|\n")
         self.compatible = Remembered()  # by both tokens, joined by a zero character
-        self.known = Remembered(160 << 20)  # packed ids by word, see word_ids
-
-    def forget(self) -> None:
-        self.compatible.forget()
-        self.known.forget()
+        self.known = Remembered(96 << 20)  # packed ids by word, see word_ids
 
     def merge(self, text: str) -> list[str]:
         """Plain BPE: join the best-scored neighbouring pair, the leftmost on ties, until none is a piece."""
@@ -184,7 +180,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str =
         tail = np.int32(m.end).tobytes() if end else b""
         return [_id_lists([m.encode(t or "") + tail for t in batch.column(at).to_pylist()])]
 
-    return add_columns(df, make, f"`{ids}` array<int>", after=lambda: piece_model(model).forget())
+    return add_columns(df, make, f"`{ids}` array<int>")
 
 
 def recode_pieces(df: DataFrame, model_file: str, text: str = "text") -> DataFrame:
@@ -207,7 +203,7 @@ def recode_pieces(df: DataFrame, model_file: str, text: str = "text") -> DataFra
         return [_id_lists(packed), pa.array(decoded, pa.string()), pa.array(decimal, pa.string())]
 
     added = "ids array<int>, decoded string, id_text string"
-    return add_columns(df, make, added, after=lambda: piece_model(model).forget(), without=[text])
+    return add_columns(df, make, added, without=[text])
 
 
 def decode_pieces(

@@ -38,7 +38,7 @@ class WordEncoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids("a \n b") != ids("a") + ids("b"):
             raise ValueError("the tokenizer must drop white space between words")
-        self.known = Remembered(96 << 20)
+        self.known = Remembered(224 << 20)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
@@ -106,7 +106,6 @@ def write_tokens(
                 for chunk in values:
                     out.write(chunk.astype("<i8").tobytes())
         count = sum(map(len, ends))
-        encoder.known.forget()
         if count:
             yield pa.RecordBatch.from_pydict(
                 {"part": [part], "path": [name], "dtype": [encoder.dtype.str], "documents": [count], "ids": [total]}
