@@ -148,8 +148,8 @@ def mixed_texts(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
     sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), count_words(text).alias("size")), "sizes")
     _, drawn = mix(sized, **options)
-    taken = drawn.groupBy("key", "round").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_taken"))
-    joined = docs.join(taken.withColumnRenamed("key", "_key"), docs[key] == F.col("_key")).drop("_key", "round")
+    taken = drawn.groupBy("key", F.col("round").alias("_round")).agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_taken"))
+    joined = docs.join(taken.withColumnRenamed("key", "_key"), docs[key] == F.col("_key")).drop("_key", "_round")
     at, cuts, word = docs.columns.index(text), len(docs.columns), re.compile(WORD)
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
