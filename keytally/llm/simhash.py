@@ -4,8 +4,9 @@ A fingerprint has a bit set where more than half of a text's shingle hashes have
 it.  Pairs within the allowed distance are found with vantage-point trees.  A tree
 over a small sample splits all fingerprints into shards by their distance to the
 vantage points; a fingerprint near a boundary also visits the shards across it, as
-the triangle inequality allows partners there.  Each shard then splits itself
-further by the same rule until its parts are small enough to compare directly.
+the triangle inequality allows partners there.  A shard's own fingerprints and its
+visitors come in bounded blocks, every two of which meet in a task.  There they split
+further by the same rule until the parts are small enough to compare directly.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from keytally.llm.common import add_columns, components, group_links, map_batches, merge_labels, stored
 from keytally.operators.shipping import ship_library
 
-#: Distinct fingerprints that one shard is meant to own.
-SHARD = 25_000
+#: Distinct fingerprints that one shard is meant to own, and those that meet its own at once.
+SHARD, MET = 25_000, 200_000
 #: Fingerprints sampled to place the vantage points: one in eight, this many at most.
 SAMPLE = 20_000
 #: Comparisons done at once.
@@ -116,6 +117,20 @@ def visits(nodes: list, points: np.ndarray, reach: int) -> Iterator[tuple[int, n
             stack.append((child, who[near], (own & inside)[near]))
 
 
+def meetings(points: np.ndarray, own: np.ndarray, owners: int, guests: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Deals what visits a shard into ``owners`` blocks of its own points and ``guests`` blocks of all.
+
+    For every two blocks: their number, the points that meet there, and which of those the
+    shard's block owns.  Each owned point meets every point once at least."""
+    mixed = points * np.uint64(0x9E3779B97F4A7C15)
+    owner, guest = (mixed >> np.uint64(40)) % np.uint64(owners), (mixed >> np.uint64(16) & np.uint64(0xFFFFFF)) % np.uint64(guests)
+    for a in range(owners):
+        mine = own & (owner == a)
+        for b in range(guests):
+            here = np.flatnonzero(mine | (guest == b))
+            yield a * guests + b, here, mine[here]
+
+
 def link_shard(points: np.ndarray, own: np.ndarray, reach: int) -> np.ndarray:
     """Groups of ``points`` connected by links that start at an owned point."""
     label = np.arange(len(points))
@@ -148,23 +163,36 @@ def link_fingerprints(prints: DataFrame, reach: int) -> DataFrame:
     sample = rows.select("fingerprint").limit(2 * SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64) if leaves > 1 else np.array([], np.int64)
     nodes = plant(np.sort(sample).view(np.uint64), leaves) if leaves > 1 else []
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+            rows = [{"shard": shard, "own": int(own.sum()), "met": len(who)} for shard, who, own in visits(nodes, points, reach)]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    # One small record per shard; there are at most as many shards as sampled fingerprints.
+    sizes = map_batches(prints.select("fingerprint"), tally, "shard long, own long, met long").groupBy("shard").agg(F.sum("own"), F.sum("met"))
+    blocks = {shard: (-(-own // (2 * SHARD)) or 1, -(-met // MET)) for shard, own, met in sizes.collect()}
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy(zero_copy_only=False)
             ids = batch.column(1).to_numpy(zero_copy_only=False)
             for shard, who, own in visits(nodes, points.view(np.uint64), reach):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(who), shard)), pa.array(points[who]), pa.array(ids[who]), pa.array(own)],
-                    names=["shard", "fingerprint", "node", "own"],
-                )
+                for block, here, mine in meetings(points[who].view(np.uint64), own, *blocks[shard]):
+                    at = who[here]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), shard)), pa.array(np.full(len(at), block)), pa.array(points[at]), pa.array(ids[at]), pa.array(mine)],
+                        names=["shard", "block", "fingerprint", "node", "own"],
+                    )
 
     def link(group: pa.Table) -> pa.Table:
         points = group["fingerprint"].to_numpy().view(np.uint64)
         return group_links(group["node"].to_numpy(), link_shard(points, group["own"].to_numpy(), reach))
 
     ship_library(prints.sparkSession)
-    routed = map_batches(prints.select("fingerprint", "node"), route, "shard long, fingerprint long, node long, own boolean")
-    return routed.groupBy("shard").applyInArrow(link, "a long, b long")
+    routed = map_batches(prints.select("fingerprint", "node"), route, "shard long, block long, fingerprint long, node long, own boolean")
+    return routed.groupBy("shard", "block").applyInArrow(link, "a long, b long")
 
 
 def near_copies(
