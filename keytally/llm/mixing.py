@@ -1,8 +1,8 @@
 """Mixing sources to target weights, in fixed-length blocks of words.
 
 Each source's documents form one stream of words, cut into blocks.  Every output
-shard draws how many blocks it takes from each source; a source's draws are
-numbered through, and a pseudorandom permutation of its block numbers says which
+shard draws how many blocks it takes from each source, in the task that makes the
+shard; a source's draws are numbered through, and a pseudorandom permutation of its block numbers says which
 block each draw takes, so that no block comes again before all others have come.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from keytally.llm.common import add_columns, map_batches, running_offsets, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words per block, and blocks per output shard.
-BLOCK, SHARD = 32, 8192
+#: Words per block, blocks per output shard on average, and shards made by one task.
+BLOCK, SHARD, SHARDS = 32, 8192, 64
 
 
 @dataclass
@@ -51,17 +51,29 @@ def set_targets(sources: list[Source], weights: tuple[float, ...], cap: float) -
             del open_[i]
 
 
-def draw_counts(draws: np.ndarray, shard: int, seed: int) -> Iterator[np.ndarray]:
-    """Blocks that each output shard takes per source: multinomial draws by what the
-    sources still have to give, so that all shards together take exactly ``draws``."""
-    rng, left = np.random.default_rng(seed), draws.copy()
-    while (total := left.sum()) > 0:
-        size = min(shard, total)
-        counts = np.minimum(rng.multinomial(size, left / total), left)
-        for i in np.argsort(-(left - counts), kind="stable"):  # what a source lacks, others give
-            counts[i] += min(size - counts.sum(), left[i] - counts[i])
-        left -= counts
-        yield counts
+def draw_counts(
+    draws: np.ndarray, shards: int, seed: int, first: int, last: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """What the output shards from ``first`` to before ``last`` take from each source.
+
+    Every source's ``draws`` fall on all ``shards`` by a multinomial draw.  It is made by
+    halving the shards again and again, each half taking a binomial share, so that every
+    task finds the same counts for its shards without those of the others.  Gives per shard
+    the sources it takes from, how many draws of theirs went to earlier shards, and how many it takes."""
+    some = np.flatnonzero(draws)
+    stack = [(0, shards, some, np.zeros(len(some), np.int64), draws[some])]
+    while stack:
+        low, high, who, given, n = stack.pop()
+        if high <= first or low >= last:
+            continue
+        if high - low == 1:
+            yield low, who, given, n
+            continue
+        middle = (low + high) // 2
+        left = np.random.default_rng([seed, low, high]).binomial(n, (middle - low) / (high - low))
+        for a, b, before, own in ((middle, high, given + left, n - left), (low, middle, given, left)):
+            some = own > 0
+            stack.append((a, b, who[some], before[some], own[some]))
 
 
 def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -114,25 +126,24 @@ def mix(
         F.greatest(F.col("block") * block - F.col("offset"), F.lit(0)).alias("first"),
         F.least((F.col("block") + 1) * block - F.col("offset"), F.col("size")).alias("last"),
     )
-    plan, given = [], np.zeros(len(sources), np.int64)
-    for shard, counts in enumerate(draw_counts(np.array([s.draws for s in sources], np.int64), SHARD, seed)):
-        plan += [(shard, i, int(given[i]), int(n), sources[i].blocks) for i, n in enumerate(counts) if n]
-        given += counts
-    slots = spark.createDataFrame(plan, "shard int, number int, given long, n long, blocks long").select(
-        "shard", "number", "blocks", F.explode(F.expr("sequence(given, given + n - 1)")).alias("slot")
-    )
+    draws, sizes = (np.array([getattr(s, name) for s in sources], np.int64) for name in ("draws", "blocks"))
+    shards = -(-int(draws.sum()) // SHARD)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            number, blocks, slot = (b.column(i).to_numpy(zero_copy_only=False) for i in (1, 2, 3))
-            turn = slot // blocks
-            chosen = permute(slot % blocks, blocks, (number + 1000003 * turn + seed).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), b.column(3), pa.array(turn), pa.array(chosen)],
-                names=["shard", "number", "slot", "round", "block"],
-            )
-
-    chosen = map_batches(slots, choose, "shard int, number int, slot long, round long, block long")
+            wanted = b.column(0).to_numpy()
+            for shard, who, given, n in draw_counts(draws, shards, seed, wanted[0], wanted[-1] + 1) if len(wanted) else ():
+                number = np.repeat(who, n)
+                slot = np.arange(len(number)) + np.repeat(given - (np.cumsum(n) - n), n)
+                blocks = sizes[number]
+                turn = slot // blocks
+                chosen = permute(slot % blocks, blocks, (number + 1000003 * turn + seed).astype(np.uint64))
+                yield pa.RecordBatch.from_pydict(
+                    {"shard": np.full(len(number), shard), "number": number.astype(np.int32), "slot": slot, "round": turn, "block": chosen}
+                )
+
+    made = spark.range(0, shards, 1, max(1, -(-shards // SHARDS)))
+    chosen = map_batches(made, choose, "shard long, number int, slot long, round long, block long")
     drawn = chosen.join(pieces, ["number", "block"]).select(
         "shard", "slot", "round", "key", "first", (F.col("last") - F.col("first")).alias("words")
     )
