@@ -1,9 +1,11 @@
 """Credentials in whole texts: known patterns, and formats learned as automata.
 
 Patterns find assigned passwords and tokens, access keys and long hex strings.
-Further formats are learned from labelled example credentials: their prefix tree's
-states are merged wherever their continuations are statistically alike, which
-leaves one probabilistic automaton per format.  In every long run of credential
+Further formats are learned from labelled example credentials, which are made up for
+public formats and taken from the corpus itself for others: whatever follows a word like
+"token" there is labelled by it.  The examples' prefix tree's states are merged wherever
+their continuations are statistically alike, which leaves one probabilistic automaton per
+format.  So a credential is also found where no such word stands before it.  In every long run of credential
 characters, each place where a word starts is then scored by how much likelier a
 format makes what follows than chance does: names, paths and addresses often run
 into the credential.
@@ -14,11 +16,14 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from functools import lru_cache
 from math import log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keytally.llm.common import add_columns
 
@@ -47,6 +52,13 @@ FORMATS = {
 }
 
 
+#: Labelled credentials of a corpus that formats are learned from at most, those taken
+#: for one format at most, and those that make a format at least.
+LABELLED, TAUGHT, ALIKE = 5_000, 200, 20
+#: Characters by which a format without a fixed start can still be told from long words.
+HEXADECIMAL = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+
+
 def labelled_examples(each: int = 60) -> dict[str, list[str]]:
     """Made-up credentials of each public format, the same in every run."""
     rng = random.Random(7)
@@ -60,8 +72,8 @@ class FormatAutomaton:
     into the latest earlier one whose next characters and those after them are as
     frequent, within Hoeffding's bound; else it stays a state of its own."""
 
-    def __init__(self, examples: list[str], alpha: float = 1e-4):
-        self.alpha = alpha
+    def __init__(self, examples: list[str], alpha: float = 1e-4, least: int = LEAST):
+        self.alpha, self.least = alpha, least
         self.next: list[dict[str, int]] = [{}]
         self.hits: list[dict[str, int]] = [{}]
         self.ends = [0]
@@ -138,7 +150,7 @@ class FormatAutomaton:
             elif gain < GAIN:
                 return start
             state = self.next[state][text[at]]
-        return stop if stop - start >= LEAST and gain >= GAIN else start
+        return stop if stop - start >= self.least and gain >= GAIN else start
 
 
 @lru_cache(maxsize=1)
@@ -147,12 +159,37 @@ def formats() -> list[FormatAutomaton]:
     return [FormatAutomaton(examples) for examples in labelled_examples().values()]
 
 
+def learn_formats(df: DataFrame, text: str = "text") -> list[FormatAutomaton]:
+    """Automata of the formats that credentials labelled in the texts of ``df`` share.
+
+    Labelled are values of ``LEAST`` characters or more, letters and digits among them, that
+    follow a word such as "token".  ``LABELLED`` different ones are used at most, chosen by
+    hash, the same in every run.  They are of one format if they begin with the same four
+    characters or, without a common start, are hexadecimal numbers in the same case.  A
+    format needs ``ALIKE`` examples, and what it finds is as long as the shortest at least."""
+    pattern = F.lit(ASSIGN.pattern.replace("(?ai)", "(?i)"))
+    values = F.explode(F.regexp_extract_all(text, pattern, F.lit(2)))
+    known = df.select(values.alias("value")).where(
+        (F.length("value") >= LEAST) & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    )
+    rows = known.distinct().orderBy(F.xxhash64("value"), "value").limit(LABELLED).collect()
+    starts = Counter(r.value[:4] for r in rows)
+    alike: dict[str, list[str]] = defaultdict(list)
+    for r in rows:
+        if starts[r.value[:4]] >= ALIKE:
+            alike[r.value[:4]].append(r.value)
+        elif HEXADECIMAL.fullmatch(r.value):
+            alike["lower" if r.value.islower() else "upper"].append(r.value)
+    return [FormatAutomaton(v[:TAUGHT], least=min(map(len, v))) for v in alike.values() if len(v) >= ALIKE]
+
+
 #: Gain, in nats, from which a candidate counts as a credential: one chance in 3,000.
 GAIN = 8.0
 
 
-def find(text: str) -> list[tuple[int, int, int]]:
-    """All spans of a text as (start, kind's index, end), sorted."""
+def find(text: str, learned: Sequence[FormatAutomaton] = ()) -> list[tuple[int, int, int]]:
+    """All spans of a text as (start, kind's index, end), sorted; ``learned`` formats come
+    beside the public ones."""
     found = []
     lower = text.lower()
     if any(w in lower for w in WORDS):
@@ -163,7 +200,7 @@ def find(text: str) -> list[tuple[int, int, int]]:
     for m in CANDIDATE.finditer(text):
         stop = m.start() + len(m[0].rstrip("."))
         starts = [s.start() for s in START.finditer(text, m.start(), stop)]
-        for f in formats():
+        for f in (*formats(), *learned):
             end = 0
             for start in starts:
                 # Within a credential, a later start of the same format has the same end.
@@ -176,22 +213,22 @@ def find(text: str) -> list[tuple[int, int, int]]:
 def find_secrets(df: DataFrame, text: str = "text", out: str = "secrets") -> DataFrame:
     """Adds ``out``: every credential's kind, start and end (exclusive) in characters.
 
-    Spans are sorted by start, then kind; kinds may overlap.  Null and empty texts
-    have none."""
-    at = df.columns.index(text)
+    Formats are also learned from the texts themselves.  Spans are sorted by start, then
+    kind; kinds may overlap.  Null and empty texts have none."""
+    at, learned = df.columns.index(text), learn_formats(df, text)
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find(t or "")] for t in batch.column(at).to_pylist()]
+        rows = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find(t or "", learned)] for t in batch.column(at).to_pylist()]
         return [pa.array(rows, spans)]
 
     return add_columns(df, make, f"`{out}` {SPANS}")
 
 
-def redact(text: str, mark: str = "[secret]") -> str:
+def redact(text: str, learned: Sequence[FormatAutomaton] = (), mark: str = "[secret]") -> str:
     """``text`` with every credential replaced by ``mark``; overlapping ones by a single mark."""
     parts, done = [], 0
-    for start, _, end in find(text):
+    for start, _, end in find(text, learned):
         if start >= done:
             parts += [text[done:start], mark]
         done = max(done, end)
@@ -200,9 +237,9 @@ def redact(text: str, mark: str = "[secret]") -> str:
 
 def redact_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with the credentials in ``text`` replaced by a mark; nulls stay null."""
-    at, order = df.columns.index(text), df.columns
+    at, order, learned = df.columns.index(text), df.columns, learn_formats(df, text)
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([t and redact(t) for t in batch.column(at).to_pylist()], pa.string())]
+        return [pa.array([t and redact(t, learned) for t in batch.column(at).to_pylist()], pa.string())]
 
     return add_columns(df, make, f"`{text}` string").select(*[f"`{c}`" for c in order])
