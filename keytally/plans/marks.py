@@ -9,7 +9,7 @@ from keytally.operators.asof import join_valid
 from keytally.operators.tablefn import table_with
 from keytally.plans.data import load
 from keytally.plans.userfn import TALLY_OPS
-from keytally.session import fresh_database
+from keytally.session import fresh_database, stored
 from keytally.sources.layout import save_clustered
 from keytally.sources.tables import read_table
 
@@ -46,6 +46,24 @@ def marks_layout_two_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, db, "marks")
 
 
+def course_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of courses that share students: how many, and how much more often than chance (``lift``).
+
+    Students who take the same courses are counted together first, so a common choice of
+    courses adds its pairs once."""
+    marks = load(spark, data_dir, "course_marks").where("student_id is not null")
+    takes = stored(marks.select("student_id", "course").distinct(), "takes")
+    choices = takes.groupBy("student_id").agg(F.sort_array(F.collect_list("course")).alias("courses"))
+    common = choices.groupBy("courses").agg(F.count("*").alias("n"))
+    first = common.select("courses", "n", F.posexplode("courses").alias("at", "course_a"))
+    later = F.explode(F.slice("courses", F.col("at") + 2, F.size("courses")))
+    pairs = first.select("course_a", later.alias("course_b"), "n").groupBy("course_a", "course_b").agg(F.sum("n").alias("students"))
+    sizes, everyone = takes.groupBy("course").agg(F.count("*").alias("size")), takes.select("student_id").distinct().count()
+    size = lambda side: sizes.select(F.col("course").alias(f"course_{side}"), F.col("size").cast("double").alias(side))
+    lift = F.col("students") * F.lit(float(everyone)) / (F.col("a") * F.col("b"))
+    return pairs.join(size("a"), "course_a").join(size("b"), "course_b").select("course_a", "course_b", "students", lift.alias("lift"))
+
+
 # The same results stated in SQL (DuckDB, tables as views under their own names).
 MARKS_WITH_VALID_RECORD_SQL = """
 WITH marks AS (SELECT row_number() OVER () AS n, * FROM course_marks)
@@ -61,4 +79,16 @@ GRADE_CURVES_SQL = """
 SELECT course, mark, sum(n) OVER (PARTITION BY course ORDER BY mark) / sum(n) OVER (PARTITION BY course) AS share
 FROM (SELECT course, mark, count(*) AS n FROM course_marks WHERE mark IS NOT NULL GROUP BY course, mark)
 """
+COURSE_PAIRS_SQL = """
+WITH takes AS (SELECT DISTINCT student_id, course FROM course_marks WHERE student_id IS NOT NULL),
+sizes AS (SELECT course, count(*)::DOUBLE AS size FROM takes GROUP BY course),
+pairs AS (
+  SELECT a.course AS course_a, b.course AS course_b, count(*) AS students
+  FROM takes a JOIN takes b ON a.student_id = b.student_id AND encode(a.course) < encode(b.course)
+  GROUP BY a.course, b.course
+)
+SELECT course_a, course_b, students,
+       students * (SELECT count(DISTINCT student_id) FROM takes)::DOUBLE / (a.size * b.size) AS lift
+FROM pairs JOIN sizes a ON a.course = course_a JOIN sizes b ON b.course = course_b
+"""
 ALL_MARKS_SQL = "SELECT * FROM course_marks"

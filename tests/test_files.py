@@ -1,11 +1,13 @@
 import glob
 import gzip
 import os
+import random
 
 import pytest
 
 from keytally import cli
 from keytally.functions.text import SPACE, TAB
+from keytally.plans import files
 from keytally.plans.wordcount import count_words_to_folder, word_count_space_files, word_count_tab_files
 from keytally.sources.files import read_lines
 from keytally.sources.paths import check_apart, split_path_list
@@ -203,3 +205,25 @@ def test_all_spellings_of_a_place():
     check_apart("hdfs://nn:9000/w/t", spellings, default="hdfs://nn:8020")
     check_apart("file:/w/t", spellings, default="hdfs://nn:8020")
     check_apart("s3a://bucket/w/t", ["s3a://other/w/t"], default="s3a://bucket")
+
+
+def test_rebuilt_files_hold_their_lines_in_order(spark, tmp, monkeypatch):
+    monkeypatch.setattr(files, "STRETCH", 7)
+    numbers = [n for n in range(1, 60) if n not in (1, 7, 8, 9, 21)]
+    rows = [(path, n, f"{path} {n} old", 1) for path in ("/a/b=c", "/a/d") for n in numbers]
+    rows += [(path, n, " new " * (n % 3), 2) for path, n, _, _ in rows if n % 2] + rows[:9]
+    random.Random(1).shuffle(rows)
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string, ingested_at int").repartition(5)
+    current = files.current_lines(lines)
+    found = {(r.path, r.line_no): (r.line, r.missing) for r in current.collect()}
+    text = lambda path, n: " new " * (n % 3) if n % 2 else f"{path} {n} old"
+    gaps = [b - a - 1 for a, b in zip([0, *numbers], numbers)]
+    assert found == {(p, n): (text(p, n), gap) for p in ("/a/b=c", "/a/d") for n, gap in zip(numbers, gaps)}
+    for _ in range(2):  # the second run replaces the first
+        files.write_files(current, f"{tmp}/out")
+    folders = sorted(f for f in os.listdir(f"{tmp}/out") if f.startswith("path="))
+    assert len(folders) == 2
+    for path, folder in zip(("/a/b=c", "/a/d"), folders):
+        parts = sorted(f for f in os.listdir(f"{tmp}/out/{folder}") if f.startswith("part-"))
+        written = "".join(open(f"{tmp}/out/{folder}/{part}", newline="").read() for part in parts)
+        assert written == "".join(text(path, n) + "\n" for n in numbers)

@@ -59,6 +59,7 @@ PAIRS = [
     (marks.grade_curve_with_library, marks.GRADE_CURVES_SQL),
     (marks.marks_layout_two_filters, marks.ALL_MARKS_SQL),
     (files.files_written_together, files.FILES_WRITTEN_TOGETHER_SQL),
+    (files.rebuild_source_files, files.CURRENT_LINES_SQL),
     (wordstats.word_spelling_groups, wordstats.SPELLING_GROUPS_SQL),
 ]
 
@@ -86,6 +87,7 @@ def test_averages_and_weights(spark, odd_dir):
         (frequency.department_mark_averages, frequency.DEPARTMENT_MARK_AVERAGES_SQL),
         (wordstats.tf_idf_per_file, wordstats.TF_IDF_PER_FILE_SQL),
         (frequency.count_by_int_key, frequency.PAST_STUDENT_AGES_SQL),
+        (marks.course_pairs, marks.COURSE_PAIRS_SQL),
     ):
         assert rounded(job(spark, odd_dir).collect()) == rounded(duck(odd_dir, sql)), job.__name__
 

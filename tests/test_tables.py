@@ -3,10 +3,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from keytally.operators.project import conform, field_at, select_field
+from keytally.plans.archive import archive_students_job
 from keytally.plans.frequency import count_first_column_job, count_to_table_job, daily_counts_job
 from keytally.session import fresh_database
 from keytally.sources.tables import qualified, read_table, save_partitioned, table_location, write_table
 from tests.files_util import written
+from tests.util import bag
 
 # Made-up students for the tests.
 STUDENTS = [("ash", 1, 20), ("bo", 2, 21), ("ash", 3, 20), (None, 4, 9), ("cy", 5, 20)]
@@ -196,3 +198,16 @@ def test_failed_append_writes_nothing(spark, db):
     with pytest.raises(Exception, match="null key"):
         count_to_table_job(child, db, "late", "student_out")
     assert spark.read.schema("age int, cnt int").parquet(table_location(spark, db, "student_out")).count() == 0
+
+
+def test_archive_appends_new_rows_once(spark):
+    db = fresh_database(spark)
+    schema = "id long, name string, age int, remarks string"
+    students = [(1, "a", 20, "x"), (1, "a", 20, "y"), (2, None, 30, None), (3, "A", None, "no age"), (3, "A", None, "no age")]
+    spark.createDataFrame(students, schema).write.saveAsTable(f"{db}.student")
+    spark.createDataFrame([("old", 9, 50), ("old", 9, 50), (None, 2, 30)], "name string, id long, age int").write.saveAsTable(f"{db}.past")
+    spark.createDataFrame([], schema).write.saveAsTable(f"{db}.set_aside")
+    for _ in range(2):
+        archive_students_job(spark, db, "student", "past", "set_aside")
+        assert bag(spark.table(f"{db}.past").collect()) == bag([("old", 9, 50), ("old", 9, 50), (None, 2, 30), ("a", 1, 20)])
+        assert [tuple(r) for r in spark.table(f"{db}.set_aside").collect()] == [(3, "A", None, "no age")]
