@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from keytally.llm.common import add_columns, map_batches, running_offsets, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words per block, blocks per output shard on average, and shards made by one task.
-BLOCK, SHARD, SHARDS = 32, 8192, 64
+#: Words per block, and blocks per output shard on average.
+BLOCK, SHARD = 32, 8192
 
 
 @dataclass
@@ -142,9 +142,10 @@ def mix(
                     {"shard": np.full(len(number), shard), "number": number.astype(np.int32), "slot": slot, "round": turn, "block": chosen}
                 )
 
-    made = spark.range(0, shards, 1, max(1, -(-shards // SHARDS)))
+    made = spark.range(0, shards, 1, max(1, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))))
     chosen = map_batches(made, choose, "shard long, number int, slot long, round long, block long")
-    drawn = chosen.join(pieces, ["number", "block"]).select(
+    # Spark judges the draws by the few shards that they come from; both sides grow with the input.
+    drawn = chosen.hint("merge").join(pieces, ["number", "block"]).select(
         "shard", "slot", "round", "key", "first", (F.col("last") - F.col("first")).alias("words")
     )
     return sources, drawn
