@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from keytally.operators import phrases
+from keytally.operators import collocations, phrases
 from keytally.operators.asof import join_valid
 from keytally.operators.collocations import learn_phrases
 from keytally.operators.overlap import overlapping_pairs
@@ -152,6 +152,22 @@ def test_learned_phrases_equal_a_plain_version(spark):
     assert learn_phrases(spark.createDataFrame([], "tokens array<string>")).count() == 0
 
 
+def test_rounds_store_only_texts_in_which_they_join_a_pair(spark, monkeypatch):
+    written = []
+
+    def stored(frame, label):
+        made = collocations_stored(frame, label)
+        written.append(made.count() if "units" in made.columns else 0)
+        return made
+
+    collocations_stored = collocations.stored
+    monkeypatch.setattr(collocations, "stored", stored)
+    rows = [[f"x{i}", f"y{i}"] for i in range(200)] + [["new", "york", "times"]] * 20
+    found = learn_phrases(spark.createDataFrame([(r,) for r in rows], "tokens array<string>"))
+    assert [tuple(r) for r in found.collect()] == [("new york times", 20)]
+    assert sum(written) < 2 * 201
+
+
 def test_filters_on_either_column_skip_files(spark, small_dir):
     marks = spark.read.parquet(os.path.join(os.path.dirname(small_dir), "sf0.01", "course_marks.parquet"))
     db = fresh_database(spark)
