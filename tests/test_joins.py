@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from keytally.operators import collocations, phrases
+from keytally.operators import collocations, phrases, spelling
 from keytally.operators.asof import join_valid
 from keytally.operators.collocations import learn_phrases
 from keytally.operators.overlap import overlapping_pairs
@@ -97,16 +97,17 @@ def test_phrases_of_any_length(spark, tmp, monkeypatch):
     assert found == expected
 
 
+def close(a, b):
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
 def test_spellings_of_odd_words(spark):
     words = ["", "a", "b", "aa", "aab", "aaab", "ab", "ba", "é", "é", "😀", "😀a", "a" * 3000, "a" * 2999 + "b", "a" * 3001]
     counts = {w: 1 + i % 4 for i, w in enumerate(words)}
 
-    def close(a, b):
-        a, b = sorted((a, b), key=len)
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b)) == 1
-        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
-
     expected = []
     for w in words:
         near = [x for x in words if close(w, x)]
@@ -115,6 +116,24 @@ def test_spellings_of_odd_words(spark):
     assert bag(spelling_groups(frame).collect()) == bag(expected)
 
 
+def test_spellings_of_words_around_the_length_that_is_filtered(spark):
+    rng = random.Random(5)
+    words = {"".join(rng.choices("abc", k=rng.randint(spelling.LONG - 2, spelling.LONG + 4))) for _ in range(60)}
+    for w in sorted(words):
+        at = rng.randint(0, len(w))
+        words |= {w[:at] + "b" + w[at:], w[:at] + w[at + 1 :], w[:at] + "c" + w[at + 1 :]}
+    frame = spark.createDataFrame([(w, 1) for w in sorted(words)], "word string, cnt long")
+    found = {r.word: (r.neighbours, r.spelling) for r in spelling_groups(frame).collect()}
+    near = {w: [x for x in words if close(w, x)] for w in words}
+    assert found == {w: (len(near[w]), min([w, *near[w]])) for w in words}
+
+
+def test_long_words_that_share_no_half_are_not_indexed(spark):
+    words = ["a-word-of-its-own", "another-word", "same-beginning-x", "same-beginning-yz", "short"]
+    frame = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "id long, word string")
+    assert {r.word for r in spelling._may_meet(frame).collect()} == set(words) - {"a-word-of-its-own"}
+
+
 def plain_phrases(rows):
     rows = [[t for t in tokens or [] if t] for tokens in rows]
     while True:
