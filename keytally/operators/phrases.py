@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.operators.shipping import ship_library
+from keytally.session import stored
 
 #: Tokens of a block, as far as whole texts allow.
 BLOCK = 1 << 20
@@ -31,7 +32,7 @@ REACH = 5
 #: Phrases searched for in one pass over the index: their words and tree go to every task.
 PHRASES = 200_000
 
-_INDEX = "block long, word string, gaps array<int>, files array<string>"
+_INDEX = "block long, word string, gaps array<int>, files array<string>, owners array<int>"
 
 
 def build_index(texts: DataFrame, folder: str, tokens: str = "tokens", file: str = "path") -> None:
@@ -39,9 +40,12 @@ def build_index(texts: DataFrame, folder: str, tokens: str = "tokens", file: str
     lists ``tokens``, and which ``file`` each text belongs to.  A null list has no tokens."""
     ship_library(texts.sparkSession)
     rows = texts.select(F.coalesce(F.col(tokens), F.array().cast("array<string>")).alias("tokens"), F.col(file).alias("file"))
-    lists = rows.mapInArrow(_index_blocks, _INDEX)
-    # Texts' own rows have no word and come first.
-    lists.repartitionByRange("word", "block").sortWithinPartitions("word", "block").write.option("compression", "zstd").parquet(folder)
+    lists = stored(rows.mapInArrow(_index_blocks, _INDEX), "blocks")
+    # Texts' own rows have no word.  They are few but long, so they stay where they are:
+    # ordered by word, all of them would meet in one task.
+    lists.where("word IS NULL").write.option("compression", "zstd").parquet(f"{folder}/texts")
+    words = lists.where("word IS NOT NULL").repartitionByRange("word", "block").sortWithinPartitions("word", "block")
+    words.write.option("compression", "zstd").parquet(f"{folder}/words")
 
 
 def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +61,8 @@ def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _index_block(block: int, texts: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per word with its positions, and one with the first position and file of each text."""
+    """One row per word with its positions, and one with the first position of each text, the
+    block's distinct files, and which of them each text belongs to."""
     lengths = texts.column(0).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(lengths + REACH)[:-1]])
     words = texts.column(0).flatten().dictionary_encode()
@@ -72,14 +77,16 @@ def _index_block(block: int, texts: pa.RecordBatch) -> pa.RecordBatch:
     offsets = np.concatenate([[0], ends, [len(codes) + len(starts)]]).astype(np.int32)
     values = np.concatenate([gaps, np.diff(starts, prepend=0)]).astype(np.int32)
     count = len(words.dictionary)
+    files = texts.column(1).dictionary_encode("encode")
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.full(count + 1, block)),
             pa.concat_arrays([words.dictionary.cast(pa.string()), pa.nulls(1, pa.string())]),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
-            pa.array([None] * count + [texts.column(1).to_pylist()], pa.list_(pa.string())),
+            pa.array([None] * count + [files.dictionary.to_pylist()], pa.list_(pa.string())),
+            pa.array([None] * count + [files.indices.to_numpy(zero_copy_only=False)], pa.list_(pa.int32())),
         ],
-        names=["block", "word", "gaps", "files"],
+        names=["block", "word", "gaps", "files", "owners"],
     )
 
 
@@ -150,8 +157,8 @@ def _count_matches(tree: PhraseTree, block: pa.Table) -> pa.Table:
     matched = np.unique((phrase * len(starts) + text) * 2 + ~direct)
     matched = matched[np.diff(matched >> 1, prepend=-1) > 0]
     phrase, text = np.divmod(matched >> 1, len(starts))
-    files = texts["files"].combine_chunks().flatten()
-    rows = pa.table({"phrase": phrase, "path": files.take(pa.array(text)), "lines": (matched & 1 == 0).astype(np.int64)})
+    files, owners = (texts[c].combine_chunks().flatten() for c in ("files", "owners"))
+    rows = pa.table({"phrase": phrase, "path": files.take(owners.take(pa.array(text))), "lines": (matched & 1 == 0).astype(np.int64)})
     return rows.group_by(["phrase", "path"]).aggregate([("lines", "sum"), ("lines", "count")]).rename_columns(
         ["phrase", "path", "lines", "near_lines"]
     )
@@ -182,10 +189,9 @@ def _search_some(spark: SparkSession, folder: str, phrases: pa.ListArray) -> Dat
     )
     numbers = spark.createDataFrame(pa.table({"word": words.dictionary, "number": np.arange(len(words.dictionary))}))
     listed = spark.createDataFrame(pa.table({"phrase": np.arange(len(phrases)), "tokens": phrases}))
-    index = spark.read.schema(_INDEX).parquet(folder)
-    lists = index.where("word IS NOT NULL").join(F.broadcast(numbers), "word")
-    texts = index.where("word IS NULL").withColumn("number", F.lit(None).cast("long"))
-    columns = ["block", "gaps", "files", "number"]
+    lists = spark.read.schema(_INDEX).parquet(f"{folder}/words").join(F.broadcast(numbers), "word")
+    texts = spark.read.schema(_INDEX).parquet(f"{folder}/texts").withColumn("number", F.lit(None).cast("long"))
+    columns = ["block", "gaps", "files", "owners", "number"]
     counts = (
         lists.select(columns).unionAll(texts.select(columns)).groupBy("block")
         .applyInArrow(lambda block: _count_matches(tree.value, block), "phrase long, path string, lines long, near_lines long")

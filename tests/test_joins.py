@@ -97,6 +97,14 @@ def test_phrases_of_any_length(spark, tmp, monkeypatch):
     assert found == expected
 
 
+def test_index_rows_of_texts_are_spread_over_files(spark, tmp):
+    texts = spark.range(400).selectExpr("concat('/made-up/', id) AS path", "array('a', string(id)) AS tokens")
+    phrases.build_index(texts.repartition(4), f"{tmp}/index")
+    files = [pq.read_table(f, partitioning=None) for f in glob.glob(f"{tmp}/index/**/*.parquet", recursive=True)]
+    held = [sum(map(len, filter(None, t["files"].to_pylist()))) for t in files]
+    assert sum(held) == 400 and max(held) < 200
+
+
 def close(a, b):
     a, b = sorted((a, b), key=len)
     if len(a) == len(b):
