@@ -174,3 +174,19 @@ def test_old_files_arriving_late_are_counted(spark, tmp):
                 os.utime(path, (old, old))
         S.run_until_caught_up(S.running_word_counts(S.parquet_arrivals(spark, src, df.schema), SPACE), out, ck)
     assert bag(S.read_published(spark, out, ["word"]).collect()) == bag([("w0", 1), ("w1", 1), ("w2", 1)])
+
+
+def test_many_small_files_are_looked_up_by_few_tasks(spark, tmp):
+    root = f"{tmp}/landing"
+    os.makedirs(f"{root}/p000/d000")
+    for i in range(60):
+        with open(f"{root}/p000/d000/{i}.txt", "w") as f:
+            f.write("a b\n")
+    lines = S.text_arrivals(S.stream_session(spark), f"{root}/*/*")
+    query = S.publish(S.running_word_counts(lines, SPACE), f"{tmp}/out", f"{tmp}/ck")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds if tracker.getStageInfo(s)]
+    assert tasks and max(tasks) < 60
+    assert bag(S.read_published(spark, f"{tmp}/out", ["word"]).collect()) == bag([("a", 60), ("b", 60)])
