@@ -190,3 +190,11 @@ def test_many_small_files_are_looked_up_by_few_tasks(spark, tmp):
     tasks = [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds if tracker.getStageInfo(s)]
     assert tasks and max(tasks) < 60
     assert bag(S.read_published(spark, f"{tmp}/out", ["word"]).collect()) == bag([("a", 60), ("b", 60)])
+
+
+def test_batches_save_only_changes_of_the_state(spark, tmp):
+    df = _lines(spark, [("/a", "x y x", None)])
+    df.write.parquet(f"{tmp}/src")
+    stream = S.parquet_arrivals(S.stream_session(spark), f"{tmp}/src", df.schema)
+    S.run_until_caught_up(S.running_word_counts(stream, SPACE), f"{tmp}/out", f"{tmp}/ck")
+    assert glob.glob(f"{tmp}/ck/state/**/*.changelog", recursive=True)
