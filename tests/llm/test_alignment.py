@@ -5,8 +5,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from keytally.llm import reports
 from keytally.llm.alignment import ALIGNED, align_tokens, link_counts, meeting_tokens, score_links
 
 ODD = [None, "", " ", "  two  spaces ", "a▁mark", "😀 é ½ 梦", "<|endoftext|> </s> <0x41>", "\0\x1f\x85", "tab\tline\r\n\n", "x" * 3000, "the cat. " * 400]
@@ -76,3 +79,16 @@ def test_texts_equal_the_libraries(spark):
     assert [tuple(r)[1:] for r in scored.orderBy("doc_id").collect()] == expected([t or "" for t in texts])
     nothing = align_tokens(frame.limit(0), *files, columns=columns)
     assert score_links(nothing, link_counts(nothing)).count() == 0
+
+
+def test_documents_store_each_link_once(spark, tmp_path):
+    texts = [*ODD, "the cat sat on the mat. " * 2000, "the dog. " * 3]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    found = reports.aligned_tokens(spark, str(tmp_path))
+    want = expected([t or "" for t in texts])
+    rows = found.select("doc_id", "n_groups", "n_links", "n_best", "count_sum").orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(i, n, n, best, total) for i, (_, n, best, total) in enumerate(want)]
+    # What the second pass reads must not grow with how often a text repeats its words.
+    stored = spark.read.parquet(*found.inputFiles()).where(f"doc_id = {len(ODD)}").select("links", "times").first()
+    assert len(stored.links) == len(set(stored.links)) < 20
+    assert sum(stored.times) == want[len(ODD)][1] > 10000
